@@ -70,3 +70,23 @@ def format_hours(seconds: Column | str) -> Column:
         a % 60,
     )
     return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(F.concat(_sign(s), body))
+
+
+def days_style_sql(x: str) -> str:
+    """SQL (DuckDB dialect) rendering seconds ``x`` in the ``N days, HH:MM:SS`` style."""
+    a = f"abs({x})"
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || "
+        f"(CASE WHEN {a} // 86400 = 0 THEN '' WHEN {a} // 86400 = 1 THEN '1 day, ' "
+        f"ELSE CAST({a} // 86400 AS VARCHAR) || ' days, ' END) || "
+        f"printf('%02d:%02d:%02d', ({a} % 86400) // 3600, ({a} % 3600) // 60, {a} % 60) END"
+    )
+
+
+def hours_style_sql(x: str) -> str:
+    """SQL (DuckDB dialect) rendering seconds ``x`` in the total-hours style."""
+    a = f"abs({x})"
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) || "
+        f"printf('%02d:%02d:%02d', {a} // 3600, ({a} % 3600) // 60, {a} % 60) END"
+    )

@@ -1,3 +1,42 @@
-"""Reference SQL for DuckDB, collected from the job modules."""
+"""Reference SQL for DuckDB, gathered from the job modules by query name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from .plans import pairs, reports, searches, timeline
+
+ORACLE_SQL: dict[str, str] = {
+    "ticket_activity_timeline": timeline.TICKET_ACTIVITY_TIMELINE_SQL,
+    "ticket_milestone_events": timeline.TICKET_MILESTONE_EVENTS_SQL,
+    "format_ticket_durations": timeline.FORMAT_TICKET_DURATIONS_SQL,
+    "comment_gap_to_previous": timeline.COMMENT_GAP_TO_PREVIOUS_SQL,
+    "comment_gap_to_next": timeline.COMMENT_GAP_TO_NEXT_SQL,
+    "ticket_step_dense_rank": timeline.TICKET_STEP_DENSE_RANK_SQL,
+    "product_comment_timeline_report": timeline.PRODUCT_COMMENT_TIMELINE_REPORT_SQL,
+    "long_open_tickets": reports.LONG_OPEN_TICKETS_SQL,
+    "sla_breaches": reports.SLA_BREACHES_SQL,
+    "segment_breaches": reports.SEGMENT_BREACHES_SQL,
+    "recall_completion_over_threshold": reports.RECALL_COMPLETION_OVER_THRESHOLD_SQL,
+    "product_ticket_history": reports.PRODUCT_TICKET_HISTORY_SQL,
+    "recent_ticket_dates": reports.RECENT_TICKET_DATES_SQL,
+    "top_three_recent_per_product": reports.TOP_THREE_RECENT_PER_PRODUCT_SQL,
+    "export_ticket_history_report": reports.EXPORT_TICKET_HISTORY_REPORT_SQL,
+    "ticket_count_by_product": reports.TICKET_COUNT_BY_PRODUCT_SQL,
+    "ticket_comment_digest": reports.TICKET_COMMENT_DIGEST_SQL,
+    "latest_ticket_open": reports.LATEST_TICKET_OPEN_SQL,
+    "first_n_tickets": reports.FIRST_N_TICKETS_SQL,
+    "global_ticket_rank": reports.GLOBAL_TICKET_RANK_SQL,
+    "every_nth_product_by_rank": reports.EVERY_NTH_PRODUCT_BY_RANK_SQL,
+    "customer_ticket_load": reports.CUSTOMER_TICKET_LOAD_SQL,
+    "approx_distinct_customers_per_product": reports.APPROX_DISTINCT_CUSTOMERS_PER_PRODUCT_SQL,
+    "customer_like_search": searches.CUSTOMER_LIKE_SEARCH_SQL,
+    "contact_name_filter": searches.CONTACT_NAME_FILTER_SQL,
+    "customer_email_domain_filter": searches.CUSTOMER_EMAIL_DOMAIN_FILTER_SQL,
+    "customer_modulo_sample": searches.CUSTOMER_MODULO_SAMPLE_SQL,
+    "ticket_regex_search": searches.TICKET_REGEX_SEARCH_SQL,
+    "rep_name_regex_search": searches.REP_NAME_REGEX_SEARCH_SQL,
+    "complaints_by_id": searches.COMPLAINTS_BY_ID_SQL,
+    "product_comment_pattern_search": searches.PRODUCT_COMMENT_PATTERN_SEARCH_SQL,
+    "ticket_customer_lookup": searches.TICKET_CUSTOMER_LOOKUP_SQL,
+    "adjacent_ticket_pairs": pairs.ADJACENT_TICKET_PAIRS_SQL,
+    "adjacent_rank_pairs": pairs.ADJACENT_RANK_PAIRS_SQL,
+    "adjacent_dense_rank_pairs": pairs.ADJACENT_DENSE_RANK_PAIRS_SQL,
+    "adjacent_domain_pairs": pairs.ADJACENT_DOMAIN_PAIRS_SQL,
+}

@@ -63,3 +63,28 @@ def adjacent_domain_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return pairs.where(F.ilike(F.col("a__dom"), F.col("b__dom"))).select(
         "a_custnum", "a_contactemail", "b_custnum", "b_contactemail"
     )
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+ADJACENT_TICKET_PAIRS_SQL = """
+SELECT a.ticketnum AS a_ticketnum, a.custnum AS a_custnum, b.ticketnum AS b_ticketnum, b.custnum AS b_custnum
+FROM tickets a JOIN tickets b ON b.ticketnum = a.ticketnum + 1 AND b.custnum = a.custnum"""
+
+_RANKED_PAIRS_SQL = """
+WITH r AS (SELECT ticketnum, custnum, {fn}() OVER (ORDER BY opendatetime) AS k FROM tickets)
+SELECT a.ticketnum AS a_ticketnum, a.custnum AS a_custnum, b.ticketnum AS b_ticketnum, b.custnum AS b_custnum
+FROM r a JOIN r b ON b.k = a.k + 1 AND b.custnum = a.custnum"""
+
+ADJACENT_RANK_PAIRS_SQL = _RANKED_PAIRS_SQL.format(fn="rank")
+ADJACENT_DENSE_RANK_PAIRS_SQL = _RANKED_PAIRS_SQL.format(fn="dense_rank")
+
+ADJACENT_DOMAIN_PAIRS_SQL = """
+WITH d AS (SELECT custnum, contactemail,
+                  CASE WHEN contactemail IS NULL THEN NULL
+                       WHEN strpos(contactemail, '@') > 0 THEN substr(contactemail, strpos(contactemail, '@'))
+                       ELSE '' END AS dom
+           FROM customers)
+SELECT a.custnum AS a_custnum, a.contactemail AS a_contactemail, b.custnum AS b_custnum, b.contactemail AS b_contactemail
+FROM d a JOIN d b ON b.custnum = a.custnum + 1
+WHERE a.dom ILIKE b.dom ESCAPE '\\'"""

@@ -113,3 +113,53 @@ def ticket_customer_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     tickets = t.tickets.select("ticketnum", "custnum")
     return update_from_lookup(tickets, t.customers.select("custnum", "custname"), ["custnum"], "custname")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+CUSTOMER_LIKE_SEARCH_SQL = r"""
+SELECT custnum, custname, contactemail FROM customers WHERE contactemail ILIKE '%\_%' ESCAPE '\'"""
+
+CONTACT_NAME_FILTER_SQL = """
+SELECT custnum, custname, companycontact, contactemail, contactphone, confirmationnum
+FROM customers WHERE coalesce(companycontact, custname) ILIKE 'A%'"""
+
+CUSTOMER_EMAIL_DOMAIN_FILTER_SQL = """
+SELECT custnum, contactemail FROM customers
+WHERE contactemail IS NOT NULL
+  AND ends_with(lower(CASE WHEN strpos(contactemail, '@') > 0 THEN substr(contactemail, strpos(contactemail, '@')) ELSE '' END),
+                '@mail.example')"""
+
+CUSTOMER_MODULO_SAMPLE_SQL = """
+SELECT custnum, custname, companycontact, contactemail, contactphone, confirmationnum
+FROM customers WHERE custnum % 5 = 1"""
+
+TICKET_REGEX_SEARCH_SQL = """
+SELECT ticketnum, description FROM tickets
+WHERE description IS NOT NULL AND regexp_matches(description, '(?i)password|account')"""
+
+REP_NAME_REGEX_SEARCH_SQL = """
+SELECT repid, repfname, replname FROM support_reps WHERE regexp_matches(repfname, '(?i)To[bn]y')"""
+
+COMPLAINTS_BY_ID_SQL = (
+    "SELECT ticket_id AS id, time_of_issue AS issue_time, location AS place FROM complaints_import WHERE ticket_id IN ("
+    + ", ".join(str(i) for i in DEFAULT_COMPLAINT_IDS)
+    + ")"
+)
+
+PRODUCT_COMMENT_PATTERN_SEARCH_SQL = (
+    "WITH pat(prodcode, pattern) AS (VALUES "
+    + ", ".join(
+        f"('{code}', {('NULL' if p is None else repr(p))})" for code, p in DEFAULT_PRODUCT_PATTERNS.items()
+    )
+    + """)
+SELECT tp.ticketnum, tp.prodcode, c.commenttext
+FROM ticket_products tp JOIN pat USING (prodcode)
+JOIN ticket_assignments a ON a.ticketnum = tp.ticketnum
+JOIN ticket_comments c ON c.ticketrepnum = a.ticketrepnum
+WHERE CASE WHEN pat.pattern IS NULL THEN c.commenttext IS NOT NULL ELSE c.commenttext ILIKE pat.pattern END"""
+)
+
+TICKET_CUSTOMER_LOOKUP_SQL = """
+SELECT t.ticketnum, t.custnum, (SELECT c.custname FROM customers c WHERE c.custnum = t.custnum) AS custname
+FROM tickets t"""

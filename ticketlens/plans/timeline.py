@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.durations import format_days, format_hours, seconds_between
+from ..functions.durations import days_style_sql, format_days, format_hours, hours_style_sql, seconds_between
 from ..operators.ranking import attach_ranks, dense_rank_within, time_bucket
 from ..sources.storage import output_path, rebuild_table
 from ..sources.tables import Tables
@@ -260,3 +260,105 @@ def product_comment_timeline_report(spark: SparkSession, source_dir: str) -> Dat
         "first_comment_s",
         "closed_s",
     )
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+_HISTORY_SQL = """
+h AS (
+  SELECT t.ticketnum, t.opendatetime, t.closedatetime, a.assigntime, c.commenttext, c.commentdatetime
+  FROM ticket_comments c JOIN ticket_assignments a USING (ticketrepnum) JOIN tickets t USING (ticketnum)
+),
+e AS (
+  SELECT DISTINCT ticketnum, event, label, ts, opendatetime FROM (
+    SELECT ticketnum, 'opened' AS event, 'Ticket[' || CAST(ticketnum AS VARCHAR) || '] Opened By: <rep>' AS label,
+           opendatetime AS ts, opendatetime FROM h
+    UNION ALL SELECT ticketnum, 'assigned', 'Ticket[' || CAST(ticketnum AS VARCHAR) || '] Assigned To: <rep>',
+           assigntime, opendatetime FROM h
+    UNION ALL SELECT ticketnum, 'comment', '<rep>: ' || commenttext, commentdatetime, opendatetime FROM h
+    UNION ALL SELECT ticketnum, 'closed', 'Ticket[' || CAST(ticketnum AS VARCHAR) || '] Closed By: <rep>',
+           closedatetime, opendatetime FROM h
+  ) x
+)"""
+
+TICKET_MILESTONE_EVENTS_SQL = "WITH " + _HISTORY_SQL + "\nSELECT ticketnum, event, label, ts FROM e"
+
+TICKET_ACTIVITY_TIMELINE_SQL = (
+    "WITH "
+    + _HISTORY_SQL
+    + """,
+r AS (SELECT *, dense_rank() OVER (PARTITION BY ticketnum ORDER BY ts ASC NULLS FIRST) AS rnk FROM e),
+p AS (SELECT *, max(ts) OVER (PARTITION BY ticketnum ORDER BY rnk RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS prev_ts
+      FROM r),
+d AS (
+  SELECT ticketnum, CAST(rnk AS INTEGER) AS rnk, event, label, ts,
+         date_diff('second', prev_ts, ts) AS elapsed_s,
+         CASE WHEN event = 'opened' THEN NULL ELSE date_diff('second', opendatetime, ts) END AS elapsed_total_s
+  FROM p
+)
+SELECT ticketnum, rnk, event, label, ts, elapsed_s, """
+    + days_style_sql("elapsed_s")
+    + """ AS elapsed, elapsed_total_s, """
+    + days_style_sql("elapsed_total_s")
+    + """ AS elapsed_total FROM d"""
+)
+
+TICKET_TIMELINE_FOR_TICKET_SQL = (
+    "SELECT * FROM (" + TICKET_ACTIVITY_TIMELINE_SQL + ") q WHERE ticketnum = 2 ORDER BY rnk, label"
+)
+
+FORMAT_TICKET_DURATIONS_SQL = (
+    "SELECT ticketnum, open_s, "
+    + days_style_sql("open_s")
+    + " AS open_days, "
+    + hours_style_sql("open_s")
+    + " AS open_hours FROM (SELECT ticketnum, date_diff('second', opendatetime, closedatetime) AS open_s FROM tickets) t"
+)
+
+_COMMENT_TIMES_SQL = """
+c AS (
+  SELECT DISTINCT c.commentnum, a.ticketnum, c.commentdatetime, c.commenttext, c.ticketrepnum
+  FROM ticket_comments c JOIN ticket_assignments a USING (ticketrepnum)
+  WHERE c.commentdatetime IS NOT NULL
+)"""
+
+COMMENT_GAP_TO_PREVIOUS_SQL = (
+    "WITH "
+    + _COMMENT_TIMES_SQL
+    + """
+SELECT c.commentnum, c.ticketnum, c.commentdatetime,
+       date_diff('second', (SELECT max(c2.commentdatetime) FROM c c2
+                            WHERE c2.ticketnum = c.ticketnum AND c2.commentdatetime < c.commentdatetime),
+                 c.commentdatetime) AS gap_s
+FROM c"""
+)
+
+COMMENT_GAP_TO_NEXT_SQL = (
+    "WITH "
+    + _COMMENT_TIMES_SQL
+    + """
+SELECT c.commentnum, c.ticketnum, c.commentdatetime,
+       date_diff('second', c.commentdatetime,
+                 (SELECT min(c2.commentdatetime) FROM c c2
+                  WHERE c2.ticketnum = c.ticketnum AND c2.commentdatetime > c.commentdatetime)) AS gap_s
+FROM c"""
+)
+
+TICKET_STEP_DENSE_RANK_SQL = """
+SELECT ticketrepnum, ticketnum, assigntime,
+       CAST(dense_rank() OVER (PARTITION BY ticketnum ORDER BY assigntime DESC) AS INTEGER) AS rnk
+FROM ticket_assignments"""
+
+PRODUCT_COMMENT_TIMELINE_REPORT_SQL = (
+    "WITH tl AS ("
+    + TICKET_ACTIVITY_TIMELINE_SQL
+    + """),
+per AS (
+  SELECT ticketnum, count(*) AS n_events,
+         min(CASE WHEN event = 'comment' THEN elapsed_total_s END) AS first_comment_s,
+         max(CASE WHEN event = 'closed' THEN elapsed_total_s END) AS closed_s
+  FROM tl GROUP BY ticketnum
+),
+links AS (SELECT DISTINCT prodcode, ticketnum FROM ticket_products WHERE prodcode IN (SELECT prodcode FROM products))
+SELECT l.prodcode, l.ticketnum, p.n_events, p.first_comment_s, p.closed_s FROM links l JOIN per p USING (ticketnum)"""
+)
