@@ -1,6 +1,6 @@
 """Reference SQL for DuckDB, gathered from the job modules by query name."""
 
-from .plans import pairs, reports, searches, timeline
+from .plans import audits, calendar, complaints, directories, pairs, protection, reports, searches, timeline
 
 ORACLE_SQL: dict[str, str] = {
     "ticket_activity_timeline": timeline.TICKET_ACTIVITY_TIMELINE_SQL,
@@ -39,4 +39,40 @@ ORACLE_SQL: dict[str, str] = {
     "adjacent_rank_pairs": pairs.ADJACENT_RANK_PAIRS_SQL,
     "adjacent_dense_rank_pairs": pairs.ADJACENT_DENSE_RANK_PAIRS_SQL,
     "adjacent_domain_pairs": pairs.ADJACENT_DOMAIN_PAIRS_SQL,
+    "date_spine": calendar.DATE_SPINE_SQL,
+    "weekday_ordinals": calendar.WEEKDAY_ORDINALS_SQL,
+    "build_date_dimension": calendar.BUILD_DATE_DIMENSION_SQL,
+    "build_holiday_dimension": calendar.BUILD_HOLIDAY_DIMENSION_SQL,
+    "build_holiday_dimension_as_written": calendar.BUILD_HOLIDAY_DIMENSION_AS_WRITTEN_SQL,
+    "calendar_with_holidays": calendar.CALENDAR_WITH_HOLIDAYS_SQL,
+    "movable_feasts": calendar.MOVABLE_FEASTS_SQL,
+    "tickets_on_holidays": calendar.TICKETS_ON_HOLIDAYS_SQL,
+    "rep_daily_comment_workload": calendar.REP_DAILY_COMMENT_WORKLOAD_SQL,
+    "nullify_complaint_sentinels": complaints.NULLIFY_COMPLAINT_SENTINELS_SQL,
+    "sanitize_complaints_import": complaints.SANITIZE_COMPLAINTS_IMPORT_SQL,
+    "normalize_clock_text": complaints.NORMALIZE_CLOCK_TEXT_SQL,
+    "extract_clock_parts": complaints.EXTRACT_CLOCK_PARTS_SQL,
+    "clean_complaint_whitespace": complaints.CLEAN_COMPLAINT_WHITESPACE_SQL,
+    "audit_complaint_formats": complaints.AUDIT_COMPLAINT_FORMATS_SQL,
+    "dedupe_complaints": complaints.DEDUPE_COMPLAINTS_SQL,
+    "assign_complaint_ids": complaints.ASSIGN_COMPLAINT_IDS_SQL,
+    "expand_file_paths": directories.EXPAND_FILE_PATHS_SQL,
+    "rooted_dirs": directories.ROOTED_DIRS_SQL,
+    "parent_dirs_of_sources": directories.PARENT_DIRS_OF_SOURCES_SQL,
+    "referenced_dirs": directories.REFERENCED_DIRS_SQL,
+    "unreferenced_dirs": directories.UNREFERENCED_DIRS_SQL,
+    "merged_dirs": directories.MERGED_DIRS_SQL,
+    "deepest_dirs": directories.DEEPEST_DIRS_SQL,
+    "known_dirs_right_join": directories.KNOWN_DIRS_RIGHT_JOIN_SQL,
+    "abbreviate_rep_ids": protection.ABBREVIATE_REP_IDS_SQL,
+    "compact_uuid_keys": protection.COMPACT_UUID_KEYS_SQL,
+    "repair_credential_rep_ids": protection.REPAIR_CREDENTIAL_REP_IDS_SQL,
+    "hash_rep_credentials": protection.HASH_REP_CREDENTIALS_SQL,
+    "verify_rep_secret": protection.VERIFY_REP_SECRET_SQL,
+    "audit_file_node_constraints": audits.AUDIT_FILE_NODE_CONSTRAINTS_SQL,
+    "orphan_foreign_keys": audits.ORPHAN_FOREIGN_KEYS_SQL,
+    "tickets_with_comments": audits.TICKETS_WITH_COMMENTS_SQL,
+    "reps_never_assigned": audits.REPS_NEVER_ASSIGNED_SQL,
+    "normalize_product_patches": audits.NORMALIZE_PRODUCT_PATCHES_SQL,
+    "normalize_product_sources": audits.NORMALIZE_PRODUCT_SOURCES_SQL,
 }

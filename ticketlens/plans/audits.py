@@ -112,3 +112,40 @@ def normalize_product_sources(spark: SparkSession, source_dir: str, out_dir: str
     )
     rebuild_table(result.where(F.col("n_sources") > 1), output_path(spark, "product_sources_key_violations", out_dir))
     return result
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+AUDIT_FILE_NODE_CONSTRAINTS_SQL = f"""
+SELECT 'duplicate_id' AS rule, filedirid, filedirname FROM file_nodes
+WHERE filedirid IN (SELECT filedirid FROM file_nodes WHERE filedirid IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'null_id', filedirid, filedirname FROM file_nodes WHERE filedirid IS NULL
+UNION ALL SELECT 'null_name', filedirid, filedirname FROM file_nodes WHERE filedirname IS NULL
+UNION ALL SELECT 'name_too_long', filedirid, filedirname FROM file_nodes WHERE length(filedirname) > {MAX_NAME_CHARS}"""
+
+ORPHAN_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}.{ccol}' AS \"check\", CAST(c.{first} AS VARCHAR) AS child_key, CAST(c.{ccol} AS VARCHAR) AS missing_value "
+    f"FROM {child} c WHERE c.{ccol} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{ccol})"
+    for (child, ccol, parent, pcol), first in zip(
+        TICKET_FOREIGN_KEYS, ["commentnum", "ticketrepnum", "ticketnum", "ticketnum", "ticketnum"]
+    )
+)
+
+TICKETS_WITH_COMMENTS_SQL = """
+SELECT ticketnum, custnum FROM tickets t WHERE EXISTS (
+  SELECT 1 FROM ticket_assignments a JOIN ticket_comments c USING (ticketrepnum) WHERE a.ticketnum = t.ticketnum)"""
+
+REPS_NEVER_ASSIGNED_SQL = """
+SELECT repid, repfname, replname FROM support_reps WHERE repid NOT IN (SELECT repid FROM ticket_assignments)"""
+
+_RESOLVED_SQL = """
+r AS (SELECT p.prodcode, i.* FROM product_import i JOIN products p ON lower(trim(i.prodname)) = lower(trim(p.prodname)))"""
+
+NORMALIZE_PRODUCT_PATCHES_SQL = "WITH " + _RESOLVED_SQL + " SELECT prodcode, patchnum, patchfile FROM r WHERE patchnum <> ''"
+
+NORMALIZE_PRODUCT_SOURCES_SQL = (
+    "WITH "
+    + _RESOLVED_SQL
+    + """, d AS (SELECT DISTINCT prodcode, sourcefile FROM r)
+SELECT prodcode, sourcefile, count(*) OVER (PARTITION BY prodcode) AS n_sources FROM d"""
+)

@@ -352,3 +352,164 @@ def rep_daily_comment_workload(spark: SparkSession, source_dir: str) -> DataFram
     lo, hi = whole_years(bounds["lo"], bounds["hi"])
     h = holiday_lookup(spark, lo, hi).withColumnRenamed("date", "day")
     return per_day.join(h, "day", "left").select("repid", "day", "n_comments", "holiday")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+# DuckDB numbers weekdays from Sunday = 0, so 1 is added to match Spark's Sunday = 1.
+
+_BOUNDS_SQL = "b AS (SELECT CAST(min(opendatetime) AS DATE) AS lo, CAST(max(opendatetime) AS DATE) AS hi FROM tickets)"
+_DAYS_SQL = (
+    "d AS (SELECT CAST(g AS DATE) AS date, CAST(date_diff('day', b.lo, CAST(g AS DATE)) + 1 AS BIGINT) AS dateID "
+    "FROM b, generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) s(g))"
+)
+
+DATE_SPINE_SQL = f"WITH {_BOUNDS_SQL}, {_DAYS_SQL} SELECT date FROM d"
+
+WEEKDAY_ORDINALS_SQL = f"""WITH {_BOUNDS_SQL}, {_DAYS_SQL}
+SELECT date, CAST(dayofweek(date) + 1 AS TINYINT) AS weekday,
+       CAST((day(date) - 1) // 7 + 1 AS TINYINT) AS from_start,
+       CAST((day(last_day(date)) - day(date)) // 7 + 1 AS TINYINT) AS from_end
+FROM d"""
+
+_SUFFIX_SQL = (
+    "CASE WHEN day(date) % 100 BETWEEN 11 AND 13 THEN 'th' WHEN day(date) % 10 = 1 THEN 'st' "
+    "WHEN day(date) % 10 = 2 THEN 'nd' WHEN day(date) % 10 = 3 THEN 'rd' ELSE 'th' END"
+)
+
+_DIMENSION_SELECT_SQL = f"""
+SELECT dateID, date, CAST(day(date) AS TINYINT) AS month_weekday_int, dayname(date) AS day_str,
+       CAST(dayofweek(date) + 1 AS TINYINT) AS week_weekday_int,
+       CAST((dayofyear(date) + 7 - (dayofweek(date) + 1)) // 7 AS TINYINT) AS week,
+       CAST(month(date) AS TINYINT) AS month_int, monthname(date) AS month_str,
+       CAST(date_trunc('month', date) AS DATE) AS month_firstOf, CAST(quarter(date) AS TINYINT) AS quarter,
+       CAST(year(date) AS SMALLINT) AS year, CAST(dayofyear(date) AS SMALLINT) AS year_day_int,
+       CAST(CASE WHEN (year(date) % 4 = 0 AND year(date) % 100 <> 0) OR year(date) % 400 = 0 THEN 1 ELSE 0 END AS TINYINT)
+         AS is_leap_year,
+       strftime(date, '%a') || ' ' || CAST(day(date) AS VARCHAR) || {_SUFFIX_SQL} || ' ' || strftime(date, '%b') || ' '
+         || CAST(year(date) AS VARCHAR) AS date_str_abr,
+       dayname(date) || ' ' || CAST(day(date) AS VARCHAR) || {_SUFFIX_SQL} || ' ' || monthname(date) || ' '
+         || CAST(year(date) AS VARCHAR) AS date_str_full,
+       CAST(date_diff('second', TIMESTAMP '1970-01-01 00:00:00', CAST(date AS TIMESTAMP)) AS BIGINT) AS unix_ts
+FROM d"""
+
+BUILD_DATE_DIMENSION_SQL = f"WITH {_BOUNDS_SQL}, {_DAYS_SQL} {_DIMENSION_SELECT_SQL}"
+
+
+def _easter_sql(y: str) -> str:
+    a, b, c = f"({y} % 19)", f"({y} // 100)", f"({y} % 100)"
+    d, e = f"({b} // 4)", f"({b} % 4)"
+    f = f"(({b} + 8) // 25)"
+    g = f"(({b} - {f} + 1) // 3)"
+    h = f"((19 * {a} + {b} - {d} - {g} + 15) % 30)"
+    i, k = f"({c} // 4)", f"({c} % 4)"
+    l_ = f"((32 + 2 * {e} + 2 * {i} - {h} - {k}) % 7)"
+    m = f"(({a} + 11 * {h} + 22 * {l_}) // 451)"
+    return f"make_date({y}, CAST(({h} + {l_} - 7 * {m} + 114) // 31 AS INTEGER), CAST(({h} + {l_} - 7 * {m} + 114) % 31 + 1 AS INTEGER))"
+
+
+def _nth_sql(m: int, wd: int, n: int) -> str:
+    first = f"make_date(y, {m}, 1)"
+    return f"CAST({first} + CAST((({wd} - (dayofweek({first}) + 1) + 7) % 7) + {7 * (n - 1)} AS INTEGER) AS DATE)"
+
+
+def _last_sql(m: int, wd: int) -> str:
+    last = f"last_day(make_date(y, {m}, 1))"
+    return f"CAST({last} - CAST(((dayofweek({last}) + 1 - {wd} + 7) % 7) AS INTEGER) AS DATE)"
+
+
+def _after_sql(m: int, day: int, wd: int, n: int) -> str:
+    start = f"make_date(y, {m}, {day})"
+    step = f"(CASE WHEN (({wd} - (dayofweek({start}) + 1) + 7) % 7) = 0 THEN 7 ELSE (({wd} - (dayofweek({start}) + 1) + 7) % 7) END)"
+    return f"CAST({start} + CAST({step} + {7 * (n - 1)} AS INTEGER) AS DATE)"
+
+
+def _if_sql(m: int, day: int, wd: int) -> str:
+    return f"CASE WHEN dayofweek(make_date(y, {m}, {day})) + 1 = {wd} THEN make_date(y, {m}, {day}) END"
+
+
+_EASTER = _easter_sql("y")
+_STANDARD_DATES_SQL = {
+    "New Year's Day": "make_date(y, 1, 1)",
+    "Martin Luther King, Jr. Day": _nth_sql(1, MONDAY, 3),
+    "President's Day": _nth_sql(2, MONDAY, 3),
+    "Mardi Gras": f"CAST({_EASTER} - 47 AS DATE)",
+    "Good Friday": f"CAST({_EASTER} - 2 AS DATE)",
+    "Easter Sunday": _EASTER,
+    "Mother's Day": _nth_sql(5, SUNDAY, 2),
+    "Memorial Day": _last_sql(5, MONDAY),
+    "Father's Day": _nth_sql(6, SUNDAY, 3),
+    "Independence Day": "make_date(y, 7, 4)",
+    "Labor Day": _nth_sql(9, MONDAY, 1),
+    "Columbus Day": _nth_sql(10, MONDAY, 2),
+    "Veteran's Day": "make_date(y, 11, 11)",
+    "Thanksgiving Day": _nth_sql(11, THURSDAY, 4),
+    "Black Friday": f"CAST({_nth_sql(11, THURSDAY, 4)} + 1 AS DATE)",
+    "Christmas Eve Day": "make_date(y, 12, 24)",
+    "Christmas Day": "make_date(y, 12, 25)",
+    "New Year's Eve Day": "make_date(y, 12, 31)",
+}
+_AS_WRITTEN_DATES_SQL = dict(
+    _STANDARD_DATES_SQL,
+    **{
+        "Martin Luther King, Jr. Day": _if_sql(1, 3, MONDAY),
+        "President's Day": _if_sql(2, 3, MONDAY),
+        "Labor Day": _if_sql(9, 1, MONDAY),
+        "Columbus Day": _if_sql(10, 2, MONDAY),
+        "Thanksgiving Day": _if_sql(11, 24, WEDNESDAY),
+        "Black Friday": f"CAST(({_if_sql(11, 24, WEDNESDAY)}) + 1 AS DATE)",
+        "Mother's Day": _after_sql(5, 1, SUNDAY, 2),
+        "Father's Day": _after_sql(6, 1, SUNDAY, 3),
+    },
+)
+
+
+def _holiday_rows_sql(dates: dict[str, str], bounds: str) -> str:
+    names = " UNION ALL ".join(
+        f"SELECT y, {expr} AS date, '{name.replace(chr(39), chr(39) * 2)}' AS holiday FROM yrs" for name, expr in dates.items()
+    )
+    return f"""WITH b AS ({bounds}),
+yrs AS (SELECT CAST(g AS INTEGER) AS y FROM b, generate_series(year(b.lo), year(b.hi)) s(g)),
+c AS ({names})
+SELECT CAST(row_number() OVER (ORDER BY date, holiday) AS BIGINT) AS holidayID, date, holiday
+FROM c, b WHERE date IS NOT NULL AND date BETWEEN b.lo AND b.hi"""
+
+
+_TICKET_BOUNDS_SQL = "SELECT CAST(min(opendatetime) AS DATE) AS lo, CAST(max(opendatetime) AS DATE) AS hi FROM tickets"
+_WHOLE_YEAR_BOUNDS_SQL = (
+    "SELECT make_date(year(min(opendatetime)), 1, 1) AS lo, make_date(year(max(opendatetime)), 12, 31) AS hi FROM tickets"
+)
+
+BUILD_HOLIDAY_DIMENSION_SQL = _holiday_rows_sql(_STANDARD_DATES_SQL, _TICKET_BOUNDS_SQL)
+BUILD_HOLIDAY_DIMENSION_AS_WRITTEN_SQL = _holiday_rows_sql(_AS_WRITTEN_DATES_SQL, _TICKET_BOUNDS_SQL)
+
+CALENDAR_WITH_HOLIDAYS_SQL = f"""WITH {_BOUNDS_SQL}, {_DAYS_SQL},
+dim AS ({_DIMENSION_SELECT_SQL}),
+h AS ({BUILD_HOLIDAY_DIMENSION_SQL})
+SELECT dim.*, CAST(CASE WHEN h.holiday IS NULL THEN 0 ELSE 1 END AS INTEGER) AS isHoliday, h.holiday
+FROM dim LEFT JOIN h ON h.date = dim.date"""
+
+MOVABLE_FEASTS_SQL = f"""
+WITH yrs AS (SELECT DISTINCT CAST(year(opendatetime) AS INTEGER) AS y FROM tickets)
+SELECT y AS year, {_EASTER} AS easter, CAST({_EASTER} - 2 AS DATE) AS good_friday,
+       CAST({_EASTER} - 47 AS DATE) AS mardi_gras
+FROM yrs"""
+
+TICKETS_ON_HOLIDAYS_SQL = f"""
+WITH h AS ({_holiday_rows_sql(_STANDARD_DATES_SQL, _WHOLE_YEAR_BOUNDS_SQL)})
+SELECT t.ticketnum, CAST(t.opendatetime AS DATE) AS open_date,
+       CAST(CASE WHEN h.holiday IS NULL THEN 0 ELSE 1 END AS INTEGER) AS is_holiday, h.holiday
+FROM tickets t LEFT JOIN h ON h.date = CAST(t.opendatetime AS DATE)"""
+
+_COMMENT_BOUNDS_SQL = (
+    "SELECT make_date(year(min(commentdatetime)), 1, 1) AS lo, make_date(year(max(commentdatetime)), 12, 31) AS hi "
+    "FROM ticket_comments c JOIN ticket_assignments a USING (ticketrepnum) "
+    "WHERE a.repid IS NOT NULL AND c.commentdatetime IS NOT NULL"
+)
+
+REP_DAILY_COMMENT_WORKLOAD_SQL = f"""
+WITH h AS ({_holiday_rows_sql(_STANDARD_DATES_SQL, _COMMENT_BOUNDS_SQL)}),
+c AS (SELECT DISTINCT ON (commentnum) commentnum, ticketrepnum, commentdatetime FROM ticket_comments),
+w AS (SELECT a.repid, CAST(c.commentdatetime AS DATE) AS day, count(*) AS n_comments
+      FROM c JOIN ticket_assignments a USING (ticketrepnum)
+      WHERE a.repid IS NOT NULL AND c.commentdatetime IS NOT NULL GROUP BY 1, 2)
+SELECT w.repid, w.day, w.n_comments, h.holiday FROM w LEFT JOIN h ON h.date = w.day"""

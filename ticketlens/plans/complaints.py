@@ -150,3 +150,70 @@ def assign_complaint_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     c = Tables(spark, source_dir).complaints_import.select("ticket_created", "ticket_id")
     numbered = row_numbers(c, ["ticket_created", "ticket_id"], prefix_bucket("ticket_created", 13), "row_id")
     return numbered.select(F.col("row_id").cast("long").alias("row_id"), "ticket_id", "ticket_created")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+
+def _nullify_sql(c: str) -> str:
+    return f"CASE WHEN lower({c}) = 'none' OR regexp_matches({c}, '^\\s*$') THEN NULL ELSE {c} END"
+
+
+def _clock_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({c}, '{CLOCK_TIME_PATTERN}') THEN "
+        f"regexp_replace(regexp_replace({c}, '(?i) *[ap][.,]?m[.,]?$', ''), ' +', ' ', 'g') || ' ' || "
+        f"upper(regexp_extract({c}, '(?i)([ap])[.,]?m[.,]?$', 1)) || 'M' END"
+    )
+
+
+def _select_sql(overrides: dict[str, str]) -> str:
+    return ", ".join(f"{overrides.get(c, c)} AS {c}" for c in COMPLAINT_COLUMNS)
+
+
+NULLIFY_COMPLAINT_SENTINELS_SQL = (
+    "SELECT " + _select_sql({c: _nullify_sql(c) for c in OPTIONAL_COLUMNS}) + " FROM complaints_import"
+)
+
+SANITIZE_COMPLAINTS_IMPORT_SQL = (
+    "SELECT "
+    + _select_sql(
+        {
+            **{c: _nullify_sql(c) for c in OPTIONAL_COLUMNS},
+            "time_of_issue": _clock_sql("time_of_issue"),
+            "location": f"regexp_replace({_nullify_sql('location')}, '\\r?\\n', ' ', 'g')",
+        }
+    )
+    + " FROM complaints_import"
+)
+
+NORMALIZE_CLOCK_TEXT_SQL = (
+    "SELECT ticket_id, time_of_issue AS raw, " + _clock_sql("time_of_issue") + " AS time_of_issue FROM complaints_import"
+)
+
+EXTRACT_CLOCK_PARTS_SQL = f"""
+SELECT ticket_id, time_of_issue,
+  CASE WHEN regexp_matches(time_of_issue, '{CLOCK_PREFIX_PATTERN}') THEN regexp_extract(time_of_issue, '{CLOCK_PREFIX_PATTERN}') END AS clock,
+  CASE WHEN regexp_matches(time_of_issue, '{CLOCK_SUFFIX_PATTERN}') THEN regexp_extract(time_of_issue, '{CLOCK_SUFFIX_PATTERN}') END AS marker
+FROM complaints_import"""
+
+CLEAN_COMPLAINT_WHITESPACE_SQL = """
+SELECT ticket_id,
+  regexp_replace(regexp_replace(location, '\\r\\n|\\n|\\r', ' ', 'g'), ' {2,}', ' ', 'g') AS location,
+  regexp_replace(regexp_replace(time_of_issue, '\\r\\n|\\n|\\r', ' ', 'g'), ' {2,}', ' ', 'g') AS time_of_issue
+FROM complaints_import"""
+
+AUDIT_COMPLAINT_FORMATS_SQL = f"""
+SELECT 'clock_time' AS format, ticket_id, time_of_issue AS value FROM complaints_import
+WHERE {_nullify_sql('time_of_issue')} IS NOT NULL AND NOT regexp_matches(time_of_issue, '{CLOCK_TIME_PATTERN}')
+UNION ALL
+SELECT 'state_zip_coords', ticket_id, location FROM complaints_import
+WHERE {_nullify_sql('location')} IS NOT NULL AND NOT regexp_matches(location, '{STATE_ZIP_COORDS_PATTERN}')"""
+
+DEDUPE_COMPLAINTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM complaints_import),
+n AS (SELECT ticket_id, count(*) AS n FROM d GROUP BY ticket_id)
+SELECT d.*, CASE WHEN n.n = 1 THEN 'ok' ELSE 'conflict' END AS status FROM d JOIN n USING (ticket_id)"""
+
+ASSIGN_COMPLAINT_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY ticket_created, ticket_id) AS row_id, ticket_id, ticket_created FROM complaints_import"""

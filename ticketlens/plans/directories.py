@@ -130,3 +130,52 @@ def load_file_tree(spark: SparkSession, csv_path: str, out_dir: str | None = Non
     """
     df = load_csv(spark, csv_path, SCHEMAS["file_nodes"])
     return rebuild_table(df, output_path(spark, "file_tree_staging", out_dir))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+_CLIMB_SQL = """WITH RECURSIVE n AS (SELECT filedirid AS id, filedirname AS name, parentdir AS parent FROM file_nodes),
+climb(node_id, level, ancestor_id, path, nxt, visited) AS (
+  SELECT id, 1, id, name, parent, [id] FROM n WHERE parent IS NOT NULL AND parent <> '' AND id IS NOT NULL
+  UNION ALL
+  SELECT c.node_id, c.level + 1, p.id, p.name || '/' || c.path, p.parent, list_append(c.visited, p.id)
+  FROM climb c JOIN n p ON p.id = c.nxt
+  WHERE c.nxt IS NOT NULL AND c.nxt <> '' AND NOT list_contains(c.visited, p.id)
+),
+full_paths AS (SELECT node_id, path, level FROM climb WHERE nxt IS NULL OR nxt = '')"""
+
+
+def _dir_sql(p: str) -> str:
+    return f"CASE WHEN strpos({p}, '/') > 0 THEN regexp_replace({p}, '/[^/]*$', '') ELSE {p} END"
+
+
+_KNOWN_SQL = f"""known AS (
+  SELECT {_dir_sql('sourcefile')} AS dir_path FROM product_import
+  UNION SELECT {_dir_sql('patchfile')} FROM product_import WHERE patchfile <> ''
+)"""
+_ROOTED_SQL = f"rooted AS (SELECT DISTINCT {_dir_sql('path')} AS dir_path FROM full_paths WHERE regexp_matches(path, '^[A-Z]:'))"
+
+EXPAND_FILE_PATHS_SQL = _CLIMB_SQL + "\nSELECT node_id, CAST(level AS INTEGER) AS level, ancestor_id, path FROM climb"
+ROOTED_DIRS_SQL = _CLIMB_SQL + ",\n" + _ROOTED_SQL + "\nSELECT dir_path FROM rooted"
+PARENT_DIRS_OF_SOURCES_SQL = f"SELECT DISTINCT {_dir_sql('sourcefile')} AS dir_path FROM product_import"
+REFERENCED_DIRS_SQL = f"""
+SELECT DISTINCT {_dir_sql('sourcefile')} AS dir_path, 'source' AS source FROM product_import
+UNION ALL
+SELECT DISTINCT {_dir_sql('patchfile')}, 'patch' FROM product_import WHERE patchfile <> ''"""
+UNREFERENCED_DIRS_SQL = (
+    _CLIMB_SQL + ",\n" + _ROOTED_SQL + ",\n" + _KNOWN_SQL
+    + "\nSELECT dir_path FROM rooted WHERE dir_path NOT IN (SELECT dir_path FROM known WHERE dir_path IS NOT NULL)"
+)
+MERGED_DIRS_SQL = (
+    _CLIMB_SQL + ",\n" + _ROOTED_SQL + ",\n" + _KNOWN_SQL
+    + "\nSELECT dir_path FROM rooted UNION SELECT dir_path FROM known WHERE dir_path IS NOT NULL "
+    "AND dir_path NOT IN (SELECT path FROM full_paths)"
+)
+DEEPEST_DIRS_SQL = (
+    _CLIMB_SQL
+    + f"\nSELECT DISTINCT {_dir_sql('path')} AS dir_path FROM full_paths WHERE level = (SELECT max(level) FROM full_paths)"
+)
+KNOWN_DIRS_RIGHT_JOIN_SQL = (
+    _CLIMB_SQL + ",\n" + _KNOWN_SQL
+    + "\nSELECT k.dir_path, f.node_id FROM full_paths f RIGHT JOIN known k ON f.path = k.dir_path"
+)

@@ -157,3 +157,48 @@ def compact_uuid_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     reps = Tables(spark, source_dir).support_reps
     b = uuid_binary(F.col("pskslt"))
     return reps.select("repid", b.alias("salt_bin"), uuid_text(b).alias("salt_uuid"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views by name.
+
+_SHORT_SQL = "CASE WHEN repid = 'DEVTEAM1' THEN 'DEV01' ELSE left(repid, 1) || right(repid, 4) END"
+
+ABBREVIATE_REP_IDS_SQL = f"""
+SELECT repid, short_id, count(*) OVER (PARTITION BY short_id) AS n_sharing
+FROM (SELECT repid, {_SHORT_SQL} AS short_id FROM support_reps) x"""
+
+COMPACT_UUID_KEYS_SQL = """
+SELECT repid, unhex(pskslt) AS salt_bin,
+  CASE WHEN pskslt IS NOT NULL THEN lower(substr(pskslt, 1, 8) || '-' || substr(pskslt, 9, 4) || '-' || substr(pskslt, 13, 4)
+       || '-' || substr(pskslt, 17, 4) || '-' || substr(pskslt, 21, 12)) END AS salt_uuid
+FROM support_reps"""
+
+_REPAIRED_SQL = f"""
+x AS (SELECT repid AS full_id, {_SHORT_SQL} AS short_id FROM support_reps),
+c AS (SELECT rtrim(repid) AS id, reppw FROM rep_credentials),
+r AS (
+  SELECT CASE WHEN id IN (SELECT full_id FROM x) THEN id
+              WHEN id IN (SELECT short_id FROM x) THEN (SELECT min(full_id) FROM x WHERE x.short_id = c.id)
+              ELSE id END AS repid,
+         reppw,
+         (id IN (SELECT full_id FROM x) OR id IN (SELECT short_id FROM x)) AS matched
+  FROM c
+)"""
+
+REPAIR_CREDENTIAL_REP_IDS_SQL = "WITH " + _REPAIRED_SQL + " SELECT repid, reppw, matched FROM r"
+
+HASH_REP_CREDENTIALS_SQL = (
+    "WITH "
+    + _REPAIRED_SQL
+    + " SELECT r.repid, r.reppw, sha1(r.reppw || s.pskslt) AS reppsk FROM r LEFT JOIN support_reps s ON s.repid = r.repid"
+)
+
+VERIFY_REP_SECRET_SQL = (
+    "WITH "
+    + _REPAIRED_SQL
+    + """
+SELECT s.repid, s.repfname, s.replname FROM r JOIN support_reps s ON s.repid = r.repid
+WHERE sha1(r.reppw || s.pskslt) = sha1('"""
+    + DEFAULT_CANDIDATE
+    + "' || s.pskslt)"
+)
