@@ -1,15 +1,21 @@
 """Climbing a tree stored as an adjacency list.
 
-``expand_paths`` walks from every non-root node toward its root one level per
-iteration. Each iteration joins only the newest *frontier* (rows whose
-ancestor still has a parent) to the node table, so work per level shrinks as
-climbs finish. Every few levels the frontier is checkpointed to the reliable
-checkpoint folder, which bounds both the plan size and the recomputation after
-a lost executor. The loop ends when a level adds no rows.
+``expand_paths`` gives every non-root node its climb toward the root: the
+node itself, its parent, its grandparent, ... each with the partial path of
+names built so far. The climbs are found by *pointer doubling*: every node
+keeps the chain of (id, name) it has climbed so far and the id where the
+chain continues; one round appends to each unfinished chain the chain of the
+node it continues at. Chain lengths double per round, so a tree of depth D
+needs about log2(D) rounds - each one shuffle join - instead of D. Every
+round is checkpointed to the reliable checkpoint folder, which bounds the
+plan size and the recomputation after a lost executor, and the loop ends
+when no chain is unfinished.
 
 A climb stops after reaching a root, at a missing parent (an orphan), or just
-before an ancestor already on the climb (a cycle); the ids already visited
-travel with each row. Nodes caught in a cycle are reported separately.
+before an ancestor already on the climb (a cycle). Because each node has one
+parent, a climb that meets an ancestor twice only repeats from then on, so
+removing repeated ids from the doubled chain cuts it exactly there. Nodes
+whose climb ended in a cycle are reported separately.
 """
 
 from __future__ import annotations
@@ -21,8 +27,8 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import cut_lineage
 
-# Node tables up to this many rows are broadcast to the climb joins.
-BROADCAST_NODE_LIMIT = 2_000_000
+# Chain ends: the climb reached a root, found no parent row, or met a cycle.
+ROOT, ORPHAN, CYCLE = "root", "orphan", "cycle"
 
 
 @dataclass
@@ -48,68 +54,70 @@ def expand_paths(
     name_col: str = "filedirname",
     parent_col: str = "parentdir",
     sep: str = "/",
-    checkpoint_every: int = 4,
-    max_depth: int | None = None,
+    max_rounds: int = 64,
 ) -> Expansion:
     """Emit, for every non-root node and every ancestor on its climb, the partial path.
 
-    Level 1 is the node itself (path = its name); level k+1 prepends the name of
-    level k's ancestor's parent. ``max_depth`` (optional) raises if a climb is
-    still going past that many levels.
+    Level 1 is the node itself (path = its name); level k+1 prepends the name
+    of the parent of level k's ancestor. ``max_rounds`` bounds the doubling
+    rounds (2**64 levels), a guard against malformed input only.
     """
-    n = nodes.select(
-        F.col(id_col).alias("_id"), F.col(name_col).alias("_name"), F.col(parent_col).alias("_parent")
+    n = nodes.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("node_id"), F.col(name_col).alias("_name"), F.col(parent_col).alias("_parent")
     )
-    lookup = n.select(F.col("_id").alias("_pid"), F.col("_name").alias("_pname"), F.col("_parent").alias("_pparent"))
-    if lookup.count() <= BROADCAST_NODE_LIMIT:
-        lookup = F.broadcast(lookup)
-
-    level = n.where(~is_root_parent(F.col("_parent")) & F.col("_id").isNotNull()).select(
-        F.col("_id").alias("node_id"),
-        F.lit(1).alias("level"),
-        F.col("_id").alias("ancestor_id"),
-        F.col("_name").alias("path"),
-        F.col("_parent").alias("_next"),
-        F.array(F.col("_id")).alias("_visited"),
+    state = n.select(
+        "node_id",
+        F.array(F.struct(F.col("node_id").alias("id"), F.col("_name").alias("name"))).alias("chain"),
+        F.col("_parent").alias("next_id"),
+        F.when(is_root_parent(F.col("_parent")), F.lit(ROOT)).alias("status"),
+        is_root_parent(F.col("_parent")).alias("is_root"),
     )
-    levels: list[DataFrame] = []
-    cycles: list[DataFrame] = []
-    depth = 1
-    level = level.persist()
-    while True:
-        levels.append(level)
-        step = level.where(~is_root_parent(F.col("_next"))).join(lookup, F.col("_next") == F.col("_pid"))
-        seen = F.array_contains(F.col("_visited"), F.col("_pid"))
-        cycles.append(step.where(seen).select("node_id"))
-        nxt = step.where(~seen).select(
-            "node_id",
-            (F.col("level") + 1).alias("level"),
-            F.col("_pid").alias("ancestor_id"),
-            F.concat(F.col("_pname"), F.lit(sep), F.col("path")).alias("path"),
-            F.col("_pparent").alias("_next"),
-            F.array_append(F.col("_visited"), F.col("_pid")).alias("_visited"),
-        )
-        depth += 1
-        if depth % checkpoint_every == 0:
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.persist()
-        if nxt.isEmpty():
-            break
-        if max_depth is not None and depth > max_depth:
-            raise RuntimeError(f"tree deeper than max_depth={max_depth}")
-        level = nxt
-
-    paths = levels[0]
-    for lv in levels[1:]:
-        paths = paths.unionByName(lv)
-    paths = paths.select(
-        "node_id", "level", "ancestor_id", "path", is_root_parent(F.col("_next")).alias("is_full")
+    state = cut_lineage(state)
+    rounds = 0
+    while not state.where(F.col("status").isNull()).isEmpty():
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError("tree climb did not finish")
+        state = cut_lineage(_double(state))
+
+    chain = F.col("chain")
+    paths = state.where(~F.col("is_root")).select(
+        "node_id", "status", "chain", F.posexplode("chain").alias("pos", "anc")
+    ).select(
+        "node_id",
+        (F.col("pos") + 1).cast("int").alias("level"),
+        F.col("anc")["id"].alias("ancestor_id"),
+        F.array_join(
+            F.reverse(F.transform(F.slice(chain, 1, F.col("pos") + 1), lambda x: x["name"])), sep
+        ).alias("path"),
+        ((F.col("status") == F.lit(ROOT)) & (F.col("pos") + 1 == F.size(chain))).alias("is_full"),
     )
-    cyc = cycles[0]
-    for c in cycles[1:]:
-        cyc = cyc.unionByName(c)
-    return Expansion(paths=paths, cycles=cyc.distinct())
+    cycles = state.where(F.col("status") == F.lit(CYCLE)).select("node_id")
+    return Expansion(paths=paths, cycles=cycles)
+
+
+def _double(state: DataFrame) -> DataFrame:
+    """One doubling round: append to each unfinished chain the chain of the node it continues at."""
+    done = state.where(F.col("status").isNotNull())
+    active = state.where(F.col("status").isNull())
+    target = state.select(
+        F.col("node_id").alias("_tid"),
+        F.col("chain").alias("_tchain"),
+        F.col("next_id").alias("_tnext"),
+        F.col("status").alias("_tstatus"),
+    )
+    j = active.join(target, F.col("next_id") == F.col("_tid"), "left")
+    grown = F.array_distinct(F.concat(F.col("chain"), F.col("_tchain")))
+    cycled = F.size(grown) < F.size(F.col("chain")) + F.size(F.col("_tchain"))
+    missing = F.col("_tid").isNull()
+    stepped = j.select(
+        "node_id",
+        F.when(missing, F.col("chain")).otherwise(grown).alias("chain"),
+        F.when(missing | cycled, F.col("next_id")).otherwise(F.col("_tnext")).alias("next_id"),
+        F.when(missing, F.lit(ORPHAN)).when(cycled, F.lit(CYCLE)).otherwise(F.col("_tstatus")).alias("status"),
+        "is_root",
+    )
+    return done.unionByName(stepped)
 
 
 def full_paths(expansion: Expansion) -> DataFrame:
