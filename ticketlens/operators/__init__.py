@@ -17,6 +17,7 @@ from .ranking import (
     dense_rank_within,
     distinct_ranks,
     prefix_bucket,
+    ranked_rows,
     row_numbers,
     time_bucket,
 )
@@ -39,6 +40,7 @@ __all__ = [
     "dense_rank_within",
     "distinct_ranks",
     "prefix_bucket",
+    "ranked_rows",
     "row_numbers",
     "time_bucket",
 ]

@@ -3,7 +3,18 @@
 A plain ``Window.partitionBy(group).orderBy(ts)`` sends every row of a group to
 one task, and a window with no partition sends the whole table to one task.
 Both break when one group (a standing triage ticket, a hot customer) holds a
-large share of the rows. ``distinct_ranks`` avoids that:
+large share of the rows. Both operators here cut each group's value range
+into *buckets* with an expression that is monotone in the value (a time
+bucket or a string prefix), rank inside ``(group, bucket)`` - many small
+window partitions even for a hot group - and turn bucket-local positions into
+group-wide ranks with running offsets from a small per-bucket table.
+
+``ranked_rows`` ranks the rows in place: they are shuffled once, by
+``(group, bucket)``, and only the per-bucket table moves afterwards.
+
+``distinct_ranks`` first collapses rows to distinct values with counts, so a
+single value repeated many times costs one row; callers join the ranks back.
+In detail:
 
 1. Collapse rows to distinct ``(group, value)`` keys with a count (partial
    aggregation on the map side, so repeated values never travel twice).
@@ -110,6 +121,67 @@ def distinct_ranks(df: DataFrame, by: list[str], order: list[str], bucket: Colum
     )
 
 
+def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distinct: bool = False) -> DataFrame:
+    """``df`` with ranks of its ``order`` value within each ``by`` group (ascending, NULLs first).
+
+    Rows are hash-partitioned once by ``(by, bucket)`` - ``bucket`` being a
+    monotone, never-NULL function of ``order`` - and ranked there with window
+    functions; a small per-bucket table supplies the offsets and the edge
+    values of neighbouring buckets. A hot group spreads over its buckets, and
+    the rows travel through a single shuffle. Equal ``order`` values share a
+    bucket, so this suits data where one exact value holds a bounded number of
+    rows; ``distinct_ranks`` collapses repeated values first instead.
+
+    With ``distinct`` the rows are also deduplicated inside the same
+    partitioning; ``_rank`` then counts the rows before deduplication.
+
+    Adds ``_dense`` (1 + distinct values strictly earlier), ``_rank`` (1 + rows
+    strictly earlier), ``_total`` (distinct values in the group) and ``_prev`` /
+    ``_next`` (previous / next distinct value, or NULL).
+    """
+    cols = df.columns
+    spread = df.withColumn("_b", bucket).repartition(*by, "_b")
+    data = spread.dropDuplicates(cols + ["_b"]) if distinct else spread
+    o = F.col(order)
+    wb = Window.partitionBy(*by, "_b").orderBy(o)
+    local = data.withColumn("_ld", F.dense_rank().over(wb)).withColumn("_lr", F.rank().over(wb))
+    wd = Window.partitionBy(*by, "_b").orderBy("_ld")
+    local = local.withColumn("_lp", F.max(o).over(wd.rangeBetween(-1, -1))).withColumn(
+        "_ln", F.min(o).over(wd.rangeBetween(1, 1))
+    )
+
+    # Per-bucket statistics from the same exchange, projected to the key columns
+    # only: distinct values (NULL counts as one), rows, and the edge values.
+    per_value = spread.select(*by, "_b", o).groupBy(*by, "_b", order).agg(F.count(F.lit(1)).alias("_c"))
+    stats = per_value.groupBy(*by, "_b").agg(
+        F.count(F.lit(1)).alias("_d"),
+        F.sum("_c").alias("_rows"),
+        F.min(o).alias("_first"),
+        F.max(o).alias("_last"),
+    )
+    ws = _window(by).orderBy("_b")
+    earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.select(
+        *by,
+        "_b",
+        "_d",
+        F.coalesce(F.sum("_d").over(earlier), F.lit(0)).alias("_d_off"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_r_off"),
+        F.lag("_last").over(ws).alias("_prev_edge"),
+        F.lead("_first").over(ws).alias("_next_edge"),
+        F.sum("_d").over(_window(by)).alias("_total"),
+    )
+    joined = local.join(stats, [*by, "_b"])
+    return joined.select(
+        *cols,
+        (F.col("_ld") + F.col("_d_off")).cast("long").alias("_dense"),
+        (F.col("_lr") + F.col("_r_off")).cast("long").alias("_rank"),
+        F.col("_total").cast("long").alias("_total"),
+        F.when(F.col("_ld") == 1, F.col("_prev_edge")).otherwise(F.col("_lp")).alias("_prev"),
+        F.when(F.col("_ld") == F.col("_d"), F.col("_next_edge")).otherwise(F.col("_ln")).alias("_next"),
+    )
+
+
 def null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     """Join condition equating ``cols`` of two frames, NULL matching NULL."""
     cond = None

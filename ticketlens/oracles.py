@@ -4,6 +4,7 @@ from .plans import audits, calendar, complaints, directories, pairs, protection,
 
 ORACLE_SQL: dict[str, str] = {
     "ticket_activity_timeline": timeline.TICKET_ACTIVITY_TIMELINE_SQL,
+    "ticket_timeline_for_ticket": timeline.TICKET_TIMELINE_FOR_TICKET_SQL,
     "ticket_milestone_events": timeline.TICKET_MILESTONE_EVENTS_SQL,
     "format_ticket_durations": timeline.FORMAT_TICKET_DURATIONS_SQL,
     "comment_gap_to_previous": timeline.COMMENT_GAP_TO_PREVIOUS_SQL,

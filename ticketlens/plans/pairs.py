@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import domain_part
-from ..operators.ranking import attach_ranks, time_bucket
+from ..operators.ranking import ranked_rows, time_bucket
 from ..sources.tables import Tables
 
 PAIR_COLUMNS = ["a_ticketnum", "a_custnum", "b_ticketnum", "b_custnum"]
@@ -39,7 +39,7 @@ def adjacent_ticket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _ranked_pairs(spark: SparkSession, source_dir: str, rank_col: str) -> DataFrame:
     t = Tables(spark, source_dir).tickets.select("ticketnum", "custnum", "opendatetime")
-    r = attach_ranks(t, [], ["opendatetime"], time_bucket("opendatetime", RANK_BUCKET_SECONDS), keep=[rank_col])
+    r = ranked_rows(t, [], "opendatetime", time_bucket("opendatetime", RANK_BUCKET_SECONDS))
     pairs = shifted_pairs(r.select("ticketnum", "custnum", F.col(rank_col).alias("_k")), "_k", ["custnum"], ["ticketnum"])
     return pairs.select("a_ticketnum", "a_custnum", "b_ticketnum", "b_custnum")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.durations import days_style_sql, format_days, format_hours, hours_style_sql, seconds_between
-from ..operators.ranking import attach_ranks, dense_rank_within, time_bucket
+from ..operators.ranking import dense_rank_within, ranked_rows, time_bucket
 from ..sources.storage import output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -38,60 +38,78 @@ TIMELINE_COLUMNS = [
 ]
 
 
-def commented_history(tickets: DataFrame, assignments: DataFrame, comments: DataFrame) -> DataFrame:
-    """Inner join of tickets, assignments (on ticketnum) and comments (on ticketrepnum).
-
-    Only assignments with a comment, and tickets having one, take part.
-    """
-    t = tickets.select("ticketnum", "opendatetime", "closedatetime")
-    a = assignments.select("ticketrepnum", "ticketnum", "repid", "assigntime")
-    c = comments.select("ticketrepnum", "commentnum", "commenttext", "commentdatetime")
-    return c.join(a, "ticketrepnum").join(t, "ticketnum")
-
-
 def milestone_events(
-    history: DataFrame,
+    tickets: DataFrame,
+    assignments: DataFrame,
+    comments: DataFrame,
     opener: Column | None = None,
     assignee: Column | None = None,
-    commenter: Column | None = None,
     closer: Column | None = None,
 ) -> DataFrame:
-    """Distinct labelled events (ticketnum, event, label, ts, opendatetime) of a joined history.
-
-    Each history row yields its ticket's opening and closing, its assignment and
-    its comment; rows equal in (ticketnum, event, label, ts) are kept once. The
-    rep columns default to a literal placeholder; pass columns of ``history`` to
-    name real reps.
+    """Labelled events (ticketnum, event, label, ts, opendatetime) of commented tickets.
+
+    Tickets join assignments (ticketnum) and comments (ticketrepnum) inner, so
+    only commented assignments and tickets having one take part. Each kind of
+    event is built from its own source - opened and closed from the ticket,
+    assigned from the commented assignment, comment from the comment - so no
+    comment row is multiplied into four events. Events can still repeat
+    (equal comments, assignments at one time); callers keep rows equal in
+    (ticketnum, event, label, ts) once.
+
+    The rep shown in labels defaults to a literal placeholder. ``opener`` and
+    ``closer`` may be columns of ``tickets`` and ``assignee`` a column of
+    ``assignments`` (a comment's rep is its assignment's rep).
     """
     rep = F.lit(PLACEHOLDER_REP)
-    opener = rep if opener is None else opener
-    assignee = rep if assignee is None else assignee
-    commenter = rep if commenter is None else commenter
-    closer = rep if closer is None else closer
+    t_cols = ["ticketnum", "opendatetime", "closedatetime"]
+    t = tickets.select(
+        *t_cols,
+        (rep if opener is None else opener).alias("_opener"),
+        (rep if closer is None else closer).alias("_closer"),
+    )
+    a = assignments.select("ticketrepnum", "ticketnum", "assigntime", (rep if assignee is None else assignee).alias("_rep"))
+    c = comments.select("ticketrepnum", "commenttext", "commentdatetime")
     tag = F.concat(F.lit("Ticket["), F.col("ticketnum").cast("string"), F.lit("] "))
 
-    def ev(kind: str, label: Column, ts: Column) -> Column:
-        return F.struct(F.lit(kind).alias("event"), label.alias("label"), ts.alias("ts"))
+    commented = a.join(c.select("ticketrepnum"), "ticketrepnum", "left_semi")
+    opened_at = t.select("ticketnum", "opendatetime")
+    live = t.join(commented.select("ticketnum"), "ticketnum", "left_semi")
+
+    def shape(df: DataFrame, kind: str, label: Column, ts: str) -> DataFrame:
+        return df.select("ticketnum", F.lit(kind).alias("event"), label.alias("label"), F.col(ts).alias("ts"), "opendatetime")
 
-    events = F.array(
-        ev("opened", F.concat(tag, F.lit("Opened By: "), opener), F.col("opendatetime")),
-        ev("assigned", F.concat(tag, F.lit("Assigned To: "), assignee), F.col("assigntime")),
-        ev("comment", F.concat(commenter, F.lit(": "), F.col("commenttext")), F.col("commentdatetime")),
-        ev("closed", F.concat(tag, F.lit("Closed By: "), closer), F.col("closedatetime")),
-    )
     return (
-        history.select("ticketnum", "opendatetime", F.inline(events))
-        .select("ticketnum", "event", "label", "ts", "opendatetime")
-        .distinct()
+        shape(live, "opened", F.concat(tag, F.lit("Opened By: "), F.col("_opener")), "opendatetime")
+        .unionByName(
+            shape(
+                commented.join(opened_at, "ticketnum"),
+                "assigned",
+                F.concat(tag, F.lit("Assigned To: "), F.col("_rep")),
+                "assigntime",
+            )
+        )
+        .unionByName(
+            shape(
+                c.join(a, "ticketrepnum").join(opened_at, "ticketnum"),
+                "comment",
+                F.concat(F.col("_rep"), F.lit(": "), F.col("commenttext")),
+                "commentdatetime",
+            )
+        )
+        .unionByName(
+            shape(live.withColumnRenamed("closedatetime", "_closed"), "closed",
+                  F.concat(tag, F.lit("Closed By: "), F.col("_closer")), "_closed")
+        )
     )
 
 
 def timeline_from_events(events: DataFrame) -> DataFrame:
-    """Rank events per ticket and add elapsed times in seconds and as report text."""
-    ranked = attach_ranks(
-        events, ["ticketnum"], ["ts"], time_bucket("ts", EVENT_BUCKET_SECONDS), keep=["_dense", "_prev"]
-    )
-    elapsed = seconds_between(F.col("_prev")["ts"], F.col("ts"))
+    """Deduplicate raw events, rank them per ticket and add elapsed times in seconds and as text.
+
+    Deduplication and ranking share one partitioning by (ticket, day bucket).
+    """
+    ranked = ranked_rows(events, ["ticketnum"], "ts", time_bucket("ts", EVENT_BUCKET_SECONDS), distinct=True)
+    elapsed = seconds_between(F.col("_prev"), F.col("ts"))
     total = F.when(F.col("event") == "opened", F.lit(None).cast("long")).otherwise(
         seconds_between(F.col("opendatetime"), F.col("ts"))
     )
@@ -113,7 +131,7 @@ def timeline_from_events(events: DataFrame) -> DataFrame:
 
 def activity_timeline(tickets: DataFrame, assignments: DataFrame, comments: DataFrame) -> DataFrame:
     """The timeline of every ticket that has a commented assignment."""
-    return timeline_from_events(milestone_events(commented_history(tickets, assignments, comments)))
+    return timeline_from_events(milestone_events(tickets, assignments, comments))
 
 
 def ticket_activity_timeline(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -139,8 +157,10 @@ def ticket_timeline_for_ticket(spark: SparkSession, source_dir: str, ticketnum:
 def ticket_milestone_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct labelled milestone events of all tickets, before ranking."""
     t = Tables(spark, source_dir)
-    return milestone_events(commented_history(t.tickets, t.ticket_assignments, t.ticket_comments)).select(
-        "ticketnum", "event", "label", "ts"
+    return (
+        milestone_events(t.tickets, t.ticket_assignments, t.ticket_comments)
+        .select("ticketnum", "event", "label", "ts")
+        .distinct()
     )
 
 
@@ -164,17 +184,13 @@ def ticket_timeline_with_rep_names(spark: SparkSession, source_dir: str) -> Data
         F.min(F.struct("assigntime", "ticketrepnum", "_rep"))["_rep"].alias("_opener"),
         F.max(F.struct("assigntime", "ticketrepnum", "_rep"))["_rep"].alias("_closer"),
     )
-    history = (
-        t.ticket_comments.select("ticketrepnum", "commentnum", "commenttext", "commentdatetime")
-        .join(a.select("ticketrepnum", "ticketnum", "assigntime", "_rep"), "ticketrepnum")
-        .join(t.tickets.select("ticketnum", "opendatetime", "closedatetime"), "ticketnum")
-        .join(ends, "ticketnum")
-    )
+    tickets = t.tickets.join(ends, "ticketnum")
     events = milestone_events(
-        history,
+        tickets,
+        a,
+        t.ticket_comments,
         opener=F.col("_opener"),
         assignee=F.col("_rep"),
-        commenter=F.col("_rep"),
         closer=F.col("_closer"),
     )
     return timeline_from_events(events)
@@ -193,9 +209,8 @@ def _comment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     a = t.ticket_assignments.select("ticketrepnum", "ticketnum")
     return (
-        t.ticket_comments.join(a, "ticketrepnum")
-        .distinct()
-        .where(F.col("commentdatetime").isNotNull())
+        t.ticket_comments.where(F.col("commentdatetime").isNotNull())
+        .join(a, "ticketrepnum")
         .select("commentnum", "ticketnum", "commentdatetime")
     )
 
@@ -203,24 +218,24 @@ def _comment_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def comment_gap_to_previous(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seconds since the previous distinct comment time on the same ticket (NULL for the first)."""
     c = _comment_times(spark, source_dir)
-    r = attach_ranks(c, ["ticketnum"], ["commentdatetime"], time_bucket("commentdatetime"), keep=["_prev"])
+    r = ranked_rows(c, ["ticketnum"], "commentdatetime", time_bucket("commentdatetime"), distinct=True)
     return r.select(
         "commentnum",
         "ticketnum",
         "commentdatetime",
-        seconds_between(F.col("_prev")["commentdatetime"], F.col("commentdatetime")).alias("gap_s"),
+        seconds_between(F.col("_prev"), F.col("commentdatetime")).alias("gap_s"),
     )
 
 
 def comment_gap_to_next(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seconds until the next distinct comment time on the same ticket (NULL for the last)."""
     c = _comment_times(spark, source_dir)
-    r = attach_ranks(c, ["ticketnum"], ["commentdatetime"], time_bucket("commentdatetime"), keep=["_next"])
+    r = ranked_rows(c, ["ticketnum"], "commentdatetime", time_bucket("commentdatetime"), distinct=True)
     return r.select(
         "commentnum",
         "ticketnum",
         "commentdatetime",
-        seconds_between(F.col("commentdatetime"), F.col("_next")["commentdatetime"]).alias("gap_s"),
+        seconds_between(F.col("commentdatetime"), F.col("_next")).alias("gap_s"),
     )
 
 
