@@ -20,20 +20,21 @@ def load_csv(
     path: str,
     schema: T.StructType,
     sep: str = ",",
-    line_sep: str = "\r\n",
     header: bool = True,
 ) -> DataFrame:
     """Read delimited text into ``schema``; a line with the wrong field count fails the job.
 
-    Empty fields load as NULL (Spark's CSV reader treats an empty unquoted field
-    as missing). ``line_sep`` is informational for CRLF input: the reader's
-    default line splitting accepts CR LF as well as LF and removes both.
+    Fields with the separator, quotes or line breaks are quoted, inner quotes
+    doubled. Empty fields load as NULL (Spark's CSV reader treats an empty
+    unquoted field as missing). Lines may end in CR LF or LF; the reader's
+    line splitting removes both.
     """
-    del line_sep
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("enforceSchema", True)
