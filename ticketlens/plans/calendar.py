@@ -41,6 +41,7 @@ from ..functions.dates import (
 from ..sources.storage import output_path, publish_view, rebuild_table
 from ..sources.tables import Tables
 
+# Holiday tables up to this many rows are broadcast to the facts they tag.
 MAX_BROADCAST_HOLIDAYS = 200_000
 
 
@@ -135,6 +136,7 @@ DATE_COLUMNS = [
     "unix_ts",
 ]
 
+
 def ticket_date_bounds(spark: SparkSession, source_dir: str) -> tuple[_dt.date | None, _dt.date | None]:
     """Earliest and latest calendar dates of ticket openings (one aggregate row)."""
     t = Tables(spark, source_dir).tickets
@@ -188,6 +190,18 @@ def date_dimension(spark: SparkSession, lo: _dt.date | None, hi: _dt.date | None
     )
 
 
+def holidays_for_years(years: DataFrame, rules: list[Rule] = US_STANDARD, year_col: str = "y") -> DataFrame:
+    """(date, holiday) of every rule in every year of ``years``; rules that do not fire give no row."""
+    y = F.col(year_col).cast("int")
+    known: dict[str, Column] = {}
+    items = []
+    for rule in rules:
+        col = rule.date(y, known)
+        known[rule.name] = col
+        items.append(F.struct(col.alias("date"), F.lit(rule.name).alias("holiday")))
+    return years.select(F.inline(F.array(*items))).where(F.col("date").isNotNull())
+
+
 def holidays_between(
     spark: SparkSession, lo: _dt.date | None, hi: _dt.date | None, rules: list[Rule] = US_STANDARD
 ) -> DataFrame:
@@ -198,17 +212,8 @@ def holidays_between(
     """
     if lo is None or hi is None or hi < lo:
         return spark.createDataFrame([], "holidayID bigint, date date, holiday string")
-    years = spark.range(lo.year, hi.year + 1).select(F.col("id").cast("int").alias("y"))
-    y = F.col("y")
-    known: dict[str, Column] = {}
-    items = []
-    for rule in rules:
-        col = rule.date(y, known)
-        known[rule.name] = col
-        items.append(F.struct(col.alias("date"), F.lit(rule.name).alias("holiday")))
-    cand = years.select(F.inline(F.array(*items))).where(
-        F.col("date").isNotNull() & F.col("date").between(F.lit(lo), F.lit(hi))
-    )
+    years = spark.range(lo.year, hi.year + 1).select(F.col("id").alias("y"))
+    cand = holidays_for_years(years, rules).where(F.col("date").between(F.lit(lo), F.lit(hi)))
     w = Window.orderBy("date", "holiday")
     return cand.select(F.row_number().over(w).cast("long").alias("holidayID"), "date", "holiday")
 
@@ -221,11 +226,18 @@ def holiday_lookup(spark: SparkSession, lo: _dt.date, hi: _dt.date, rules: list[
     return h
 
 
-def whole_years(lo: _dt.date | None, hi: _dt.date | None) -> tuple[_dt.date | None, _dt.date | None]:
-    """Widen bounds to cover whole calendar years."""
-    if lo is None or hi is None:
-        return lo, hi
-    return _dt.date(lo.year, 1, 1), _dt.date(hi.year, 12, 31)
+def tag_holidays(facts: DataFrame, date_col: str, rules: list[Rule] = US_STANDARD) -> DataFrame:
+    """``facts`` with the name of the holiday on ``date_col`` (NULL on other days).
+
+    Holidays are generated for the distinct years present in the facts, inside
+    the same plan. Calendar years run from 1 to 9999, so the holiday table has
+    at most ``9999 * len(rules)`` rows and is broadcast to the facts.
+    """
+    years = facts.select(F.year(F.col(date_col)).alias("y")).where(F.col("y").isNotNull()).distinct()
+    h = holidays_for_years(years, rules).select(F.col("date").alias("_hdate"), F.col("holiday").alias("_hname"))
+    if 9999 * len(rules) <= MAX_BROADCAST_HOLIDAYS:
+        h = F.broadcast(h)
+    return facts.join(h, F.col(date_col) == F.col("_hdate"), "left").drop("_hdate").withColumnRenamed("_hname", "holiday")
 
 
 def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,9 +336,7 @@ def weekday_ordinals(spark: SparkSession, source_dir: str) -> DataFrame:
 def tickets_on_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every ticket with the holiday on its opening date, if any."""
     t = Tables(spark, source_dir).tickets.select("ticketnum", F.to_date("opendatetime").alias("open_date"))
-    lo, hi = whole_years(*ticket_date_bounds(spark, source_dir))
-    h = holiday_lookup(spark, lo, hi).withColumnRenamed("date", "open_date")
-    return t.join(h, "open_date", "left").select(
+    return tag_holidays(t, "open_date").select(
         "ticketnum",
         "open_date",
         F.col("holiday").isNotNull().cast("int").alias("is_holiday"),
@@ -348,10 +358,7 @@ def rep_daily_comment_workload(spark: SparkSession, source_dir: str) -> DataFram
     per_day = rows.groupBy("repid", F.to_date("commentdatetime").alias("day")).agg(
         F.count(F.lit(1)).alias("n_comments")
     )
-    bounds = rows.agg(F.min(F.to_date("commentdatetime")).alias("lo"), F.max(F.to_date("commentdatetime")).alias("hi")).first()
-    lo, hi = whole_years(bounds["lo"], bounds["hi"])
-    h = holiday_lookup(spark, lo, hi).withColumnRenamed("date", "day")
-    return per_day.join(h, "day", "left").select("repid", "day", "n_comments", "holiday")
+    return tag_holidays(per_day, "day").select("repid", "day", "n_comments", "holiday")
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views by name.
