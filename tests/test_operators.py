@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators.aggregates import ordered_concat, top_k_dense
 from ticketlens.operators.hierarchy import expand_paths, full_paths
-from ticketlens.operators.maintenance import constraint_violations, not_in, update_from_join, update_from_lookup
+from ticketlens.operators.maintenance import (
+    constraint_violations,
+    evolve_schema,
+    not_in,
+    update_from_join,
+    update_from_lookup,
+)
 from ticketlens.operators.ranking import distinct_ranks, prefix_bucket, ranked_rows, row_numbers, time_bucket
 
 T0 = dt.datetime(2020, 1, 1)
@@ -144,3 +150,12 @@ def test_constraint_violations(spark):
             ("null_id", None, "m"), ("null_name", "3", None), ("name_too_long", "4", "x" * 26),
         ]
     )
+
+
+def test_evolve_schema(spark):
+    df = spark.createDataFrame([("a@x", 1)], "email string, n int")
+    out = evolve_schema(df, add={"reppsk": "string"}, retype={"email": "binary", "n": "bigint"})
+    assert out.dtypes == [("email", "binary"), ("n", "bigint"), ("reppsk", "string")]
+    assert tuple(out.first()) == (bytearray(b"a@x"), 1, None)
+    with pytest.raises(ValueError):
+        evolve_schema(df, add={"n": "int"})

@@ -5,6 +5,7 @@ from .hierarchy import Expansion, expand_paths, full_paths
 from .maintenance import (
     check_foreign_key,
     constraint_violations,
+    evolve_schema,
     first_rows,
     not_in,
     sized_broadcast,
@@ -30,6 +31,7 @@ __all__ = [
     "full_paths",
     "check_foreign_key",
     "constraint_violations",
+    "evolve_schema",
     "first_rows",
     "not_in",
     "sized_broadcast",

@@ -81,6 +81,25 @@ def update_from_lookup(
     return joined.select(*out)
 
 
+def evolve_schema(
+    df: DataFrame, add: dict[str, str] | None = None, retype: dict[str, str] | None = None
+) -> DataFrame:
+    """Add nullable columns (NULL in every row) and change column types, keeping column order.
+
+    ``add`` and ``retype`` map column names to Spark SQL type names, e.g.
+    ``{"reppsk": "string"}`` or ``{"contactemail": "binary"}``; text becomes
+    its UTF-8 bytes when retyped to binary. Write the result to a new location:
+    Parquet tables accept added columns but not a string-to-binary change.
+    """
+    retype = retype or {}
+    out = df.select(*[F.col(c).cast(retype[c]).alias(c) if c in retype else F.col(c) for c in df.columns])
+    for name, dtype in (add or {}).items():
+        if name in out.columns:
+            raise ValueError(f"column {name!r} already exists")
+        out = out.withColumn(name, F.lit(None).cast(dtype))
+    return out
+
+
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row (repeated child rows repeat)."""
     keys = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()

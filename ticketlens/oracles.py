@@ -76,4 +76,6 @@ ORACLE_SQL: dict[str, str] = {
     "reps_never_assigned": audits.REPS_NEVER_ASSIGNED_SQL,
     "normalize_product_patches": audits.NORMALIZE_PRODUCT_PATCHES_SQL,
     "normalize_product_sources": audits.NORMALIZE_PRODUCT_SOURCES_SQL,
+    "ticket_first_response": reports.TICKET_FIRST_RESPONSE_SQL,
+    "monthly_ticket_volume": reports.MONTHLY_TICKET_VOLUME_SQL,
 }

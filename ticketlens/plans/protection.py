@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.crypto import decrypt, encrypt, random_salt, salted_hash, uuid_binary, uuid_text
 from ..functions.text import short_rep_id
-from ..operators.maintenance import sized_broadcast
+from ..operators.maintenance import evolve_schema, sized_broadcast
 from ..sources.storage import clone_table, output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -46,7 +46,7 @@ def encrypt_customer_contacts(
     """Copy customers to a working table, retype the contacts to binary and write them encrypted."""
     customers = Tables(spark, source_dir).customers
     work = clone_table(customers, output_path(spark, "customers_work", out_dir))
-    retyped = work.withColumns({c: F.col(c).cast("binary") for c in CONTACT_KEYS})
+    retyped = evolve_schema(work, retype={c: "binary" for c in CONTACT_KEYS})
     enc = retyped.withColumns(
         {c: encrypt(F.col(c).cast("string"), F.col(k), scheme) for c, k in CONTACT_KEYS.items()}
     )
