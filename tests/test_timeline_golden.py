@@ -115,3 +115,18 @@ def test_one_ticket_does_not_depend_on_others(spark):
     alone = activity_timeline(t, a, c).collect()
     with_other = activity_timeline(t.unionByName(other_t), a, c).where(F.col("ticketnum") == 2).collect()
     assert sorted(map(tuple, alone)) == sorted(map(tuple, with_other))
+
+
+def test_spans_do_not_depend_on_the_session_time_zone(spark):
+    # A ticket open across the spring daylight-saving change in New York.
+    tickets = [(9, 1, "C", "LOW", None, None, ts("2021-03-13 12:00:00"), ts("2021-03-15 12:00:00"))]
+    assignments = [(91, 9, "R", ts("2021-03-13 12:00:00"))]
+    comments = [(1, 91, "x", ts("2021-03-14 12:00:00"))]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        tl = activity_timeline(*frames(spark, tickets, assignments, comments))
+        got = {r.event: r.elapsed_total_s for r in tl.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == {"opened": None, "assigned": 0, "comment": 86400, "closed": 172800}

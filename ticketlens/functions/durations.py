@@ -21,9 +21,23 @@ from pyspark.sql import functions as F
 DAY_S = 86400
 
 
+def second_of_day(ts: Column | str) -> Column:
+    """Seconds since midnight of a wall-clock timestamp."""
+    t = _c(ts)
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative if ``end`` is earlier)."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole seconds from ``start`` to ``end`` (negative if ``end`` is earlier).
+
+    Computed from calendar days and seconds of the day, so wall-clock
+    (TIMESTAMP_NTZ) values give the same answer in every session time zone;
+    casting them to zoned timestamps would shift spans that cross a
+    daylight-saving change.
+    """
+    s, e = _c(start), _c(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * F.lit(DAY_S) + (second_of_day(e) - second_of_day(s)).cast("long")
 
 
 def hours_open(seconds: Column) -> Column:

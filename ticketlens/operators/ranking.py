@@ -37,14 +37,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.durations import seconds_between
+
 _MIN_LONG = -(2**63)
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def time_bucket(ts: Column | str, seconds: int = 86400) -> Column:
-    """Monotone bucket of a timestamp: whole ``seconds``-wide steps since 1970; NULL first."""
+    """Monotone bucket of a wall-clock timestamp: whole ``seconds``-wide steps since 1970; NULL first."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    secs = F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), c.cast("timestamp_ntz"))
+    secs = seconds_between(F.expr(_EPOCH_NTZ), c.cast("timestamp_ntz"))
     return F.coalesce(F.floor(secs / F.lit(seconds)).cast("long"), F.lit(_MIN_LONG).cast("long"))
 
 
