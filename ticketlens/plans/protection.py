@@ -3,7 +3,7 @@
 * Customer contacts are encrypted column by column, each row keyed by another
   of its own columns (email under the confirmation number, phone under the
   customer name). The default scheme is AES-GCM; ``legacy_ecb`` reproduces
-  ciphertext stored by the original database.
+  ciphertext already stored by older systems (AES-128-ECB with an XOR-folded key).
 * Rep credentials are repaired to full rep ids, salted and hashed.
 
 Keys kept beside the data and single-round SHA-1 are weak; they are provided
@@ -61,7 +61,7 @@ def decrypt_customer_contacts_from(encrypted: DataFrame, scheme: str = "gcm") ->
 
 
 def encrypt_contacts_legacy_compatible(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Emails encrypted byte-compatibly with the original database (AES-128-ECB, XOR-folded key)."""
+    """Emails encrypted byte-compatibly with ciphertext stored by older systems (AES-128-ECB, XOR-folded key)."""
     c = Tables(spark, source_dir).customers
     return c.select("custnum", encrypt(F.col("contactemail"), F.col("confirmationnum"), "legacy_ecb").alias("contactemail_enc"))
 
