@@ -21,13 +21,16 @@ def load_csv(
     schema: T.StructType,
     sep: str = ",",
     header: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read delimited text into ``schema``; a line with the wrong field count fails the job.
 
     Fields with the separator, quotes or line breaks are quoted, inner quotes
     doubled. Empty fields load as NULL (Spark's CSV reader treats an empty
     unquoted field as missing). Lines may end in CR LF or LF; the reader's
-    line splitting removes both.
+    line splitting removes both. ``multi_line`` allows quoted line breaks but
+    reads each file in one task; turn it off for large files whose fields never
+    hold line breaks, so Spark splits them across tasks.
     """
     return (
         spark.read.schema(schema)
@@ -36,7 +39,7 @@ def load_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("enforceSchema", True)
         .csv(path)
     )

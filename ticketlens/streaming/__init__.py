@@ -127,6 +127,10 @@ def streaming_hourly_comment_counts(spark: SparkSession, source_dir: str, out_di
     return hourly_comment_count_stream(spark, source_dir, "ticket_comments.parquet", out_dir)
 
 
+# Hash buckets of the comment store kept by the timeline stream.
+TIMELINE_STORE_BUCKETS = 64
+
+
 def timeline_stream(
     spark: SparkSession,
     folder: str,
@@ -134,12 +138,15 @@ def timeline_stream(
     assignments: DataFrame,
     files: str = "*.parquet",
     out_dir: str | None = None,
+    buckets: int = TIMELINE_STORE_BUCKETS,
 ) -> DataFrame:
     """Keep ticket timelines current while comments stream in.
 
-    Each micro-batch stores its new comments, finds the tickets they touch
-    and recomputes only those tickets' timelines from all comments stored so
-    far; the timeline table keeps each ticket's newest version.
+    Each micro-batch stores its new comments - with their ticket number, in a
+    folder per batch partitioned by a hash bucket of the ticket - finds the
+    tickets they touch and recomputes only those tickets' timelines, reading
+    only the touched buckets of the store. The timeline table keeps each
+    ticket's newest version.
     """
     base = output_path(spark, "ticket_timeline_stream", out_dir)
     store = os.path.join(base, "comments")
@@ -147,14 +154,25 @@ def timeline_stream(
     ckpt = os.path.join(base, "_checkpoint")
     comments = stream_table(spark, folder, "ticket_comments", files).dropDuplicates(["commentnum"])
     a = assignments.select("ticketrepnum", "ticketnum", "repid", "assigntime")
+    bucket = F.pmod(F.xxhash64(F.col("ticketnum")), F.lit(buckets))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        touched = batch.select("ticketrepnum").join(a, "ticketrepnum").select("ticketnum").distinct()
-        stored = spark.read.schema(SCHEMAS["ticket_comments"]).parquet(store)
+        placed = batch.join(a.select("ticketrepnum", "ticketnum"), "ticketrepnum").withColumn("_tb", bucket)
+        placed.write.mode("overwrite").partitionBy("_tb").parquet(os.path.join(store, f"batch_id={batch_id}"))
+        written = spark.read.parquet(os.path.join(store, f"batch_id={batch_id}"))
+        touched_buckets = [r["_tb"] for r in written.select("_tb").distinct().collect()]
+        if not touched_buckets:
+            return
+        touched = written.select("ticketnum").distinct()
+        stored = (
+            spark.read.parquet(store)
+            .where(F.col("_tb").isin(touched_buckets))
+            .join(touched, "ticketnum", "left_semi")
+            .select(*SCHEMAS["ticket_comments"].fieldNames())
+        )
         t = tickets.join(touched, "ticketnum", "left_semi")
         ta = a.join(touched, "ticketnum", "left_semi")
-        timeline = activity_timeline(t, ta, stored.join(ta.select("ticketrepnum"), "ticketrepnum", "left_semi"))
+        timeline = activity_timeline(t, ta, stored)
         timeline.write.mode("overwrite").parquet(os.path.join(data, f"batch_id={batch_id}"))
 
     _run(comments.writeStream.foreachBatch(write_batch).option("checkpointLocation", ckpt))
