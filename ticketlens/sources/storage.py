@@ -100,10 +100,18 @@ def clone_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and continue from there."""
+    """Checkpoint ``df`` to the reliable checkpoint folder and continue from the stored copy.
+
+    The frame is persisted first, so the checkpoint writes the computed rows
+    instead of running the plan a second time; the cache is released once the
+    stored copy exists. Later stages and retries start from the stored files.
+    """
     if checkpoint_dir(df.sparkSession) is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return stored
 
 
 def fresh_name(prefix: str) -> str:
