@@ -135,7 +135,8 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     rows; ``distinct_ranks`` collapses repeated values first instead.
 
     With ``distinct`` the rows are also deduplicated inside the same
-    partitioning; ``_rank`` then counts the rows before deduplication.
+    partitioning, and the per-bucket table is aggregated from the deduplicated
+    rows, so both branches read one exchange.
 
     Adds ``_dense`` (1 + distinct values strictly earlier), ``_rank`` (1 + rows
     strictly earlier), ``_total`` (distinct values in the group) and ``_prev`` /
@@ -152,9 +153,9 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
         "_ln", F.min(o).over(wd.rangeBetween(1, 1))
     )
 
-    # Per-bucket statistics from the same exchange, projected to the key columns
-    # only: distinct values (NULL counts as one), rows, and the edge values.
-    per_value = spread.select(*by, "_b", o).groupBy(*by, "_b", order).agg(F.count(F.lit(1)).alias("_c"))
+    # Per-bucket statistics: distinct values (NULL counts as one), rows, and the
+    # edge values of each bucket.
+    per_value = data.groupBy(*by, "_b", order).agg(F.count(F.lit(1)).alias("_c"))
     stats = per_value.groupBy(*by, "_b").agg(
         F.count(F.lit(1)).alias("_d"),
         F.sum("_c").alias("_rows"),

@@ -141,17 +141,28 @@ def ticket_activity_timeline(spark: SparkSession, source_dir: str, out_dir: str
     return rebuild_table(result, output_path(spark, "ticket_activity_timeline", out_dir))
 
 
+# A single-ticket lookup pushes up to this many assignment ids into the comment scan.
+MAX_PUSHED_ASSIGNMENTS = 1000
+
+
 def ticket_timeline_for_ticket(spark: SparkSession, source_dir: str, ticketnum: int = 2) -> DataFrame:
     """One ticket's timeline, sorted by rank then label.
 
     The ticket number filters the tickets and assignments scans (pushed into
-    Parquet), and comments are reached only through that ticket's assignments,
-    so no other ticket's rows influence the answer.
+    Parquet). The ticket's assignment ids - a short list, fetched with a cap -
+    become an ``IN`` filter on the comment scan, so Parquet statistics can skip
+    row groups; past the cap the comments are reached by a semi join instead.
+    Comments are only reached through the ticket's own assignments, so no
+    other ticket's rows influence the answer.
     """
     t = Tables(spark, source_dir)
     tickets = t.tickets.where(F.col("ticketnum") == F.lit(ticketnum))
     assignments = t.ticket_assignments.where(F.col("ticketnum") == F.lit(ticketnum))
-    return activity_timeline(tickets, assignments, t.ticket_comments).orderBy("rnk", "label")
+    ids = [r[0] for r in assignments.select("ticketrepnum").limit(MAX_PUSHED_ASSIGNMENTS + 1).collect()]
+    comments = t.ticket_comments
+    if len(ids) <= MAX_PUSHED_ASSIGNMENTS:
+        comments = comments.where(F.col("ticketrepnum").isin(ids))
+    return activity_timeline(tickets, assignments, comments).orderBy("rnk", "label")
 
 
 def ticket_milestone_events(spark: SparkSession, source_dir: str) -> DataFrame:
