@@ -60,7 +60,8 @@ def expand_paths(
 
     Level 1 is the node itself (path = its name); level k+1 prepends the name
     of the parent of level k's ancestor. ``max_rounds`` bounds the doubling
-    rounds (2**64 levels), a guard against malformed input only.
+    rounds (2**64 levels), a guard against malformed input only. Every round
+    is checkpointed, so a lost executor recomputes at most one round.
     """
     n = nodes.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("node_id"), F.col(name_col).alias("_name"), F.col(parent_col).alias("_parent")
@@ -117,7 +118,10 @@ def _double(state: DataFrame) -> DataFrame:
         F.when(missing, F.lit(ORPHAN)).when(cycled, F.lit(CYCLE)).otherwise(F.col("_tstatus")).alias("status"),
         "is_root",
     )
-    return done.unionByName(stepped)
+    # A union keeps the partitions of both inputs; merging them back (no shuffle)
+    # keeps the partition count from doubling every round.
+    parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return done.unionByName(stepped).coalesce(parts)
 
 
 def full_paths(expansion: Expansion) -> DataFrame:
