@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.crypto import decrypt, encrypt, random_salt, salted_hash, uuid_binary, uuid_text
 from ..functions.text import short_rep_id
-from ..operators.maintenance import evolve_schema, sized_broadcast
+from ..operators.maintenance import DEFAULT_BROADCAST_ROWS, evolve_schema
 from ..sources.storage import clone_table, output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -81,14 +81,23 @@ def abbreviate_rep_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep_crosswalk(Tables(spark, source_dir).support_reps)
 
 
-def repair_rep_ids(credentials: DataFrame, reps: DataFrame) -> DataFrame:
+def _catalog_hint(reps: DataFrame, small: bool | None):
+    """Broadcast hint for tables derived from the rep catalog, decided by one size check."""
+    if small is None:
+        small = reps.count() <= DEFAULT_BROADCAST_ROWS
+    return (lambda df: F.broadcast(df)) if small else (lambda df: df)
+
+
+def repair_rep_ids(credentials: DataFrame, reps: DataFrame, small_catalog: bool | None = None) -> DataFrame:
     """Credentials with full rep ids: full ids stay, short ids map to their rep, others are kept.
 
-    The rep table is a small catalog; it is broadcast after a size check. A
+    The rep table is a small catalog; tables derived from it are broadcast
+    after one size check (``small_catalog`` passes a check already made). A
     short id in use that belongs to two reps fails the job.
     """
-    full = sized_broadcast(reps.select(F.col("repid").alias("_full")).distinct())
-    xwalk = sized_broadcast(rep_crosswalk(reps).select(F.col("short_id").alias("_short"), F.col("repid").alias("_to"), "n_sharing"))
+    hint = _catalog_hint(reps, small_catalog)
+    full = hint(reps.select(F.col("repid").alias("_full")).distinct())
+    xwalk = hint(rep_crosswalk(reps).select(F.col("short_id").alias("_short"), F.col("repid").alias("_to"), "n_sharing"))
     c = credentials.withColumn("_id", F.rtrim(F.col("repid")))
     c = c.join(full, F.col("_id") == F.col("_full"), "left").join(
         xwalk, (F.col("_full").isNull()) & (F.col("_id") == F.col("_short")), "left"
@@ -110,10 +119,13 @@ def repair_credential_rep_ids(spark: SparkSession, source_dir: str, out_dir: str
     return rebuild_table(repaired, output_path(spark, "rep_credentials_repaired", out_dir))
 
 
-def hashed_credentials(credentials: DataFrame, reps: DataFrame, algo: str = "sha1") -> DataFrame:
+def hashed_credentials(
+    credentials: DataFrame, reps: DataFrame, algo: str = "sha1", small_catalog: bool | None = None
+) -> DataFrame:
     """Repaired credentials with ``reppsk``: the hash of the secret followed by the rep's salt."""
-    repaired = repair_rep_ids(credentials, reps)
-    salts = sized_broadcast(reps.select("repid", "pskslt"))
+    small = reps.count() <= DEFAULT_BROADCAST_ROWS if small_catalog is None else small_catalog
+    repaired = repair_rep_ids(credentials, reps, small)
+    salts = _catalog_hint(reps, small)(reps.select("repid", "pskslt"))
     return repaired.join(salts, "repid", "left").select(
         "repid", "reppw", salted_hash(F.col("reppw"), F.col("pskslt"), algo).alias("reppsk")
     )
@@ -131,8 +143,9 @@ def verify_rep_secret(spark: SparkSession, source_dir: str, candidate: str = DEF
     """Reps whose stored salted hash equals the hash of the candidate secret and their salt."""
     t = Tables(spark, source_dir)
     reps = t.support_reps
-    stored = hashed_credentials(t.rep_credentials, reps)
-    names = sized_broadcast(reps.select("repid", "repfname", "replname", "pskslt"))
+    small = reps.count() <= DEFAULT_BROADCAST_ROWS
+    stored = hashed_credentials(t.rep_credentials, reps, small_catalog=small)
+    names = _catalog_hint(reps, small)(reps.select("repid", "repfname", "replname", "pskslt"))
     return (
         stored.join(names, "repid")
         .where(F.col("reppsk") == salted_hash(F.lit(candidate), F.col("pskslt")))
