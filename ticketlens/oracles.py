@@ -78,4 +78,5 @@ ORACLE_SQL: dict[str, str] = {
     "normalize_product_sources": audits.NORMALIZE_PRODUCT_SOURCES_SQL,
     "ticket_first_response": reports.TICKET_FIRST_RESPONSE_SQL,
     "monthly_ticket_volume": reports.MONTHLY_TICKET_VOLUME_SQL,
+    "rep_open_backlog_by_day": calendar.REP_OPEN_BACKLOG_BY_DAY_SQL,
 }

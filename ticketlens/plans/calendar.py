@@ -361,6 +361,43 @@ def rep_daily_comment_workload(spark: SparkSession, source_dir: str) -> DataFram
     return tag_holidays(per_day, "day").select("repid", "day", "n_comments", "holiday")
 
 
+def rep_open_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open tickets held by each rep at the end of each day, with the day's holiday name.
+
+    An assignment holds its ticket from its time until the ticket's next
+    assignment (later time, then higher number) or the ticket's closing,
+    whichever is first. A ticket counts for a rep on day D when, at D
+    23:59:59, the ticket has opened and is not closed and the rep's assignment
+    holds it. Tickets never closed count through the last day on which any
+    ticket opened or closed. Assignments without a rep count under NULL.
+
+    The next assignment comes from a window over one ticket's assignments (a
+    handful per ticket). Each holding period becomes one row per day with
+    ``sequence``, so the work is proportional to the days held, and the daily
+    counts combine partially on the map side.
+    """
+    t = Tables(spark, source_dir)
+    tickets = t.tickets.select("ticketnum", "opendatetime", "closedatetime")
+    horizon = tickets.agg(
+        F.greatest(F.max("opendatetime"), F.max("closedatetime")).alias("h")
+    ).first()["h"]
+    a = t.ticket_assignments.select("ticketrepnum", "ticketnum", "repid", "assigntime")
+    w = Window.partitionBy("ticketnum").orderBy("assigntime", "ticketrepnum")
+    held = a.withColumn("_next", F.lead("assigntime").over(w)).join(tickets, "ticketnum")
+    start = F.greatest(F.col("assigntime"), F.col("opendatetime"))
+    stop = F.least(F.col("_next"), F.col("closedatetime"))
+    last_day = F.coalesce(
+        F.to_date(stop - F.expr("INTERVAL 86400 SECONDS")),
+        F.lit(horizon.date() if horizon is not None else None),
+    )
+    first_day = F.to_date(start)
+    days = held.where(last_day >= first_day).select(
+        "repid", F.explode(F.sequence(first_day, last_day)).alias("day")
+    )
+    per_day = days.groupBy("repid", "day").agg(F.count(F.lit(1)).alias("n_open"))
+    return tag_holidays(per_day, "day").select("repid", "day", "n_open", "holiday")
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views by name.
 # DuckDB numbers weekdays from Sunday = 0, so 1 is added to match Spark's Sunday = 1.
 
@@ -520,3 +557,19 @@ w AS (SELECT a.repid, CAST(c.commentdatetime AS DATE) AS day, count(*) AS n_comm
       FROM c JOIN ticket_assignments a USING (ticketrepnum)
       WHERE a.repid IS NOT NULL AND c.commentdatetime IS NOT NULL GROUP BY 1, 2)
 SELECT w.repid, w.day, w.n_comments, h.holiday FROM w LEFT JOIN h ON h.date = w.day"""
+
+REP_OPEN_BACKLOG_BY_DAY_SQL = f"""
+WITH hz AS (SELECT greatest(max(opendatetime), max(closedatetime)) AS h FROM tickets),
+a AS (SELECT ticketrepnum, ticketnum, repid, assigntime,
+             lead(assigntime) OVER (PARTITION BY ticketnum ORDER BY assigntime, ticketrepnum) AS nxt
+      FROM ticket_assignments),
+held AS (SELECT a.repid, greatest(a.assigntime, t.opendatetime) AS st, least(a.nxt, t.closedatetime) AS sp
+         FROM a JOIN tickets t USING (ticketnum)),
+span AS (SELECT repid, CAST(st AS DATE) AS d0,
+                coalesce(CAST(sp - INTERVAL 86400 SECOND AS DATE), CAST((SELECT h FROM hz) AS DATE)) AS d1 FROM held),
+days AS (SELECT repid, CAST(unnest(generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM span WHERE d1 >= d0),
+c AS (SELECT repid, day, count(*) AS n_open FROM days GROUP BY repid, day)
+SELECT c.repid, c.day, c.n_open, hh.holiday FROM c LEFT JOIN (
+  SELECT date, holiday FROM ({_holiday_rows_sql(_STANDARD_DATES_SQL, "SELECT make_date(year(min(day)), 1, 1) AS lo, make_date(year(max(day)), 12, 31) AS hi FROM days")})
+) hh ON hh.date = c.day"""
