@@ -91,8 +91,8 @@ def normalize_product_patches(spark: SparkSession, source_dir: str, out_dir: str
     patches = resolve_products(t.product_import, t.products).where(F.col("patchnum") != F.lit("")).select(
         "prodcode", "patchnum", "patchfile"
     )
-    path = output_path(spark, "product_patches", out_dir)
-    staged = rebuild_table(patches, output_path(spark, "product_patches_batch", out_dir))
+    path = output_path(spark, "product_patches", out_dir, source=source_dir)
+    staged = rebuild_table(patches, output_path(spark, "product_patches_batch", out_dir, source=source_dir))
     append_rows(staged, path)
     return staged
 
@@ -108,9 +108,9 @@ def normalize_product_sources(spark: SparkSession, source_dir: str, out_dir: str
     n = pairs.groupBy("prodcode").agg(F.count(F.lit(1)).alias("n_sources"))
     result = rebuild_table(
         pairs.join(n, "prodcode").select("prodcode", "sourcefile", "n_sources"),
-        output_path(spark, "product_sources", out_dir),
+        output_path(spark, "product_sources", out_dir, source=source_dir),
     )
-    rebuild_table(result.where(F.col("n_sources") > 1), output_path(spark, "product_sources_key_violations", out_dir))
+    rebuild_table(result.where(F.col("n_sources") > 1), output_path(spark, "product_sources_key_violations", out_dir, source=source_dir))
     return result
 
 

@@ -255,7 +255,7 @@ def build_date_dimension(
 ) -> DataFrame:
     """Build and write the date dimension (replacing earlier contents) and return it."""
     lo, hi = _bounds(spark, source_dir, lo, hi)
-    return rebuild_table(date_dimension(spark, lo, hi), output_path(spark, "date_dimension", out_dir))
+    return rebuild_table(date_dimension(spark, lo, hi), output_path(spark, "date_dimension", out_dir, source=source_dir))
 
 
 def build_holiday_dimension(
@@ -278,7 +278,7 @@ def build_holiday_dimension(
         .alias("date"),
         "holiday",
     )
-    return rebuild_table(checked, output_path(spark, table, out_dir))
+    return rebuild_table(checked, output_path(spark, table, out_dir, source=source_dir))
 
 
 def build_holiday_dimension_as_written(

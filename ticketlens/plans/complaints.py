@@ -58,7 +58,7 @@ def sanitize(df: DataFrame) -> DataFrame:
 def sanitize_complaints_import(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleanse the import (read under its all-text schema) and write the sanitised table."""
     raw = Tables(spark, source_dir).complaints_import
-    return rebuild_table(sanitize(raw), output_path(spark, "complaints_sanitized", out_dir))
+    return rebuild_table(sanitize(raw), output_path(spark, "complaints_sanitized", out_dir, source=source_dir))
 
 
 def nullify_complaint_sentinels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,9 +139,9 @@ def complaint_conflicts(df: DataFrame) -> DataFrame:
 def dedupe_complaints(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per re-delivered complaint, conflicting deliveries set aside in a quarantine table."""
     merged = rebuild_table(
-        complaint_conflicts(Tables(spark, source_dir).complaints_import), output_path(spark, "complaints_deduped", out_dir)
+        complaint_conflicts(Tables(spark, source_dir).complaints_import), output_path(spark, "complaints_deduped", out_dir, source=source_dir)
     )
-    rebuild_table(merged.where(F.col("status") == "conflict"), output_path(spark, "complaints_quarantine", out_dir))
+    rebuild_table(merged.where(F.col("status") == "conflict"), output_path(spark, "complaints_quarantine", out_dir, source=source_dir))
     return merged
 
 

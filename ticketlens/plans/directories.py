@@ -57,7 +57,7 @@ def expand_file_paths(spark: SparkSession, source_dir: str, out_dir: str | None
     Nodes caught in a cycle are written to the ``file_tree_cycles`` table.
     """
     exp = expand_tree(Tables(spark, source_dir).file_nodes)
-    rebuild_table(exp.cycles, output_path(spark, "file_tree_cycles", out_dir))
+    rebuild_table(exp.cycles, output_path(spark, "file_tree_cycles", out_dir, source=source_dir))
     return exp.paths.select("node_id", F.col("level").cast("int").alias("level"), "ancestor_id", "path")
 
 
@@ -93,7 +93,7 @@ def unreferenced_dirs(spark: SparkSession, source_dir: str, out_dir: str | None
     )
     rooted = rooted_dir_list(expand_tree(nodes))
     result = rooted.join(known_dir_list(t.product_import), "dir_path", "left_anti").orderBy("dir_path")
-    return rebuild_table(result, output_path(spark, "unreferenced_dirs", out_dir)).orderBy("dir_path")
+    return rebuild_table(result, output_path(spark, "unreferenced_dirs", out_dir, source=source_dir)).orderBy("dir_path")
 
 
 def merged_dirs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def load_file_tree(spark: SparkSession, csv_path: str, out_dir: str | None = Non
     staging table is replaced on every load.
     """
     df = load_csv(spark, csv_path, SCHEMAS["file_nodes"])
-    return rebuild_table(df, output_path(spark, "file_tree_staging", out_dir))
+    return rebuild_table(df, output_path(spark, "file_tree_staging", out_dir, source=csv_path))
 
 
 # Reference SQL (DuckDB dialect) over the tables registered as views by name.

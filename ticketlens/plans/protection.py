@@ -45,12 +45,12 @@ def encrypt_customer_contacts(
 ) -> DataFrame:
     """Copy customers to a working table, retype the contacts to binary and write them encrypted."""
     customers = Tables(spark, source_dir).customers
-    work = clone_table(customers, output_path(spark, "customers_work", out_dir))
+    work = clone_table(customers, output_path(spark, "customers_work", out_dir, source=source_dir))
     retyped = evolve_schema(work, retype={c: "binary" for c in CONTACT_KEYS})
     enc = retyped.withColumns(
         {c: encrypt(F.col(c).cast("string"), F.col(k), scheme) for c, k in CONTACT_KEYS.items()}
     )
-    return rebuild_table(enc, output_path(spark, "customers_encrypted", out_dir))
+    return rebuild_table(enc, output_path(spark, "customers_encrypted", out_dir, source=source_dir))
 
 
 def decrypt_customer_contacts_from(encrypted: DataFrame, scheme: str = "gcm") -> DataFrame:
@@ -116,7 +116,7 @@ def repair_credential_rep_ids(spark: SparkSession, source_dir: str, out_dir: str
     """Replace short rep ids in the credential export with full ids; write the repaired table."""
     t = Tables(spark, source_dir)
     repaired = repair_rep_ids(t.rep_credentials, t.support_reps)
-    return rebuild_table(repaired, output_path(spark, "rep_credentials_repaired", out_dir))
+    return rebuild_table(repaired, output_path(spark, "rep_credentials_repaired", out_dir, source=source_dir))
 
 
 def hashed_credentials(
@@ -135,7 +135,7 @@ def hash_rep_credentials(spark: SparkSession, source_dir: str, out_dir: str | No
     """Add the salted SHA-1 ``reppsk`` column to the credential table and write it."""
     t = Tables(spark, source_dir)
     return rebuild_table(
-        hashed_credentials(t.rep_credentials, t.support_reps), output_path(spark, "rep_credentials_hashed", out_dir)
+        hashed_credentials(t.rep_credentials, t.support_reps), output_path(spark, "rep_credentials_hashed", out_dir, source=source_dir)
     )
 
 
@@ -161,7 +161,7 @@ def salt_support_reps(spark: SparkSession, source_dir: str, out_dir: str | None
     """
     reps = Tables(spark, source_dir).support_reps
     salted = reps.select("repid", "repfname", "replname", F.coalesce(F.col("pskslt"), random_salt()).alias("pskslt"))
-    written = rebuild_table(salted, output_path(spark, "support_reps_salted", out_dir))
+    written = rebuild_table(salted, output_path(spark, "support_reps_salted", out_dir, source=source_dir))
     return written.select("repid", "pskslt")
 
 

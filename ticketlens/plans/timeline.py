@@ -138,7 +138,7 @@ def ticket_activity_timeline(spark: SparkSession, source_dir: str, out_dir: str
     """Every ticket's activity timeline, written as a table (replaced on rerun) and returned."""
     t = Tables(spark, source_dir)
     result = activity_timeline(t.tickets, t.ticket_assignments, t.ticket_comments)
-    return rebuild_table(result, output_path(spark, "ticket_activity_timeline", out_dir))
+    return rebuild_table(result, output_path(spark, "ticket_activity_timeline", out_dir, source=source_dir))
 
 
 # A single-ticket lookup pushes up to this many assignment ids into the comment scan.

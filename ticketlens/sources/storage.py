@@ -16,6 +16,7 @@ single-machine (``local`` master) session falls back to a fresh folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,7 +64,15 @@ def table_root(spark: SparkSession, out_dir: str | None = None) -> str:
     )
 
 
-def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+def output_path(spark: SparkSession, name: str, out_dir: str | None = None, source: str | None = None) -> str:
+    """Location of table ``name`` under the table root.
+
+    With ``source`` (the input folder a job read) the table gets a folder of
+    its own per source: rerunning on the same input replaces it, while a run
+    on other input never overwrites a table another caller may still read.
+    """
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:12]}"
     return os.path.join(table_root(spark, out_dir), name)
 
 

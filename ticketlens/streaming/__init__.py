@@ -48,8 +48,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, files: str = "*.pa
     )
 
 
-def _folders(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
-    base = output_path(spark, job, out_dir)
+def stream_home(spark: SparkSession, job: str, folder: str, files: str, out_dir: str | None) -> str:
+    """Folder holding a stream's sink and progress, one per job and source.
+
+    Progress and results belong to one source: a stream over another folder
+    or file pattern gets its own sink and checkpoint instead of mixing rows.
+    """
+    return output_path(spark, job, out_dir, source=f"{folder}\n{files}")
+
+
+def _folders(spark: SparkSession, job: str, folder: str, files: str, out_dir: str | None) -> tuple[str, str]:
+    base = stream_home(spark, job, folder, files, out_dir)
     return os.path.join(base, "data"), os.path.join(base, "_checkpoint")
 
 
@@ -70,7 +79,7 @@ def sanitize_complaint_stream(
     spark: SparkSession, folder: str, files: str = "*.parquet", out_dir: str | None = None
 ) -> DataFrame:
     """Sanitise complaints from a stream of import files; exact re-deliveries count once."""
-    data, ckpt = _folders(spark, "complaints_sanitized_stream", out_dir)
+    data, ckpt = _folders(spark, "complaints_sanitized_stream", folder, files, out_dir)
     rows = stream_table(spark, folder, "complaints_import", files).dropDuplicates(COMPLAINT_COLUMNS)
     _run(sanitize(rows).writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append").option("path", data))
     return spark.read.schema(SCHEMAS["complaints_import"]).parquet(data).select(*COMPLAINT_COLUMNS)
@@ -85,7 +94,7 @@ def sla_alert_stream(
     spark: SparkSession, folder: str, files: str = "*.parquet", out_dir: str | None = None
 ) -> DataFrame:
     """Append one SLA breach alert per breaching ticket as ticket files arrive."""
-    data, ckpt = _folders(spark, "sla_breach_alerts", out_dir)
+    data, ckpt = _folders(spark, "sla_breach_alerts", folder, files, out_dir)
     tickets = stream_table(spark, folder, "tickets", files).dropDuplicates(["ticketnum"])
     alerts = sla_breach_rows(tickets)
     _run(alerts.writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append").option("path", data))
@@ -101,7 +110,7 @@ def hourly_comment_count_stream(
     spark: SparkSession, folder: str, files: str = "*.parquet", out_dir: str | None = None
 ) -> DataFrame:
     """Distinct comments per hour of comment time, updated per micro-batch."""
-    data, ckpt = _folders(spark, "hourly_comment_counts", out_dir)
+    data, ckpt = _folders(spark, "hourly_comment_counts", folder, files, out_dir)
     comments = (
         stream_table(spark, folder, "ticket_comments", files)
         .dropDuplicates(["commentnum"])
@@ -148,7 +157,7 @@ def timeline_stream(
     only the touched buckets of the store. The timeline table keeps each
     ticket's newest version.
     """
-    base = output_path(spark, "ticket_timeline_stream", out_dir)
+    base = stream_home(spark, "ticket_timeline_stream", folder, files, out_dir)
     store = os.path.join(base, "comments")
     data = os.path.join(base, "timeline")
     ckpt = os.path.join(base, "_checkpoint")
