@@ -34,15 +34,18 @@ def merge_by_key(
 ) -> None:
     """Upsert ``batch`` into the table at ``target_path`` by ``key`` (new keys inserted, known keys replaced)."""
     cols = batch.columns
-    incoming = batch.dropDuplicates([key]).withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    # Rows are clustered by bucket before the partitioned write: one file per bucket.
+    incoming = batch.withColumn("_bucket", bucket).repartition(buckets, "_bucket").dropDuplicates([key])
     if not _exists(spark, target_path):
         incoming.write.mode("overwrite").partitionBy("_bucket").parquet(target_path)
         return
-    incoming = cut_lineage(incoming)
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
     current = spark.read.parquet(target_path).where(F.col("_bucket").isin(touched))
     kept = current.join(incoming.select(key), key, "left_anti")
-    merged = cut_lineage(kept.select(*cols, "_bucket").unionByName(incoming.select(*cols, "_bucket")))
+    merged = kept.select(*cols, "_bucket").unionByName(incoming.select(*cols, "_bucket"))
+    # The merged rows are stored before the write replaces the partitions they were read from.
+    merged = cut_lineage(merged.repartition(buckets, "_bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
