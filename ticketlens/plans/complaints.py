@@ -125,10 +125,11 @@ def audit_complaint_formats(spark: SparkSession, source_dir: str) -> DataFrame:
 def complaint_conflicts(df: DataFrame) -> DataFrame:
     """Distinct import rows, each marked 'ok' (its id has one distinct row) or 'conflict'.
 
-    Rows are partitioned by id once; the distinct and the per-id count both
-    reuse that partitioning, so the import is shuffled a single time.
+    Deduplication hashes whole rows, so an id delivered very many times is
+    still spread over tasks; the per-id count combines partially on the map
+    side and is joined back (adaptive execution splits a skewed id).
     """
-    distinct_rows = df.repartition("ticket_id").dropDuplicates(COMPLAINT_COLUMNS)
+    distinct_rows = df.dropDuplicates(COMPLAINT_COLUMNS)
     n = distinct_rows.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n"))
     return distinct_rows.join(n, "ticket_id").select(
         *COMPLAINT_COLUMNS,

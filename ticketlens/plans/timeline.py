@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.durations import days_style_sql, format_days, format_hours, hours_style_sql, seconds_between
-from ..operators.ranking import dense_rank_within, ranked_rows, time_bucket
+from ..operators.ranking import ranked_rows, time_bucket
 from ..sources.storage import output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -253,11 +253,17 @@ def comment_gap_to_next(spark: SparkSession, source_dir: str) -> DataFrame:
 def ticket_step_dense_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-free rank of each assignment's time within its ticket, latest first.
 
-    A ticket has a handful of assignments, so a plain window per ticket is used.
+    Ranked in (ticket, day) pieces like the timeline, so a ticket with very
+    many assignments is still split over tasks; the newest-first rank is the
+    ticket's distinct-time count minus the ascending rank, plus one.
     """
     a = Tables(spark, source_dir).ticket_assignments.select("ticketrepnum", "ticketnum", "assigntime")
-    return dense_rank_within(a, ["ticketnum"], [F.col("assigntime").desc()]).select(
-        "ticketrepnum", "ticketnum", "assigntime", F.col("rnk").cast("int").alias("rnk")
+    r = ranked_rows(a, ["ticketnum"], "assigntime", time_bucket("assigntime", EVENT_BUCKET_SECONDS))
+    return r.select(
+        "ticketrepnum",
+        "ticketnum",
+        "assigntime",
+        (F.col("_total") - F.col("_dense") + 1).cast("int").alias("rnk"),
     )
 
 
