@@ -148,6 +148,9 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     o = F.col(order)
     wb = Window.partitionBy(*by, "_b").orderBy(o)
     local = data.withColumn("_ld", F.dense_rank().over(wb)).withColumn("_lr", F.rank().over(wb))
+    # Neighbouring distinct values come from bounded frames over the dense rank
+    # (each value looks one rank back and one ahead), which stay linear in the
+    # partition size; the rows are already in rank order for this second sort.
     wd = Window.partitionBy(*by, "_b").orderBy("_ld")
     local = local.withColumn("_lp", F.max(o).over(wd.rangeBetween(-1, -1))).withColumn(
         "_ln", F.min(o).over(wd.rangeBetween(1, 1))
