@@ -53,3 +53,14 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(closedatetime)" in plan.split("PushedFilters: ")[1].split("]")[0]
     assert "ReadSchema: struct<ticketnum:bigint,priority:string,opendatetime:timestamp_ntz,closedatetime:timestamp_ntz>" in plan
+
+
+def test_hot_tickets_are_ranked_in_pieces(spark, data_root):
+    """Windows over event rows partition by (ticket, bucket); only the per-bucket
+    table (one row per ticket and day) is windowed by ticket alone."""
+    src = os.path.join(data_root, "sf0.001")
+    tl = timeline.ticket_timeline_for_ticket(spark, src)._jdf.queryExecution().executedPlan().toString()
+    row_windows = [line for line in tl.split("\n") if "Window [" in line and "dense_rank(" in line]
+    assert row_windows and all("_b#" in line.split("windowspecdefinition(")[1] for line in row_windows)
+    row_exchanges = [line for line in tl.split("\n") if "REPARTITION_BY_COL" in line]
+    assert row_exchanges and all("_b#" in line for line in row_exchanges)
