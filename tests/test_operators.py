@@ -159,3 +159,27 @@ def test_evolve_schema(spark):
     assert tuple(out.first()) == (bytearray(b"a@x"), 1, None)
     with pytest.raises(ValueError):
         evolve_schema(df, add={"n": "int"})
+
+
+def test_ordered_concat_distinct_values(spark):
+    rows = [(1, "b", 3), (1, "a", 2), (1, "b", 1), (1, None, 0), (2, "z", 5), (2, "z", 6)]
+    df = spark.createDataFrame(rows, "g long, v string, o long")
+    got = {
+        r.g: (r._text, r._count)
+        for r in ordered_concat(df, ["g"], F.col("v"), [F.col("o")], F.floor(F.col("o") / 2), ", ", distinct=True).collect()
+    }
+    assert got == {1: ("b, a", 2), 2: ("z", 1)}
+    desc = {
+        r.g: r._text
+        for r in ordered_concat(
+            df, ["g"], F.col("v"), [F.col("o")], F.floor(F.col("o") / 2), ", ", descending=True, distinct=True
+        ).collect()
+    }
+    assert desc == {1: "b, a", 2: "z"}
+
+
+def test_not_in_with_a_correlating_inequality(spark):
+    reps = spark.createDataFrame([("A", 5), ("B", 1), ("C", 9)], "id string, level long")
+    seen = spark.createDataFrame([("A", 3), ("B", 4), ("C", 12)], "rid string, level long")
+    got = not_in(reps, "id", seen, "rid", residual=F.col("_o_level") < F.col("level"), other_cols=["level"])
+    assert sorted(r.id for r in got.collect()) == ["B", "C"]

@@ -86,3 +86,18 @@ def test_sha1_and_uuid_forms(spark):
     assert r.h == "a9993e364706816aba3e25717850c26c9cd0d89d"
     assert r.t == "81d41de4-4a2d-554f-3475-41fb63913ca1"
     assert r.bb.lower() == "81d41de44a2d554f347541fb63913ca1"
+
+
+def test_tokens(spark):
+    from ticketlens.functions.crypto import token
+
+    df = spark.range(0, 200).select(F.col("id").cast("string").alias("k"))
+    seeded = df.select(
+        "k", token("salt", "k", seed="s1").alias("s"), token("number10", "k", seed="s1").alias("n"),
+        token("number14", "k").alias("r"), token("key_hex", "k").alias("h"),
+    ).collect()
+    again = {r.k: (r.s, r.n) for r in df.select("k", token("salt", "k", seed="s1").alias("s"), token("number10", "k", seed="s1").alias("n")).collect()}
+    assert all(again[r.k] == (r.s, r.n) for r in seeded)
+    assert len({r.s for r in seeded}) == 200 and all(len(r.s) == 32 for r in seeded)
+    assert all(0 <= r.n < 10**10 and 0 <= r.r < 10**14 for r in seeded)
+    assert all(r.h == r.k.encode().hex().upper() for r in seeded)

@@ -103,3 +103,31 @@ def uuid_text(binary: Column | str) -> Column:
 def uuid_binary(text: Column | str) -> Column:
     """16 bytes from dashed or plain hex UUID text."""
     return F.unhex(F.replace(_c(text), F.lit("-"), F.lit("")))
+
+
+def token(kind: str, key: Column | str | None = None, seed: str | None = None) -> Column:
+    """A per-row token column.
+
+    ``kind`` is ``salt`` (32 lowercase hex digits), ``number10`` / ``number14``
+    (a number of up to 10 or 14 digits) or ``key_hex`` (upper-case hex of the
+    key's bytes). Without ``seed`` salts and numbers are random; with one they
+    derive from the SHA-256 of ``seed:key``, so reruns and tests reproduce them.
+    """
+    if kind == "key_hex":
+        if key is None:
+            raise ValueError("key_hex needs a key column")
+        return F.hex(_c(key))
+    derived = None
+    if seed is not None:
+        if key is None:
+            raise ValueError("a seeded token needs a key column")
+        derived = F.sha2(F.concat_ws(":", F.lit(seed), _c(key).cast("string")), 256)
+    if kind == "salt":
+        return random_salt() if derived is None else F.left(derived, F.lit(32))
+    if kind in ("number10", "number14"):
+        digits = 10 if kind == "number10" else 14
+        limit = 10**digits
+        if derived is None:
+            return F.floor(F.rand() * F.lit(limit)).cast("long")
+        return (F.conv(F.left(derived, F.lit(15)), 16, 10).cast("long") % F.lit(limit)).cast("long")
+    raise ValueError(f"unknown token kind {kind!r}")

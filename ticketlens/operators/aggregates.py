@@ -24,13 +24,25 @@ def ordered_concat(
     descending: bool = False,
     text_name: str = "_text",
     count_name: str = "_count",
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per ``keys`` group: its non-NULL ``value``s joined by ``sep`` in ``order``.
 
     ``bucket`` must never decrease as ``order`` increases. Ascending order
     puts NULL order values first; descending puts them last. Returns the keys,
     ``text_name`` and ``count_name`` (number of values joined).
+
+    With ``distinct`` each value is listed once, in the order of its first
+    (ascending) or last (descending) occurrence; repeated rows are removed
+    with map-side partial aggregation before any list is built.
     """
+    if distinct:
+        pick = F.min if not descending else F.max
+        kept = F.struct(*[o.alias(f"_d{i}") for i, o in enumerate(order)], bucket.alias("_db"))
+        df = df.where(value.isNotNull()).groupBy(*keys, value.alias("_dv")).agg(pick(kept).alias("_do"))
+        value = F.col("_dv")
+        order = [F.col("_do")[f"_d{i}"] for i in range(len(order))]
+        bucket = F.col("_do")["_db"]
     item = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], value.alias("_v"))
     part = (
         df.where(value.isNotNull())

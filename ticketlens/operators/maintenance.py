@@ -106,19 +106,36 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, paren
     return child.where(F.col(child_col).isNotNull()).join(keys, F.col(child_col) == F.col("_pk"), "left_anti")
 
 
-def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str, null_aware: bool = True) -> DataFrame:
+def not_in(
+    df: DataFrame,
+    col: str,
+    other: DataFrame,
+    other_col: str,
+    null_aware: bool = True,
+    residual: Column | None = None,
+    other_cols: list[str] | None = None,
+) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no value of ``other_col``.
 
     With ``null_aware`` the SQL ``NOT IN`` rule holds: one NULL among the other
     values empties the result. The NULL test is a bounded probe (it stops at
     the first NULL), and the anti join runs against the other side's distinct
     values, so no side is broadcast unchecked.
+
+    ``residual`` correlates the subquery: a row is excluded only by other-side
+    rows that also satisfy it (an equi-join key plus, say, an inequality).
+    It may use ``df``'s columns and the other side's ``other_cols``, which are
+    kept under the names ``_o_<name>``.
     """
-    values = other.select(F.col(other_col).alias("_v"))
+    keep = [F.col(c).alias(f"_o_{c}") for c in (other_cols or [])]
+    values = other.select(F.col(other_col).alias("_v"), *keep)
     if null_aware and not values.where(F.col("_v").isNull()).limit(1).isEmpty():
         return df.limit(0)
     distinct_values = values.where(F.col("_v").isNotNull()).distinct()
-    return df.where(F.col(col).isNotNull()).join(distinct_values, F.col(col) == F.col("_v"), "left_anti")
+    cond = F.col(col) == F.col("_v")
+    if residual is not None:
+        cond = cond & residual
+    return df.where(F.col(col).isNotNull()).join(distinct_values, cond, "left_anti")
 
 
 def constraint_violations(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.crypto import decrypt, encrypt, random_salt, salted_hash, uuid_binary, uuid_text
+from ..functions.crypto import decrypt, encrypt, random_salt, salted_hash, token, uuid_binary, uuid_text
 from ..functions.text import short_rep_id
 from ..operators.maintenance import DEFAULT_BROADCAST_ROWS, evolve_schema
 from ..sources.storage import clone_table, output_path, rebuild_table
@@ -165,6 +165,16 @@ def salt_support_reps(spark: SparkSession, source_dir: str, out_dir: str | None
     return written.select("repid", "pskslt")
 
 
+def assign_tokens(df: DataFrame, key: str, col: str, kind: str = "salt", seed: str | None = None) -> DataFrame:
+    """Set ``col`` of every row to a token (see ``functions.crypto.token``): a random or seeded
+    32-hex-digit salt, a number of up to 10 or 14 digits, or the hex of the key.
+
+    Random tokens change on every evaluation; write the result before anything
+    uses the tokens, as ``salt_support_reps`` does.
+    """
+    return df.withColumn(col, token(kind, F.col(key), seed))
+
+
 def compact_uuid_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rep salts as 16 bytes and as dashed UUID text."""
     reps = Tables(spark, source_dir).support_reps
