@@ -1,5 +1,6 @@
 """Reference SQL for DuckDB, gathered from the job modules by query name."""
 
+from . import streaming
 from .plans import audits, calendar, complaints, directories, pairs, protection, reports, searches, timeline
 
 ORACLE_SQL: dict[str, str] = {
@@ -79,4 +80,8 @@ ORACLE_SQL: dict[str, str] = {
     "ticket_first_response": reports.TICKET_FIRST_RESPONSE_SQL,
     "monthly_ticket_volume": reports.MONTHLY_TICKET_VOLUME_SQL,
     "rep_open_backlog_by_day": calendar.REP_OPEN_BACKLOG_BY_DAY_SQL,
+    "streaming_complaints_sanitize": streaming.STREAMING_COMPLAINTS_SANITIZE_SQL,
+    "streaming_sla_breach_alerts": streaming.STREAMING_SLA_BREACH_ALERTS_SQL,
+    "streaming_ticket_timeline": streaming.STREAMING_TICKET_TIMELINE_SQL,
+    "streaming_hourly_comment_counts": streaming.STREAMING_HOURLY_COMMENT_COUNTS_SQL,
 }

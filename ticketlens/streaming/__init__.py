@@ -27,6 +27,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans import complaints as _complaints
+from ..plans import reports as _reports
+from ..plans import timeline as _timeline
 from ..plans.complaints import sanitize
 from ..plans.reports import sla_breach_rows
 from ..plans.timeline import activity_timeline
@@ -219,3 +222,16 @@ __all__ = [
     "streaming_hourly_comment_counts",
     "streaming_ticket_timeline",
 ]
+
+
+# Reference SQL (DuckDB dialect): after the whole stream, each job equals a batch query.
+
+STREAMING_COMPLAINTS_SANITIZE_SQL = _complaints.SANITIZE_COMPLAINTS_IMPORT_SQL.replace(
+    "FROM complaints_import", "FROM (SELECT DISTINCT * FROM complaints_import) complaints_import"
+)
+STREAMING_SLA_BREACH_ALERTS_SQL = _reports.SLA_BREACHES_SQL
+STREAMING_TICKET_TIMELINE_SQL = _timeline.TICKET_ACTIVITY_TIMELINE_SQL
+STREAMING_HOURLY_COMMENT_COUNTS_SQL = """
+SELECT date_trunc('hour', commentdatetime) AS window_start, count(*) AS n_comments
+FROM (SELECT DISTINCT commentnum, commentdatetime FROM ticket_comments) c
+WHERE commentdatetime IS NOT NULL GROUP BY 1"""
