@@ -22,8 +22,9 @@ from ..sources.storage import output_path, rebuild_table
 from ..sources.tables import Tables
 
 PLACEHOLDER_REP = "<rep>"
-# Width of the time buckets used to rank one ticket's events in pieces.
-EVENT_BUCKET_SECONDS = 86400
+# Width of the time buckets used to rank one ticket's events in pieces: with
+# whole-second times a piece holds at most 3,600 distinct times.
+EVENT_BUCKET_SECONDS = 3600
 
 TIMELINE_COLUMNS = [
     "ticketnum",
@@ -229,7 +230,8 @@ def _comment_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def comment_gap_to_previous(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seconds since the previous distinct comment time on the same ticket (NULL for the first)."""
     c = _comment_times(spark, source_dir)
-    r = ranked_rows(c, ["ticketnum"], "commentdatetime", time_bucket("commentdatetime"), distinct=True)
+    bucket = time_bucket("commentdatetime", EVENT_BUCKET_SECONDS)
+    r = ranked_rows(c, ["ticketnum"], "commentdatetime", bucket, distinct=True)
     return r.select(
         "commentnum",
         "ticketnum",
@@ -241,7 +243,8 @@ def comment_gap_to_previous(spark: SparkSession, source_dir: str) -> DataFrame:
 def comment_gap_to_next(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seconds until the next distinct comment time on the same ticket (NULL for the last)."""
     c = _comment_times(spark, source_dir)
-    r = ranked_rows(c, ["ticketnum"], "commentdatetime", time_bucket("commentdatetime"), distinct=True)
+    bucket = time_bucket("commentdatetime", EVENT_BUCKET_SECONDS)
+    r = ranked_rows(c, ["ticketnum"], "commentdatetime", bucket, distinct=True)
     return r.select(
         "commentnum",
         "ticketnum",
