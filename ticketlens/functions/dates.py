@@ -1,8 +1,12 @@
 """Calendar arithmetic as column expressions.
 
 Weekdays follow Spark's ``dayofweek``: Sunday is 1 and Saturday 7. Week of
-year is Sunday-based, 0-53: ``(day_of_year + 7 - weekday) div 7``. Names come
-from ``date_format``, which always formats in English.
+year is Sunday-based, 0-53: ``(day_of_year + 7 - weekday) div 7``.
+
+Everything here reads the calendar fields of dates and wall-clock
+(TIMESTAMP_NTZ) values directly. ``date_format`` is avoided: it passes values
+through the session time zone, which moves times that fall in a
+daylight-saving gap.
 """
 
 from __future__ import annotations
@@ -12,11 +16,45 @@ from pyspark.sql import functions as F
 
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(1, 8)
 
+# English day names, Sunday first (the order of ``dayofweek``).
+DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+# English month names, January first.
+MONTH_NAMES = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
+
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def day_name(d: Column | str, short: bool = False) -> Column:
+    """English weekday name of a date (``Fri`` with ``short``)."""
+    name = F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), F.dayofweek(_c(d)))
+    return F.left(name, F.lit(3)) if short else name
+
+
+def month_name(d: Column | str, short: bool = False) -> Column:
+    """English month name of a date (``Jan`` with ``short``)."""
+    name = F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), F.month(_c(d)))
+    return F.left(name, F.lit(3)) if short else name
+
+
+def wall_clock_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a wall-clock timestamp, read from its own fields."""
+    t = _c(ts)
+    return F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
+    )
+
+
+def date_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd`` of a date or wall-clock timestamp."""
+    t = _c(ts)
+    return F.format_string("%04d-%02d-%02d", F.year(t), F.month(t), F.dayofmonth(t))
+
+
 def sunday_week(d: Column | str) -> Column:
     """Sunday-based week of the year, 0-53 (days before the first Sunday are week 0)."""
     d = _c(d)

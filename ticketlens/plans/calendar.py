@@ -26,11 +26,13 @@ from ..functions.dates import (
     SUNDAY,
     THURSDAY,
     WEDNESDAY,
+    day_name,
     easter_sunday,
     epoch_seconds,
     fixed_day_if_weekday,
     is_leap_year,
     last_weekday,
+    month_name,
     nth_weekday,
     nth_weekday_after,
     ordinal_suffix,
@@ -170,20 +172,20 @@ def date_dimension(spark: SparkSession, lo: _dt.date | None, hi: _dt.date | None
         F.col("dateID").cast("long").alias("dateID"),
         d.alias("date"),
         dom.cast("tinyint").alias("month_weekday_int"),
-        F.date_format(d, "EEEE").alias("day_str"),
+        day_name(d).alias("day_str"),
         F.dayofweek(d).cast("tinyint").alias("week_weekday_int"),
         sunday_week(d).cast("tinyint").alias("week"),
         F.month(d).cast("tinyint").alias("month_int"),
-        F.date_format(d, "MMMM").alias("month_str"),
+        month_name(d).alias("month_str"),
         F.trunc(d, "month").alias("month_firstOf"),
         F.quarter(d).cast("tinyint").alias("quarter"),
         F.year(d).cast("smallint").alias("year"),
         F.dayofyear(d).cast("smallint").alias("year_day_int"),
         is_leap_year(F.year(d)).cast("tinyint").alias("is_leap_year"),
-        F.concat_ws(" ", F.date_format(d, "EEE"), day_ord, F.date_format(d, "MMM"), F.year(d).cast("string")).alias(
+        F.concat_ws(" ", day_name(d, short=True), day_ord, month_name(d, short=True), F.year(d).cast("string")).alias(
             "date_str_abr"
         ),
-        F.concat_ws(" ", F.date_format(d, "EEEE"), day_ord, F.date_format(d, "MMMM"), F.year(d).cast("string")).alias(
+        F.concat_ws(" ", day_name(d), day_ord, month_name(d), F.year(d).cast("string")).alias(
             "date_str_full"
         ),
         epoch_seconds(d).alias("unix_ts"),
