@@ -84,4 +84,5 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_sla_breach_alerts": streaming.STREAMING_SLA_BREACH_ALERTS_SQL,
     "streaming_ticket_timeline": streaming.STREAMING_TICKET_TIMELINE_SQL,
     "streaming_hourly_comment_counts": streaming.STREAMING_HOURLY_COMMENT_COUNTS_SQL,
+    "rep_first_response_by_priority": reports.REP_FIRST_RESPONSE_BY_PRIORITY_SQL,
 }
