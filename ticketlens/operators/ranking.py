@@ -134,17 +134,21 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     bucket, so this suits data where one exact value holds a bounded number of
     rows; ``distinct_ranks`` collapses repeated values first instead.
 
-    With ``distinct`` the rows are also deduplicated inside the same
-    partitioning, and the per-bucket table is aggregated from the deduplicated
-    rows, so both branches read one exchange.
+    With ``distinct`` the rows are deduplicated first, with map-side partial
+    aggregation, so a group of identical copies never reaches one task whole;
+    the per-bucket table is aggregated from the same repartitioned rows, so
+    both branches read one exchange.
 
     Adds ``_dense`` (1 + distinct values strictly earlier), ``_rank`` (1 + rows
     strictly earlier), ``_total`` (distinct values in the group) and ``_prev`` /
     ``_next`` (previous / next distinct value, or NULL).
     """
     cols = df.columns
-    spread = df.withColumn("_b", bucket).repartition(*by, "_b")
-    data = spread.dropDuplicates(cols + ["_b"]) if distinct else spread
+    if distinct:
+        # Copies collapse in map-side partial aggregation before any row moves
+        # by group, so a row delivered very many times costs one row per task.
+        df = df.dropDuplicates(cols)
+    data = df.withColumn("_b", bucket).repartition(*by, "_b")
     o = F.col(order)
     wb = Window.partitionBy(*by, "_b").orderBy(o)
     local = data.withColumn("_ld", F.dense_rank().over(wb)).withColumn("_lr", F.rank().over(wb))
