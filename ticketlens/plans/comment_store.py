@@ -35,8 +35,9 @@ def merge_by_key(
     """Upsert ``batch`` into the table at ``target_path`` by ``key`` (new keys inserted, known keys replaced)."""
     cols = batch.columns
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    # Rows are clustered by bucket before the partitioned write: one file per bucket.
-    incoming = batch.withColumn("_bucket", bucket).repartition(buckets, "_bucket").dropDuplicates([key])
+    # Copies of a key collapse map-side first; rows are then clustered by bucket
+    # for the partitioned write (one file per bucket).
+    incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket).repartition(buckets, "_bucket")
     if not _exists(spark, target_path):
         incoming.write.mode("overwrite").partitionBy("_bucket").parquet(target_path)
         return
