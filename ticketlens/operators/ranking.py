@@ -192,15 +192,6 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     )
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition equating ``cols`` of two frames, NULL matching NULL."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def attach_ranks(
     df: DataFrame, by: list[str], order: list[str], bucket: Column, keep: list[str] | None = None
 ) -> DataFrame:
