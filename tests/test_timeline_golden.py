@@ -130,3 +130,33 @@ def test_spans_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == {"opened": None, "assigned": 0, "comment": 86400, "closed": 172800}
+
+
+def _days_text(s):
+    if s is None:
+        return None
+    a = abs(s)
+    d, r = divmod(a, 86400)
+    hms = f"{r // 3600:02d}:{r // 60 % 60:02d}:{r % 60:02d}"
+    body = hms if d == 0 else (f"1 day, {hms}" if d == 1 else f"{d} days, {hms}")
+    return ("-" if s < 0 else "") + body
+
+
+def _hours_text(s):
+    if s is None:
+        return None
+    a = abs(s)
+    return ("-" if s < 0 else "") + f"{a // 3600:02d}:{a // 60 % 60:02d}:{a % 60:02d}"
+
+
+def test_duration_formats_match_a_plain_implementation(spark):
+    import random
+
+    from ticketlens.functions.durations import format_days
+
+    rnd = random.Random(11)
+    values = [0, 1, 59, 60, 3599, 3600, 86399, 86400, 86401, 172799, 172800, -1, -86400, 10**9, -(10**9), None]
+    values += [rnd.randint(-(10**8), 10**8) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "s long")
+    got = df.select("s", format_days("s").alias("d"), format_hours("s").alias("h")).collect()
+    assert all(r.d == _days_text(r.s) and r.h == _hours_text(r.s) for r in got)
