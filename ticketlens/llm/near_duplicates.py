@@ -5,15 +5,14 @@ order MinHash sketch samples the few shingles with the smallest hashes and keeps
 order, so it reacts to moved text as well as to changed words. Texts that share one of many
 sketches are candidates. An alignment of their shingles within a band tells whether they are alike.
 
-Copies are merged first. In a group of candidates, texts are compared with a few leaders, not with
-each other; a comparison is left out only where both texts are in one class already. More leaders
-follow until no group has texts of different classes that weren't compared. So work grows with the
-texts, no link between different texts is lost, and no group is gathered in one task.
+Copies are merged first. In a group of candidates, all texts are compared with a few leaders, not
+with each other; that joins most groups to one class. Texts of groups that still have several
+classes are compared where they share one of their rarest shingles, as all like texts do. So no
+link between different texts is lost, and a passage that very many texts hold brings no pairs.
 """
 
 from __future__ import annotations
 
-import functools
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -24,8 +23,10 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.common import LETTERS, hashed_words, mix, read, slices, stored
 
-#: Words in a shingle, shingles in a sketch, and sketches: texts at 0.8 miss each other once in 40,000 times.
-SHINGLE, SAMPLE, SKETCHES = 5, 4, 20
+#: Words in a shingle, shingles in a sketch, and sketches: texts at 0.8 miss each other about once in 1,500 times.
+SHINGLE, SAMPLE, SKETCHES = 5, 8, 40
+#: Texts of each group of candidates that all others of the group are compared with.
+LEADERS = 4
 _BYTES = 8 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -110,10 +111,10 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """
     band = (1 - least) / (1 + least) * (len(a) + len(b)) + 1
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(i - j) <= band
-    i, j = i[near], j[near]
     if len(i) < least * (len(a) + len(b) - len(i)):
         return 0.0
+    near = np.abs(i - j) <= band
+    i, j = i[near], j[near]
     j = j[np.argsort(i)]
     if np.all(np.diff(j) > 0):
         n = len(j)
@@ -126,28 +127,51 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return n / (len(a) + len(b) - n)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, least: float) -> DataFrame:
-    """Those ``pairs`` (``a, b``) whose texts are alike."""
+def _sequences(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id, seq``: the distinct shingles of the texts in ``ids`` (``doc_id``), in text order."""
 
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in slices(b, "text", _BYTES)):
             shingles, k = labelled_shingles(*hashed_words(batch.column(1), LETTERS), size, once=True)
-            ends = np.cumsum(k)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingles[e - m : e].tobytes() for e, m in zip(ends, k)], pa.binary())], ["id", "seq"])
+            at = pa.array(np.concatenate(([0], np.cumsum(k))), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(at, pa.array(shingles.view(np.int64)))], ["id", "seq"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stored(texts.mapInArrow(cut, "id bigint, seq array<bigint>"), "sequences")
+
+
+def _alike(pairs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """Those ``pairs`` (``a, b``) whose texts align."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ok = [
-                aligned_share(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), least) >= least
-                for x, y in zip(batch.column(2), batch.column(3))
-            ]
+            x, y = (c.values.to_numpy() for c in batch.columns[2:])
+            i, j = (c.offsets.to_numpy() for c in batch.columns[2:])
+            ok = [aligned_share(x[i[k] : i[k + 1]], y[j[k] : j[k + 1]], least) >= least for k in range(batch.num_rows)]
             yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    seq = stored(texts.mapInArrow(sequences, "id bigint, seq binary"), "sequences")
-    both = pairs.join(seq.select(F.col("id").alias("a"), F.col("seq").alias("x")), "a").join(seq.select(F.col("id").alias("b"), F.col("seq").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(align, "a bigint, b bigint")
+    x = sequences.select(F.col("id").alias("a"), F.col("seq").alias("x"))
+    y = sequences.select(F.col("id").alias("b"), F.col("seq").alias("y"))
+    both = stored(pairs, "pairs").join(x, "a").join(y, "b")
+    return stored(both.select("a", "b", "x", "y").mapInArrow(align, "a bigint, b bigint"), "alike")
+
+
+def _rare_pairs(rest: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts in ``rest`` (``rep, class``) that may be alike and are in different classes.
+
+    Like texts share one of their rarest shingles: of n, those beyond a share ``least`` and one more.
+    A passage that very many texts hold is not among them, so those texts don't meet.
+    """
+    shingles = rest.join(sequences.withColumnRenamed("id", "rep"), "rep").select("rep", "class", F.size("seq").alias("n"), F.explode("seq").alias("s"))
+    common = shingles.groupBy("s").agg(F.count("*").alias("df"), F.min("class").alias("lo"), F.max("class").alias("hi"))
+    rarest = Window.partitionBy("rep").orderBy("df", "s")
+    first = shingles.join(common, "s").withColumn("nth", F.row_number().over(rarest))
+    first = stored(first.where((F.col("nth") <= F.col("n") - F.ceil(least * F.col("n") - 1e-9) + 1) & (F.col("lo") < F.col("hi"))).select("s", "rep", "class"), "rare")
+    # within a shingle's largest class no pair is needed, so its texts only meet the others
+    largest = first.groupBy("s", "class").count().groupBy("s").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+    others = first.join(largest, "s").where("class != largest").select("s", F.col("rep").alias("b"), F.col("class").alias("of"))
+    pairs = first.join(others, "s").where("class != of")
+    return pairs.select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -191,27 +215,22 @@ def near_duplicates(
     # texts that share most sketches with others lead: an original before its copies
     degree = groups.groupBy("rep").agg(F.sum("n").alias("degree"))
     order = Window.partitionBy("key").orderBy(F.desc("degree"), "rep")
-    groups = stored(groups.join(degree, "rep").select("key", "rep", "n", "degree"), "groups")
-    classes, done, leaders = None, 0, 4
-    while True:
-        member = groups if classes is None else groups.join(classes.withColumnRenamed("id", "rep"), "rep", "left")
-        member = member.withColumn("of", F.col("rep") if classes is None else F.coalesce("class", "rep"))
-        if done:  # only groups that still have several classes, and texts that haven't led
-            mixed = member.groupBy("key").agg(F.min("of").alias("lo"), F.max("of").alias("hi")).where("lo < hi").select("key")
-            member = member.where(F.col("n") > done + 1).join(mixed, "key", "left_semi")
-        lead = member.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders).where(F.col("place") > done)
-        lead = lead.select("key", F.col("rep").alias("b"), F.col("of").alias("of_b"))
-        pairs = member.select("key", F.col("rep").alias("a"), "of").join(lead, "key").where("a != b and of != of_b")
-        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        found = stored(_verified(pairs, docs, size, least), "alike")
-        if not found.isEmpty():
-            known = [] if classes is None else [classes.select(F.col("id").alias("a"), F.col("class").alias("b"))]
-            classes = stored(components(functools.reduce(DataFrame.unionAll, known, found)), "classes")
-        done, leaders = leaders, 8 * leaders
+    groups = groups.join(degree, "rep").select("key", "rep", "n", "degree")
+    groups = stored(groups.withColumn("place", F.row_number().over(order)), "groups")
+    lead = groups.where(F.col("place") <= LEADERS).select("key", F.col("rep").alias("b"))
+    pairs = groups.join(lead, "key").where("rep != b").select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
+    sequences = _sequences(docs, groups.select(F.col("rep").alias("doc_id")).distinct(), size)
+    links = _alike(pairs.distinct(), sequences, least)
+    classes = stored(components(links), "classes")
+    member = groups.join(classes.withColumnRenamed("id", "rep"), "rep", "left").withColumn("class", F.coalesce("class", "rep"))
+    mixed = member.where(F.col("n") > LEADERS + 1).groupBy("key").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
+    rest = stored(member.join(mixed, "key", "left_semi").select("rep", "class").distinct(), "rest")
+    if not rest.isEmpty():
+        more = _alike(_rare_pairs(rest, sequences, least), sequences, least)
+        if not more.isEmpty():
+            classes = stored(components(more.unionAll(classes.select(F.col("id").alias("a"), F.col("class").alias("b")))), "classes")
     of = reps.select("n_words", "f1", "f2", "rep")
-    of = of.withColumn("class", F.col("rep")) if classes is None else of.join(classes.withColumnRenamed("id", "rep"), "rep", "left")
+    of = of.join(classes.withColumnRenamed("id", "rep"), "rep", "left")
     named = rows.drop("keys").join(of, ["n_words", "f1", "f2"], "left")
     named = named.select("doc_id", "n_words", F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "rep", "doc_id")).alias("class_id"))
     named = stored(named, "named")
