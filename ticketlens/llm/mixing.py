@@ -18,6 +18,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ticketlens.llm.common import read, stored
 
@@ -118,7 +119,7 @@ def word_count(text: str) -> Column:
     return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """For each round of the mix, the text's words that it takes, with the white space between them."""
 
