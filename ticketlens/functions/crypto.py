@@ -88,16 +88,9 @@ def random_salt() -> Column:
 
 
 def uuid_text(binary: Column | str) -> Column:
-    """Lowercase 8-4-4-4-12 dashed text of 16 bytes."""
+    """Lowercase 8-4-4-4-12 dashed text of 16 bytes; NULL for NULL."""
     h = F.lower(F.hex(_c(binary)))
-    return F.concat_ws(
-        "-",
-        F.substr(h, F.lit(1), F.lit(8)),
-        F.substr(h, F.lit(9), F.lit(4)),
-        F.substr(h, F.lit(13), F.lit(4)),
-        F.substr(h, F.lit(17), F.lit(4)),
-        F.substr(h, F.lit(21), F.lit(12)),
-    )
+    return F.regexp_replace(h, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
 
 
 def uuid_binary(text: Column | str) -> Column:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the true end of a value; $ would also match before a final line break.
+
 # Clock-time text accepted as a time of issue: h:mm, optional seconds after
 # spaces, optional spaces, then an a.m./p.m. marker with optional '.' or ','.
-CLOCK_TIME_PATTERN = r"(?i)^\d{1,2}:\d{1,2}( +\d{2})? *[ap][.,]?m[.,]?$"
+CLOCK_TIME_PATTERN = r"(?i)^\d{1,2}:\d{1,2}( +\d{2})? *[ap][.,]?m[.,]?\z"
 # Trailing a.m./p.m. marker, with the spaces before it.
-CLOCK_MARKER_PATTERN = r"(?i) *([ap])[.,]?m[.,]?$"
+CLOCK_MARKER_PATTERN = r"(?i) *([ap])[.,]?m[.,]?\z"
 # Leading h:mm of a time of issue, and its trailing marker as written.
 CLOCK_PREFIX_PATTERN = r"^\d{1,2}:\d{2}"
-CLOCK_SUFFIX_PATTERN = r"(?i)[ap][.,]?m[.,]?$"
+CLOCK_SUFFIX_PATTERN = r"(?i)[ap][.,]?m[.,]?\z"
 # Location as 'ST 12345 (lat, lon)' on one line.
-STATE_ZIP_COORDS_PATTERN = r"^[A-Z]{2} [0-9]{5} [(]-?[0-9]+[.][0-9]+, -?[0-9]+[.][0-9]+[)]$"
+STATE_ZIP_COORDS_PATTERN = r"^[A-Z]{2} [0-9]{5} [(]-?[0-9]+[.][0-9]+, -?[0-9]+[.][0-9]+[)]\z"
 # A complete path starts with a drive letter and a colon.
 DRIVE_ROOT_PATTERN = r"^[A-Z]:"
 
@@ -23,6 +27,12 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def anchored(regex: str) -> str:
+    """A regular expression whose ``$`` means the true end of a value, not the place before a final line break."""
+    part = r"\\.|\[(?:\\.|[^\]\\])*\]|\$"  # an escaped character, a set, or the anchor
+    return re.sub(part, lambda m: r"\z" if m[0] == "$" else m[0], regex, flags=re.S)
+
+
 def is_sentinel(value: Column | str) -> Column:
     """'None' in any letter case, the empty string, or only white space."""
     v = _c(value)

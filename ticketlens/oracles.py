@@ -15,7 +15,6 @@ ORACLE_SQL: dict[str, str] = {
     "long_open_tickets": reports.LONG_OPEN_TICKETS_SQL,
     "sla_breaches": reports.SLA_BREACHES_SQL,
     "segment_breaches": reports.SEGMENT_BREACHES_SQL,
-    "recall_completion_over_threshold": reports.RECALL_COMPLETION_OVER_THRESHOLD_SQL,
     "product_ticket_history": reports.PRODUCT_TICKET_HISTORY_SQL,
     "recent_ticket_dates": reports.RECENT_TICKET_DATES_SQL,
     "top_three_recent_per_product": reports.TOP_THREE_RECENT_PER_PRODUCT_SQL,

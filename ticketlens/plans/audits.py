@@ -63,7 +63,7 @@ def tickets_with_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets with at least one comment under any of their assignments (semi joins, no repeats)."""
     t = Tables(spark, source_dir)
     commented = t.ticket_assignments.select("ticketrepnum", "ticketnum").join(
-        t.ticket_comments.select("ticketrepnum"), "ticketrepnum", "left_semi"
+        t.ticket_comments.select("ticketrepnum").distinct(), "ticketrepnum", "left_semi"
     )
     return t.tickets.select("ticketnum", "custnum").join(commented.select("ticketnum"), "ticketnum", "left_semi")
 

@@ -11,34 +11,25 @@ as it was.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import cut_lineage
+from ..sources.storage import cut_lineage, has_files
 
 KEY_BUCKETS = 64
 COMMENT_COLUMNS = ["commentnum", "ticketrepnum", "commenttext", "commentdatetime"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
-
-
 def merge_by_key(
     spark: SparkSession, target_path: str, batch: DataFrame, key: str, buckets: int = KEY_BUCKETS
 ) -> None:
     """Upsert ``batch`` into the table at ``target_path`` by ``key`` (new keys inserted, known keys replaced)."""
     cols = batch.columns
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    # Copies of a key collapse map-side first; rows are then clustered by bucket
-    # for the partitioned write (one file per bucket).
-    incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket).repartition(buckets, "_bucket")
-    if not _exists(spark, target_path):
+    # Copies of a key collapse map-side first; rows are then clustered by bucket for the partitioned
+    # write. Rebalancing splits large buckets over several tasks, so their number follows the rows.
+    incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+    if not has_files(spark, target_path):
         incoming.write.mode("overwrite").partitionBy("_bucket").parquet(target_path)
         return
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
@@ -46,7 +37,7 @@ def merge_by_key(
     kept = current.join(incoming.select(key), key, "left_anti")
     merged = kept.select(*cols, "_bucket").unionByName(incoming.select(*cols, "_bucket"))
     # The merged rows are stored before the write replaces the partitions they were read from.
-    merged = cut_lineage(merged.repartition(buckets, "_bucket"))
+    merged = cut_lineage(merged.hint("rebalance", "_bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import domain_part
+from ..functions.text import anchored, domain_part
 from ..operators.maintenance import update_from_lookup
 from ..sources.tables import Tables
 
@@ -69,14 +69,14 @@ def ticket_regex_search(
     at the whole value. NULL descriptions are returned in neither mode.
     """
     t = Tables(spark, source_dir).tickets
-    hit = F.col("description").rlike("(?iu)" + regex)
+    hit = F.col("description").rlike("(?iu)" + anchored(regex))
     return t.where(F.col("description").isNotNull() & (~hit if negate else hit)).select("ticketnum", "description")
 
 
 def rep_name_regex_search(spark: SparkSession, source_dir: str, regex: str = "To[bn]y") -> DataFrame:
     """Support reps whose first name matches a regular expression anywhere, case ignored."""
     r = Tables(spark, source_dir).support_reps
-    return r.where(F.col("repfname").rlike("(?iu)" + regex)).select("repid", "repfname", "replname")
+    return r.where(F.col("repfname").rlike("(?iu)" + anchored(regex))).select("repid", "repfname", "replname")
 
 
 def complaints_by_id(spark: SparkSession, source_dir: str, ids: list[int] | None = None) -> DataFrame:

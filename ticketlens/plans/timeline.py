@@ -72,7 +72,8 @@ def milestone_events(
     c = comments.select("ticketrepnum", "commenttext", "commentdatetime")
     tag = F.concat(F.lit("Ticket["), F.col("ticketnum").cast("string"), F.lit("] "))
 
-    commented = a.join(c.select("ticketrepnum"), "ticketrepnum", "left_semi")
+    # distinct first: an assignment with very many comments then is one row a task
+    commented = a.join(c.select("ticketrepnum").distinct(), "ticketrepnum", "left_semi")
     opened_at = t.select("ticketnum", "opendatetime")
     live = t.join(commented.select("ticketnum"), "ticketnum", "left_semi")
 

@@ -64,6 +64,14 @@ def table_root(spark: SparkSession, out_dir: str | None = None) -> str:
     )
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds anything besides the leftovers of a write that did not finish."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(f.getPath().getName() != "_temporary" for f in fs.listStatus(folder))
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None, source: str | None = None) -> str:
     """Location of table ``name`` under the table root.
 

@@ -33,7 +33,7 @@ from ..plans import timeline as _timeline
 from ..plans.complaints import sanitize
 from ..plans.reports import sla_breach_rows
 from ..plans.timeline import activity_timeline
-from ..sources.storage import output_path
+from ..sources.storage import has_files, output_path
 from ..sources.tables import COMPLAINT_COLUMNS, SCHEMAS, Tables
 
 MAX_FILES_PER_TRIGGER = 16
@@ -98,10 +98,12 @@ def sla_alert_stream(
 ) -> DataFrame:
     """Append one SLA breach alert per breaching ticket as ticket files arrive."""
     data, ckpt = _folders(spark, "sla_breach_alerts", folder, files, out_dir)
-    tickets = stream_table(spark, folder, "tickets", files).dropDuplicates(["ticketnum"])
-    alerts = sla_breach_rows(tickets)
+    # a ticket may arrive open first and closed later, so only breaching rows count as repeats
+    alerts = sla_breach_rows(stream_table(spark, folder, "tickets", files)).dropDuplicates(["ticketnum"])
     _run(alerts.writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append").option("path", data))
-    return spark.read.parquet(data).select("ticketnum", "priority", "hours_open")
+    if not has_files(spark, data):
+        return spark.createDataFrame([], alerts.schema).select("ticketnum", "priority", "hours_open")
+    return spark.read.schema(alerts.schema).parquet(data).select("ticketnum", "priority", "hours_open")
 
 
 def streaming_sla_breach_alerts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,6 +131,8 @@ def hourly_comment_count_stream(
         ).write.mode("overwrite").parquet(os.path.join(data, f"batch_id={batch_id}"))
 
     _run(counts.writeStream.foreachBatch(write_batch).option("checkpointLocation", ckpt).outputMode("update"))
+    if not has_files(spark, data):
+        return spark.createDataFrame([], "window_start timestamp_ntz, n_comments bigint")
     return _latest_per_key(spark.read.parquet(data), ["window_start"]).select(
         "window_start", F.col("n_comments").cast("long").alias("n_comments")
     )
