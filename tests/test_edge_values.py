@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import streaming
 from ticketlens.functions import crypto, text
-from ticketlens.plans import comment_store, reports, searches
+from ticketlens.plans import comment_store, pairs, reports, searches
 from ticketlens.sources.tables import SCHEMAS
 
 
@@ -71,3 +71,9 @@ def test_alert_for_a_ticket_that_arrives_open_and_later_closed(spark, out_dir):
     for _ in range(2):
         arrive("C", opened + dt.timedelta(hours=9))
         assert [(r.ticketnum, r.hours_open) for r in alerts()] == [(7, 9.0)]
+
+
+def test_backslash_in_a_domain_is_text(spark, out_dir):
+    domains = ["a\\b.org", "a\\b.org", "x.org", "_.org", None]
+    write(spark, out_dir, "customers", [(i, "Name", None, d and f"me@{d}", None, None) for i, d in enumerate(domains)])
+    assert sorted(r.a_custnum for r in pairs.adjacent_domain_pairs(spark, out_dir).collect()) == [0, 2]

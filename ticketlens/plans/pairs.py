@@ -60,7 +60,8 @@ def adjacent_domain_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
         "custnum", "contactemail", domain_part(F.col("contactemail")).alias("_dom")
     )
     pairs = shifted_pairs(c, "custnum", [], ["contactemail", "_dom"])
-    return pairs.where(F.ilike(F.col("a__dom"), F.col("b__dom"))).select(
+    pattern = F.replace(F.col("b__dom"), F.lit("\\"), F.lit("\\\\"))  # only % and _ are wildcards
+    return pairs.where(F.ilike(F.col("a__dom"), pattern)).select(
         "a_custnum", "a_contactemail", "b_custnum", "b_contactemail"
     )
 
