@@ -7,8 +7,9 @@ sketches are candidates. An alignment of their shingles within a band tells whet
 
 Copies are merged first. In a group of candidates, all texts are compared with a few leaders, not
 with each other; that joins most groups to one class. Texts of groups that still have several
-classes are compared where they share one of their rarest shingles, as all like texts do. So no
-link between different texts is lost, and a passage that very many texts hold brings no pairs.
+classes are compared where they share one of their rarest shingles, as all like texts do, or, if very
+many share it, where they differ from one original in the same places. So no link between different
+texts is lost, and neither a passage that very many texts hold nor a large class brings all pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from ticketlens.llm.common import LETTERS, hashed_words, mix, read, slices, stor
 SHINGLE, SAMPLE, SKETCHES = 5, 8, 40
 #: Texts of each group of candidates that all others of the group are compared with.
 LEADERS = 4
+#: More texts than this that share a rare shingle are compared by their differences from one of them.
+CROWD = 32
 _BYTES = 8 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -156,11 +159,13 @@ def _alike(pairs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
     return stored(both.select("a", "b", "x", "y").mapInArrow(align, "a bigint, b bigint"), "alike")
 
 
-def _rare_pairs(rest: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
-    """All pairs of texts in ``rest`` (``rep, class``) that may be alike and are in different classes.
+def _rest_links(rest: DataFrame, hubs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """Links between texts in ``rest`` (``rep, class``) that are in different classes.
 
     Like texts share one of their rarest shingles: of n, those beyond a share ``least`` and one more.
-    A passage that very many texts hold is not among them, so those texts don't meet.
+    A passage that very many texts hold is not among them, so those texts don't meet. Where more
+    than ``CROWD`` texts share one, they meet by their differences from the hub of the largest class
+    among them (``hubs``: ``largest, pivot``).
     """
     shingles = rest.join(sequences.withColumnRenamed("id", "rep"), "rep").select("rep", "class", F.size("seq").alias("n"), F.explode("seq").alias("s"))
     common = shingles.groupBy("s").agg(F.count("*").alias("df"), F.min("class").alias("lo"), F.max("class").alias("hi"))
@@ -168,10 +173,51 @@ def _rare_pairs(rest: DataFrame, sequences: DataFrame, least: float) -> DataFram
     first = shingles.join(common, "s").withColumn("nth", F.row_number().over(rarest))
     first = stored(first.where((F.col("nth") <= F.col("n") - F.ceil(least * F.col("n") - 1e-9) + 1) & (F.col("lo") < F.col("hi"))).select("s", "rep", "class"), "rare")
     # within a shingle's largest class no pair is needed, so its texts only meet the others
-    largest = first.groupBy("s", "class").count().groupBy("s").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
-    others = first.join(largest, "s").where("class != largest").select("s", F.col("rep").alias("b"), F.col("class").alias("of"))
-    pairs = first.join(others, "s").where("class != of")
-    return pairs.select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b")).distinct()
+    sizes = first.groupBy("s", "class").count().groupBy("s").agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.sum("count").alias("texts"))
+    shared = stored(first.join(sizes, "s"), "shared")
+    few = shared.where(F.col("texts") <= CROWD)
+    others = few.where("class != largest").select("s", F.col("rep").alias("b"), F.col("class").alias("of"))
+    pairs = few.join(others, "s").where("class != of").select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
+    crowds = shared.where(F.col("texts") > CROWD).select("largest", "rep", "class").distinct().join(hubs, "largest", "left")
+    crowds = crowds.select(F.coalesce("pivot", "largest").alias("pivot"), "largest", "rep", "class")
+    linked, more = _crowd_pairs(crowds, sequences, least)
+    return _alike(pairs.unionAll(more).distinct(), sequences, least).unionAll(linked)
+
+
+def _crowd_pairs(crowds: DataFrame, sequences: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Links of texts to their crowd's pivot, and all other pairs (``a, b``) within crowds that may be alike.
+
+    The shingles that only one of two texts has are those in which their differences from the pivot
+    differ. A text that is not like the pivot can therefore only be like another if both differ from
+    the pivot in the same way in about half of the places or more. Texts meet on the rarest of these
+    places, which leaves few pairs even where thousands of texts vary one original.
+    """
+    r = (1 - least) / (1 + least)  # like texts differ in this share of their shingles at most
+    own, hub = sequences.select(F.col("id").alias("rep"), "seq"), sequences.select(F.col("id").alias("pivot"), F.col("seq").alias("base"))
+    diff = F.concat(F.array_except("seq", "base"), F.array_except("base", "seq"))
+    texts = crowds.join(own, "rep").join(hub, "pivot").select("pivot", "largest", "rep", "class", F.size("seq").alias("n"), F.size("base").alias("p"), diff.alias("diff"))
+    texts = texts.withColumn("d", F.size("diff")).withColumn("far", F.col("d") > r * (F.col("n") + F.col("p")) + 1e-9)
+    texts = stored(texts, "crowds")
+
+    near = texts.where("not far and class != largest").select("pivot", "rep", "class")
+    linked = _alike(near.select(F.col("rep").alias("a"), F.col("pivot").alias("b")), sequences, least)
+    moved = near.join(linked.select(F.col("a").alias("rep"), F.col("b").alias("pivot")), ["rep", "pivot"], "left_anti")
+    moved = moved.select("pivot", F.col("rep").alias("a"), F.col("class").alias("of"))
+    direct = moved.join(texts.select("pivot", F.col("rep").alias("b"), "class"), "pivot").where("class != of").select("a", "b")
+
+    places = texts.select("pivot", "rep", "class", "n", "p", "d", "far", F.explode("diff").alias("s"))
+    rare = places.join(places.groupBy("pivot", "s").agg(F.count("*").alias("df")), ["pivot", "s"])
+    rare = rare.withColumn("nth", F.row_number().over(Window.partitionBy("pivot", "rep").orderBy("df", "s")))
+    # common places that a pair needs: half of (d + d' - r (n + n')); least for a far text, and for one that meets a far text
+    needs_far = F.ceil((F.col("d") - r * (F.col("n") + F.col("p"))) / 2 - 1e-9)
+    needs_any = F.floor((F.col("d") + r * (F.col("p") - F.col("n"))) / 2 - 1e-9) + 1
+    rare = stored(rare.where(F.col("nth") <= F.col("d") + 1 - F.when(F.col("far"), F.least(needs_far, needs_any)).otherwise(needs_any)).withColumn("met", F.col("nth") <= F.col("d") + 1 - needs_any), "places")
+    x, y = rare.where("far").alias("x"), rare.where("met").alias("y")
+    needed = (F.col("x.d") + F.col("y.d") - r * (F.col("x.n") + F.col("y.n"))) / 2 - 1e-9
+    left = F.least(F.col("x.d") - F.col("x.nth"), F.col("y.d") - F.col("y.nth")) + 1
+    same = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.s") == F.col("y.s"))
+    met = x.join(y, same & (F.col("x.class") != F.col("y.class")) & (left >= needed)).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
+    return linked, met.unionAll(direct).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -226,7 +272,9 @@ def near_duplicates(
     mixed = member.where(F.col("n") > LEADERS + 1).groupBy("key").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
     rest = stored(member.join(mixed, "key", "left_semi").select("rep", "class").distinct(), "rest")
     if not rest.isEmpty():
-        more = _alike(_rare_pairs(rest, sequences, least), sequences, least)
+        ends = links.select(F.col("a").alias("id")).unionAll(links.select(F.col("b").alias("id"))).groupBy("id").count()
+        hubs = ends.join(classes, "id").groupBy(F.col("class").alias("largest")).agg(F.max(F.struct("count", "id"))["id"].alias("pivot"))
+        more = stored(_rest_links(rest, hubs, sequences, least), "more")
         if not more.isEmpty():
             classes = stored(components(more.unionAll(classes.select(F.col("id").alias("a"), F.col("class").alias("b")))), "classes")
     of = reps.select("n_words", "f1", "f2", "rep")
