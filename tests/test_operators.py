@@ -118,7 +118,7 @@ def test_expand_paths_small_tree_with_odd_nodes(spark):
     assert not any(k[0] in ("1", "10") for k in paths)
     assert {r.node_id for r in exp.cycles.collect()} == {"7", "8"}
     full = {r.node_id: r.path for r in full_paths(exp).collect()}
-    assert full == {"2": "C:/src", "3": "C:/src/a.c", "4": "C:/tmp", "5": "C:/tmp/b.log", "9": "C:/src/Ärger ü"}
+    assert full == {"1": "C:", "10": "D:", "2": "C:/src", "3": "C:/src/a.c", "4": "C:/tmp", "5": "C:/tmp/b.log", "9": "C:/src/Ärger ü"}
 
 
 def test_updates_and_not_in(spark):
@@ -128,6 +128,13 @@ def test_updates_and_not_in(spark):
     assert joined == [(1, "A"), (2, "b"), (3, None)]
     looked = sorted(tuple(r) for r in update_from_lookup(target, source, ["k"], "v").collect())
     assert looked == [(1, "A"), (2, None), (3, None)]
+    # a repeated key that no target row uses is no fault
+    unused = source.unionAll(spark.createDataFrame([(4, "E")], source.schema))
+    assert sorted(tuple(r) for r in update_from_lookup(target, unused, ["k"], "v").collect()) == looked
+    assert sorted(tuple(r) for r in update_from_join(target, unused, ["k"], {"v": "v"}).collect()) == joined
+    for update in (lambda s: update_from_lookup(target, s, ["k"], "v"), lambda s: update_from_join(target, s, ["k"], {"v": "v"})):
+        with pytest.raises(Exception, match="several rows"):
+            update(source.unionAll(source)).collect()
     doubled = source.unionByName(spark.createDataFrame([(1, "again")], "k long, v string"))
     with pytest.raises(Exception):
         update_from_lookup(target, doubled, ["k"], "v").collect()

@@ -106,14 +106,14 @@ def test_comment_merges_are_idempotent(spark, sf):
 
 def test_csv_load_round_trip_and_bad_lines(spark):
     folder = tempfile.mkdtemp(prefix="run-")
-    rows = [("1", "C:", ""), ("2", "name, with comma", "1"), ("3", 'say "hi"', "1"), ("4", "Ünïcode", "2")]
+    rows = [("1", "C:", ""), ("2", "name, with comma", "1"), ("3", 'say "hi"', "1"), ("4", "Ünïcode", "2"), ("5", " padded ", "2"), ("6", "", None)]
     df = spark.createDataFrame(rows, SCHEMAS["file_nodes"])
     write_csv(df, os.path.join(folder, "ok"))
     text = "".join(open(os.path.join(folder, "ok", f), encoding="utf-8", newline="").read()
                    for f in sorted(os.listdir(os.path.join(folder, "ok"))) if f.endswith(".csv"))
     assert "\r\n" in text and text.startswith("filedirid,filedirname,parentdir")
     loaded = load_csv(spark, os.path.join(folder, "ok"), SCHEMAS["file_nodes"])
-    assert sorted(map(tuple, loaded.collect())) == sorted((i, n, p or None) for i, n, p in rows)
+    assert sorted(map(tuple, loaded.collect()), key=lambda r: r[0]) == rows
     bad = os.path.join(folder, "bad")
     os.makedirs(bad)
     with open(os.path.join(bad, "x.csv"), "w", newline="") as fh:
@@ -124,13 +124,14 @@ def test_csv_load_round_trip_and_bad_lines(spark):
 
 def test_report_export_format_and_no_overwrite(spark):
     folder = tempfile.mkdtemp(prefix="run-")
-    df = spark.createDataFrame([("P1", 'Quote "me"; please', 2, "2020-01-01 00:00:00, 2019-01-01 00:00:00")], HISTORY_REPORT_SCHEMA)
+    rows = [(f"P{i}", 'Quote "me"; please ', 2, "2020-01-01 00:00:00, 2019-01-01 00:00:00") for i in range(1, 5)]
+    df = spark.createDataFrame(rows, HISTORY_REPORT_SCHEMA).repartition(4, "ProdCode")
     when = dt.datetime(2024, 5, 6, 7, 8, 9)
     path = export_csv(df, folder, "recent_tickets", when)
     assert os.path.basename(path) == "recent_tickets_2024_05_06_07_08_09"
     text = "".join(open(os.path.join(path, f), encoding="utf-8", newline="").read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert text.startswith('"ProdCode";"ProdName";"TotalTix";"TixDates"\r\n')
-    assert '"Quote ""me""; please"' in text
-    assert [tuple(r) for r in read_export(spark, path, HISTORY_REPORT_SCHEMA).collect()] == [tuple(r) for r in df.collect()]
+    assert '"Quote ""me""; please "' in text and text.count("ProdCode") == 1
+    assert sorted(tuple(r) for r in read_export(spark, path, HISTORY_REPORT_SCHEMA).collect()) == rows
     with pytest.raises(Exception):
         export_csv(df, folder, "recent_tickets", when)

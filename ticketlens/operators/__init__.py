@@ -8,7 +8,6 @@ from .maintenance import (
     evolve_schema,
     first_rows,
     not_in,
-    sized_broadcast,
     update_from_join,
     update_from_lookup,
     with_match_marker,
@@ -34,7 +33,6 @@ __all__ = [
     "evolve_schema",
     "first_rows",
     "not_in",
-    "sized_broadcast",
     "update_from_join",
     "update_from_lookup",
     "with_match_marker",

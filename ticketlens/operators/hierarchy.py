@@ -37,10 +37,12 @@ class Expansion:
 
     ``paths``: node_id, level, ancestor_id, path, is_full (the ancestor is a root).
     ``cycles``: node_id of every node whose climb met an ancestor twice.
+    ``full``: node_id, path, depth of every node whose climb reached a root; a root is its own path at depth 1.
     """
 
     paths: DataFrame
     cycles: DataFrame
+    full: DataFrame
 
 
 def is_root_parent(parent: Column) -> Column:
@@ -94,7 +96,9 @@ def expand_paths(
         ((F.col("status") == F.lit(ROOT)) & (F.col("pos") + 1 == F.size(chain))).alias("is_full"),
     )
     cycles = state.where(F.col("status") == F.lit(CYCLE)).select("node_id")
-    return Expansion(paths=paths, cycles=cycles)
+    names = F.array_join(F.reverse(F.transform(chain, lambda x: x["name"])), sep)
+    full = state.where(F.col("status") == F.lit(ROOT)).select("node_id", names.alias("path"), F.size(chain).alias("depth"))
+    return Expansion(paths=paths, cycles=cycles, full=full)
 
 
 def _double(state: DataFrame) -> DataFrame:
@@ -119,11 +123,11 @@ def _double(state: DataFrame) -> DataFrame:
         "is_root",
     )
     # A union keeps the partitions of both inputs; merging them back (no shuffle)
-    # keeps the partition count from doubling every round.
-    parts = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # keeps the partition count from doubling every round. It never falls below that of the last round.
+    parts = max(int(state.sparkSession.conf.get("spark.sql.shuffle.partitions")), state.rdd.getNumPartitions())
     return done.unionByName(stepped).coalesce(parts)
 
 
 def full_paths(expansion: Expansion) -> DataFrame:
-    """node_id, path and depth of every node whose climb reached a root."""
-    return expansion.paths.where("is_full").select("node_id", "path", F.col("level").alias("depth"))
+    """node_id, path and depth of every root and of every node whose climb reached one."""
+    return expansion.full

@@ -1,4 +1,4 @@
-"""Keyed updates, constraint audits and sized broadcasts.
+"""Keyed updates and constraint audits.
 
 Parquet tables are immutable, so an "update" returns a new DataFrame that the
 caller writes to a new location. Two update rules are offered:
@@ -17,34 +17,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast after a count.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
+def _one_per_key(source: DataFrame, on: list[str], values: dict[str, str]) -> DataFrame:
+    """Source reduced to one row per key: ``values`` under their new names, and ``_matches``, the rows of the key."""
+    return source.groupBy(*on).agg(
+        F.count(F.lit(1)).alias("_matches"), *[F.first(F.col(c), ignorenulls=False).alias(new) for c, new in values.items()]
+    )
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` only after counting it below ``max_rows``; the plain frame otherwise."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
-
-def _one_per_key(source: DataFrame, on: list[str], values: list[str], what: str) -> DataFrame:
-    """Source reduced to one row per key, with a failure marker for repeated keys."""
-    agg = source.groupBy(*on).agg(
-        F.count(F.lit(1)).alias("_matches"),
-        *[F.first(F.col(v), ignorenulls=False).alias(v) for v in values],
-    )
-    return agg.select(
-        *on,
-        *[
-            F.when(
-                F.col("_matches") > 1,
-                F.raise_error(F.concat(F.lit(f"{what}: key matches several rows: "), F.to_json(F.struct(*on)))),
-            )
-            .otherwise(F.col(v))
-            .alias(v)
-            for v in values
-        ],
-        F.lit(True).alias("_matched"),
-    )
+def _single(value: Column, on: list[str], what: str) -> Column:
+    """``value``, but a failure in a target row that several source rows match."""
+    message = F.concat(F.lit(f"{what}: key matches several rows: "), F.to_json(F.struct(*on)))
+    return F.when(F.col("_matches") > 1, F.raise_error(message)).otherwise(value)
 
 
 def update_from_join(
@@ -55,12 +39,9 @@ def update_from_join(
     ``assignments`` maps target column to source column.
     """
     src_cols = list(dict.fromkeys(assignments.values()))
-    src = _one_per_key(source, on, src_cols, "update_from_join").select(
-        *on, *[F.col(c).alias(f"_src_{c}") for c in src_cols], "_matched"
-    )
-    joined = target.join(src, on, "left")
+    joined = target.join(_one_per_key(source, on, {c: f"_src_{c}" for c in src_cols}), on, "left")
     out = [
-        F.when(F.col("_matched"), F.col(f"_src_{assignments[c]}")).otherwise(F.col(c)).alias(c)
+        _single(F.when(F.col("_matches") == 1, F.col(f"_src_{assignments[c]}")).otherwise(F.col(c)), on, "update_from_join").alias(c)
         if c in assignments
         else F.col(c)
         for c in target.columns
@@ -73,11 +54,11 @@ def update_from_lookup(
 ) -> DataFrame:
     """Set ``column`` from the matching source row; unmatched rows get NULL."""
     sc = source_column or column
-    src = _one_per_key(source, on, [sc], "update_from_lookup").select(*on, F.col(sc).alias("_src_val"))
-    joined = target.join(src, on, "left")
-    out = [F.col("_src_val").alias(column) if c == column else F.col(c) for c in target.columns]
+    joined = target.join(_one_per_key(source, on, {sc: "_src_val"}), on, "left")
+    value = _single(F.col("_src_val"), on, "update_from_lookup").alias(column)
+    out = [value if c == column else F.col(c) for c in target.columns]
     if column not in target.columns:
-        out.append(F.col("_src_val").alias(column))
+        out.append(value)
     return joined.select(*out)
 
 

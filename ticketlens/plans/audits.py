@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.maintenance import check_foreign_key, constraint_violations, not_in, sized_broadcast
+from ..operators.maintenance import check_foreign_key, constraint_violations, not_in
 from ..sources.storage import append_rows, output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -79,9 +79,8 @@ def resolve_products(product_import: DataFrame, products: DataFrame) -> DataFram
     """Import rows with the product codes whose names match (trimmed, case ignored).
 
     Unknown names drop out; a name shared by two codes yields a row for each.
-    The product catalog is broadcast after a size check.
     """
-    names = sized_broadcast(products.select("prodcode", F.lower(F.trim(F.col("prodname"))).alias("_name")))
+    names = products.select("prodcode", F.lower(F.trim(F.col("prodname"))).alias("_name"))
     return product_import.join(names, F.lower(F.trim(F.col("prodname"))) == F.col("_name")).drop("_name")
 
 

@@ -9,8 +9,7 @@ Holidays are rules, computed for every year the bounds touch and then clipped
 to the bounds. Two rule sets are shipped: ``US_STANDARD`` (the calendar as
 observed) and ``AS_WRITTEN`` (the predicates of an earlier build, kept so old
 outputs can be reproduced). The holiday table has at most one row per rule
-and year, so it is broadcast to the fact tables it tags - after checking the
-year span keeps it under ``MAX_BROADCAST_HOLIDAYS`` rows.
+and year; facts are tagged by applying the rules to their own dates.
 """
 
 from __future__ import annotations
@@ -43,9 +42,6 @@ from ..functions.dates import (
 from ..sources.storage import output_path, publish_view, rebuild_table
 from ..sources.tables import Tables
 
-# Holiday tables up to this many rows are broadcast to the facts they tag.
-MAX_BROADCAST_HOLIDAYS = 200_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -220,26 +216,17 @@ def holidays_between(
     return cand.select(F.row_number().over(w).cast("long").alias("holidayID"), "date", "holiday")
 
 
-def holiday_lookup(spark: SparkSession, lo: _dt.date, hi: _dt.date, rules: list[Rule] = US_STANDARD) -> DataFrame:
-    """Holidays prepared for joining onto facts by date: broadcast when the year span bounds them."""
-    h = holidays_between(spark, lo, hi, rules).select("date", "holiday")
-    if lo is not None and hi is not None and (hi.year - lo.year + 1) * len(rules) <= MAX_BROADCAST_HOLIDAYS:
-        h = F.broadcast(h)
-    return h
-
-
 def tag_holidays(facts: DataFrame, date_col: str, rules: list[Rule] = US_STANDARD) -> DataFrame:
     """``facts`` with the name of the holiday on ``date_col`` (NULL on other days).
 
-    Holidays are generated for the distinct years present in the facts, inside
-    the same plan. Calendar years run from 1 to 9999, so the holiday table has
-    at most ``9999 * len(rules)`` rows and is broadcast to the facts.
+    The rules are applied to the year of each date, with no join and no second
+    pass over the facts. A date on which two holidays fall gives a row for each.
     """
-    years = facts.select(F.year(F.col(date_col)).alias("y")).where(F.col("y").isNotNull()).distinct()
-    h = holidays_for_years(years, rules).select(F.col("date").alias("_hdate"), F.col("holiday").alias("_hname"))
-    if 9999 * len(rules) <= MAX_BROADCAST_HOLIDAYS:
-        h = F.broadcast(h)
-    return facts.join(h, F.col(date_col) == F.col("_hdate"), "left").drop("_hdate").withColumnRenamed("_hname", "holiday")
+    day, known, names = F.col(date_col), {}, []
+    for rule in rules:
+        known[rule.name] = rule.date(F.year(day), known)
+        names.append(F.when(day == known[rule.name], F.lit(rule.name)))
+    return facts.select("*", F.explode_outer(F.array_compact(F.array(*names))).alias("holiday"))
 
 
 def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,10 +256,10 @@ def build_holiday_dimension(
     rules: list[Rule] = US_STANDARD,
     table: str = "holiday_dimension",
 ) -> DataFrame:
-    """Build and write the holiday table for the bounds; every date must exist in the date table."""
+    """Build and write the holiday table for the bounds; every date must exist in the written date table."""
     lo, hi = _bounds(spark, source_dir, lo, hi)
     holidays = holidays_between(spark, lo, hi, rules)
-    dates = date_dimension(spark, lo, hi).select("date")
+    dates = build_date_dimension(spark, source_dir, lo, hi, out_dir).select("date")
     checked = holidays.join(dates.withColumn("_in_dates", F.lit(True)), "date", "left").select(
         "holidayID",
         F.when(F.col("_in_dates"), F.col("date"))
@@ -301,7 +288,7 @@ def calendar_with_holidays(
     """Every calendar day with a 0/1 holiday flag and the holiday's name, published as a view."""
     lo, hi = _bounds(spark, source_dir, lo, hi)
     days = date_dimension(spark, lo, hi)
-    h = holiday_lookup(spark, lo, hi).withColumn("_hit", F.lit(1))
+    h = holidays_between(spark, lo, hi).select("date", "holiday").withColumn("_hit", F.lit(1))
     tagged = days.join(h, "date", "left").select(
         *DATE_COLUMNS,
         F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("isHoliday"),
@@ -374,9 +361,9 @@ def rep_open_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     ticket opened or closed. Assignments without a rep count under NULL.
 
     The next assignment comes from a window over one ticket's assignments (a
-    handful per ticket). Each holding period becomes one row per day with
-    ``sequence``, so the work is proportional to the days held, and the daily
-    counts combine partially on the map side.
+    handful per ticket). Each holding period adds one on its first day and
+    takes one off after its last. These changes are summed per rep and day,
+    and a running sum over that small table gives the days' counts.
     """
     t = Tables(spark, source_dir)
     tickets = t.tickets.select("ticketnum", "opendatetime", "closedatetime")
@@ -393,10 +380,15 @@ def rep_open_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(horizon.date() if horizon is not None else None),
     )
     first_day = F.to_date(start)
-    days = held.where(last_day >= first_day).select(
-        "repid", F.explode(F.sequence(first_day, last_day)).alias("day")
+    begins = F.struct(first_day.alias("day"), F.lit(1).alias("n"))
+    ends = F.struct(F.date_add(last_day, 1).alias("day"), F.lit(-1).alias("n"))
+    changes = held.where(last_day >= first_day).select("repid", F.inline(F.array(begins, ends)))
+    changes = changes.groupBy("repid", "day").agg(F.sum("n").alias("n"))
+    by_rep = Window.partitionBy("repid").orderBy("day")
+    spans = changes.select("repid", "day", F.sum("n").over(by_rep).alias("n_open"), F.lead("day").over(by_rep).alias("_until"))
+    per_day = spans.where("n_open > 0").select(
+        "repid", F.explode(F.sequence("day", F.date_sub("_until", 1))).alias("day"), "n_open"
     )
-    per_day = days.groupBy("repid", "day").agg(F.count(F.lit(1)).alias("n_open"))
     return tag_holidays(per_day, "day").select("repid", "day", "n_open", "holiday")
 
 

@@ -2,7 +2,7 @@
 
 The tree is an adjacency list (id, name, parent id); a root has an empty or
 NULL parent. ``expand_paths`` climbs it level by level; a node's *full path*
-is the climb that reached a root, names joined by '/'. The product import
+is the climb that reached a root, names joined by '/'; a root's is its name. The product import
 names source and patch files by path; their directories are the *known*
 directories. The jobs compare the two lists with joins on exact text.
 """
@@ -25,9 +25,9 @@ def expand_tree(nodes: DataFrame) -> Expansion:
 
 def rooted_dir_list(expansion: Expansion) -> DataFrame:
     """Distinct directories of full paths that start with a drive letter and colon."""
-    fp = full_paths(expansion)
+    below_roots = full_paths(expansion).where("depth > 1")
     return (
-        fp.where(F.col("path").rlike(DRIVE_ROOT_PATTERN))
+        below_roots.where(F.col("path").rlike(DRIVE_ROOT_PATTERN))
         .select(dir_of(F.col("path")).alias("dir_path"))
         .where(F.col("dir_path").isNotNull())
         .distinct()
@@ -121,14 +121,18 @@ def known_dirs_right_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return paths.join(known_dir_list(t.product_import), "dir_path", "right").select("dir_path", "node_id")
 
 
-def load_file_tree(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+def load_file_tree(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Load the file tree from CRLF comma-separated text with a header into the staging table.
 
     Read under the declared all-text schema with no inference; a line with the
     wrong number of fields fails the load. Empty parents load as NULL. The
-    staging table is replaced on every load.
+    staging table is replaced on every load. ``multi_line`` allows line breaks
+    in names, at the price of one task per file.
     """
-    df = load_csv(spark, csv_path, SCHEMAS["file_nodes"])
+    df = load_csv(spark, csv_path, SCHEMAS["file_nodes"], multi_line=multi_line)
+    df = df.withColumn("parentdir", F.nullif(F.col("parentdir"), F.lit("")))
     return rebuild_table(df, output_path(spark, "file_tree_staging", out_dir, source=csv_path))
 
 
@@ -142,7 +146,8 @@ climb(node_id, level, ancestor_id, path, nxt, visited) AS (
   FROM climb c JOIN n p ON p.id = c.nxt
   WHERE c.nxt IS NOT NULL AND c.nxt <> '' AND NOT list_contains(c.visited, p.id)
 ),
-full_paths AS (SELECT node_id, path, level FROM climb WHERE nxt IS NULL OR nxt = '')"""
+full_paths AS (SELECT node_id, path, level FROM climb WHERE nxt IS NULL OR nxt = ''
+  UNION ALL SELECT id, name, 1 FROM n WHERE id IS NOT NULL AND (parent IS NULL OR parent = ''))"""
 
 
 def _dir_sql(p: str) -> str:
@@ -153,7 +158,7 @@ _KNOWN_SQL = f"""known AS (
   SELECT {_dir_sql('sourcefile')} AS dir_path FROM product_import
   UNION SELECT {_dir_sql('patchfile')} FROM product_import WHERE patchfile <> ''
 )"""
-_ROOTED_SQL = f"rooted AS (SELECT DISTINCT {_dir_sql('path')} AS dir_path FROM full_paths WHERE regexp_matches(path, '^[A-Z]:'))"
+_ROOTED_SQL = f"rooted AS (SELECT DISTINCT {_dir_sql('path')} AS dir_path FROM full_paths WHERE level > 1 AND regexp_matches(path, '^[A-Z]:'))"
 
 EXPAND_FILE_PATHS_SQL = _CLIMB_SQL + "\nSELECT node_id, CAST(level AS INTEGER) AS level, ancestor_id, path FROM climb"
 ROOTED_DIRS_SQL = _CLIMB_SQL + ",\n" + _ROOTED_SQL + "\nSELECT dir_path FROM rooted"

@@ -12,13 +12,13 @@ because existing tables use them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.crypto import decrypt, encrypt, random_salt, salted_hash, token, uuid_binary, uuid_text
 from ..functions.text import short_rep_id
-from ..operators.maintenance import DEFAULT_BROADCAST_ROWS, evolve_schema
-from ..sources.storage import clone_table, output_path, rebuild_table
+from ..operators.maintenance import evolve_schema
+from ..sources.storage import clone_table, cut_lineage, has_files, output_path, rebuild_table
 from ..sources.tables import Tables
 
 # Short ids that do not follow the first-plus-last-four rule.
@@ -43,14 +43,20 @@ def decrypt_columns(df: DataFrame, keys_by_col: dict[str, str], scheme: str = "g
 def encrypt_customer_contacts(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, scheme: str = "gcm"
 ) -> DataFrame:
-    """Copy customers to a working table, retype the contacts to binary and write them encrypted."""
+    """Copy customers to a working table, retype the contacts to binary and write them encrypted.
+
+    The encrypted rows then replace the working copy, so no plain contacts stay behind.
+    """
     customers = Tables(spark, source_dir).customers
-    work = clone_table(customers, output_path(spark, "customers_work", out_dir, source=source_dir))
+    work_path = output_path(spark, "customers_work", out_dir, source=source_dir)
+    work = clone_table(customers, work_path)
     retyped = evolve_schema(work, retype={c: "binary" for c in CONTACT_KEYS})
     enc = retyped.withColumns(
         {c: encrypt(F.col(c).cast("string"), F.col(k), scheme) for c, k in CONTACT_KEYS.items()}
     )
-    return rebuild_table(enc, output_path(spark, "customers_encrypted", out_dir, source=source_dir))
+    written = rebuild_table(enc, output_path(spark, "customers_encrypted", out_dir, source=source_dir))
+    clone_table(written, work_path)
+    return written
 
 
 def decrypt_customer_contacts_from(encrypted: DataFrame, scheme: str = "gcm") -> DataFrame:
@@ -81,23 +87,13 @@ def abbreviate_rep_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep_crosswalk(Tables(spark, source_dir).support_reps)
 
 
-def _catalog_hint(reps: DataFrame, small: bool | None):
-    """Broadcast hint for tables derived from the rep catalog, decided by one size check."""
-    if small is None:
-        small = reps.count() <= DEFAULT_BROADCAST_ROWS
-    return (lambda df: F.broadcast(df)) if small else (lambda df: df)
-
-
-def repair_rep_ids(credentials: DataFrame, reps: DataFrame, small_catalog: bool | None = None) -> DataFrame:
+def repair_rep_ids(credentials: DataFrame, reps: DataFrame) -> DataFrame:
     """Credentials with full rep ids: full ids stay, short ids map to their rep, others are kept.
 
-    The rep table is a small catalog; tables derived from it are broadcast
-    after one size check (``small_catalog`` passes a check already made). A
-    short id in use that belongs to two reps fails the job.
+    A short id in use that belongs to two reps fails the job.
     """
-    hint = _catalog_hint(reps, small_catalog)
-    full = hint(reps.select(F.col("repid").alias("_full")).distinct())
-    xwalk = hint(rep_crosswalk(reps).select(F.col("short_id").alias("_short"), F.col("repid").alias("_to"), "n_sharing"))
+    full = reps.select(F.col("repid").alias("_full")).distinct()
+    xwalk = rep_crosswalk(reps).select(F.col("short_id").alias("_short"), F.col("repid").alias("_to"), "n_sharing")
     c = credentials.withColumn("_id", F.rtrim(F.col("repid")))
     c = c.join(full, F.col("_id") == F.col("_full"), "left").join(
         xwalk, (F.col("_full").isNull()) & (F.col("_id") == F.col("_short")), "left"
@@ -119,14 +115,9 @@ def repair_credential_rep_ids(spark: SparkSession, source_dir: str, out_dir: str
     return rebuild_table(repaired, output_path(spark, "rep_credentials_repaired", out_dir, source=source_dir))
 
 
-def hashed_credentials(
-    credentials: DataFrame, reps: DataFrame, algo: str = "sha1", small_catalog: bool | None = None
-) -> DataFrame:
+def hashed_credentials(credentials: DataFrame, reps: DataFrame, algo: str = "sha1") -> DataFrame:
     """Repaired credentials with ``reppsk``: the hash of the secret followed by the rep's salt."""
-    small = reps.count() <= DEFAULT_BROADCAST_ROWS if small_catalog is None else small_catalog
-    repaired = repair_rep_ids(credentials, reps, small)
-    salts = _catalog_hint(reps, small)(reps.select("repid", "pskslt"))
-    return repaired.join(salts, "repid", "left").select(
+    return repair_rep_ids(credentials, reps).join(reps.select("repid", "pskslt"), "repid", "left").select(
         "repid", "reppw", salted_hash(F.col("reppw"), F.col("pskslt"), algo).alias("reppsk")
     )
 
@@ -143,9 +134,8 @@ def verify_rep_secret(spark: SparkSession, source_dir: str, candidate: str = DEF
     """Reps whose stored salted hash equals the hash of the candidate secret and their salt."""
     t = Tables(spark, source_dir)
     reps = t.support_reps
-    small = reps.count() <= DEFAULT_BROADCAST_ROWS
-    stored = hashed_credentials(t.rep_credentials, reps, small_catalog=small)
-    names = _catalog_hint(reps, small)(reps.select("repid", "repfname", "replname", "pskslt"))
+    stored = hashed_credentials(t.rep_credentials, reps)
+    names = reps.select("repid", "repfname", "replname", "pskslt")
     return (
         stored.join(names, "repid")
         .where(F.col("reppsk") == salted_hash(F.lit(candidate), F.col("pskslt")))
@@ -153,16 +143,45 @@ def verify_rep_secret(spark: SparkSession, source_dir: str, candidate: str = DEF
     )
 
 
+def fill_once(df: DataFrame, key: str, column: str, value: Column, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` with ``value`` where ``column`` is NULL, and return the written table.
+
+    A value that an earlier run wrote there for the same key is kept, so random values stay as they
+    were first drawn. The new rows are checkpointed before they replace the old table.
+    """
+    own = F.col(column)
+    if has_files(df.sparkSession, path):
+        before = df.sparkSession.read.parquet(path).groupBy(key).agg(F.max(column).alias("_before"))
+        filled = df.join(before, key, "left").withColumn(column, F.coalesce(own, F.col("_before"), value))
+        return rebuild_table(cut_lineage(filled.select(*df.columns)), path)
+    return rebuild_table(df.withColumn(column, F.coalesce(own, value)), path)
+
+
 def salt_support_reps(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every rep lacking a salt a random 32-hex-digit one; stored salts are kept.
 
     The salted table is written before it is returned, so every later hash
-    reads the same salts; a rerun over the written table changes nothing.
+    reads the same salts; a rerun changes none of them.
     """
-    reps = Tables(spark, source_dir).support_reps
-    salted = reps.select("repid", "repfname", "replname", F.coalesce(F.col("pskslt"), random_salt()).alias("pskslt"))
-    written = rebuild_table(salted, output_path(spark, "support_reps_salted", out_dir, source=source_dir))
-    return written.select("repid", "pskslt")
+    reps = Tables(spark, source_dir).support_reps.select("repid", "repfname", "replname", "pskslt")
+    path = output_path(spark, "support_reps_salted", out_dir, source=source_dir)
+    return fill_once(reps, "repid", "pskslt", random_salt(), path).select("repid", "pskslt")
+
+
+def assign_confirmation_numbers(
+    spark: SparkSession, source_dir: str, kind: str = "number", digits: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Give every customer lacking a confirmation number one, so that contact encryption loses no email.
+
+    ``number`` draws a random whole number below ``10**digits``, ``key`` writes the customer number
+    in upper-case hexadecimal. Stored numbers stay, and so do those drawn by an earlier run.
+    """
+    if kind not in ("number", "key"):
+        raise ValueError(f"unknown kind {kind!r}")
+    drawn = F.floor(F.rand() * F.lit(float(10**digits))).cast("decimal(38,0)").cast("string")
+    value = drawn if kind == "number" else F.hex(F.col("custnum").cast("long"))
+    path = output_path(spark, f"customers_numbered_{kind}_{digits}", out_dir, source=source_dir)
+    return fill_once(Tables(spark, source_dir).customers, "custnum", "confirmationnum", value, path)
 
 
 def assign_tokens(df: DataFrame, key: str, col: str, kind: str = "salt", seed: str | None = None) -> DataFrame:

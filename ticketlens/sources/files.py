@@ -12,25 +12,29 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# What the reader puts in place of a field without text or quotes; no text file holds this character.
+_MISSING = "\u0000"
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     sep: str = ",",
     header: bool = True,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text into ``schema``; a line with the wrong field count fails the job.
 
     Fields with the separator, quotes or line breaks are quoted, inner quotes
-    doubled. Empty fields load as NULL (Spark's CSV reader treats an empty
-    unquoted field as missing). Lines may end in CR LF or LF; the reader's
-    line splitting removes both. ``multi_line`` allows quoted line breaks but
-    reads each file in one task; turn it off for large files whose fields never
-    hold line breaks, so Spark splits them across tasks.
+    doubled. An empty field without quotes loads as NULL, a quoted one as empty
+    text. Lines may end in CR LF or LF; the reader's line splitting removes
+    both. Files are read in splits. ``multi_line`` allows line breaks inside
+    quotes but reads each file in one task.
     """
     return (
         spark.read.schema(schema)
@@ -40,6 +44,7 @@ def load_csv(
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("multiLine", multi_line)
+        .option("nullValue", _MISSING)
         .option("enforceSchema", True)
         .csv(path)
     )
@@ -53,6 +58,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", quote_all: bool = False)
         .option("sep", sep)
         .option("quoteAll", quote_all)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("lineSep", "\r\n")
         .option("encoding", "UTF-8")
         .csv(path)
@@ -65,16 +72,21 @@ def stamped_name(prefix: str, run_time: _dt.datetime) -> str:
 
 
 def export_csv(df: DataFrame, folder: str, prefix: str, run_time: _dt.datetime) -> str:
-    """Export a report: header line, ';' separators, every field quoted, CRLF, UTF-8.
+    """Export a report: one header line, ';' separators, every field quoted, CRLF, UTF-8.
 
+    The header is the first part file, so the parts joined in order are one report.
     The output lands in ``folder/<prefix>_yyyy_MM_dd_HH_mm_ss``. An earlier
     export with the same stamp is never overwritten: the write fails instead.
     Returns the folder written.
     """
     target = os.path.join(folder, stamped_name(prefix, run_time))
+    header = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(c).alias(c) for c in df.columns])
     (
-        df.write.mode("errorifexists")
-        .option("header", True)
+        header.unionAll(df.select(*[F.col(c).cast("string") for c in df.columns]))
+        .write.mode("errorifexists")
+        .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("sep", ";")
         .option("quoteAll", True)
         .option("quote", '"')
@@ -87,10 +99,10 @@ def export_csv(df: DataFrame, folder: str, prefix: str, run_time: _dt.datetime)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported report back under its schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+    """Read an exported report back under its schema, without its header line."""
+    texts = (
+        spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
+        .option("header", False)
         .option("sep", ";")
         .option("quote", '"')
         .option("escape", '"')
@@ -98,3 +110,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    is_header = F.lit(True)
+    for f in schema:
+        is_header = is_header & F.col(f.name).eqNullSafe(F.lit(f.name))
+    return texts.where(~is_header).select(*[F.col(f.name).cast(f.dataType) for f in schema])
