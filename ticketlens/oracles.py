@@ -1,9 +1,12 @@
 """Reference SQL for DuckDB, gathered from the job modules by query name."""
 
 from . import streaming
-from .plans import audits, calendar, complaints, directories, pairs, protection, reports, searches, timeline
+from .plans import audits, calendar, complaints, directories, followups, pairs, protection, reports, searches, timeline
 
 ORACLE_SQL: dict[str, str] = {
+    "rep_reassignment_chains": followups.REP_REASSIGNMENT_CHAINS_SQL,
+    "product_repeat_contacts": followups.PRODUCT_REPEAT_CONTACTS_SQL,
+    "manufacturer_recall_progress": followups.MANUFACTURER_RECALL_PROGRESS_SQL,
     "ticket_activity_timeline": timeline.TICKET_ACTIVITY_TIMELINE_SQL,
     "ticket_timeline_for_ticket": timeline.TICKET_TIMELINE_FOR_TICKET_SQL,
     "ticket_milestone_events": timeline.TICKET_MILESTONE_EVENTS_SQL,
