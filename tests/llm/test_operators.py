@@ -48,6 +48,27 @@ def test_near_duplicates_follow_shared_shingles(texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [0, 32])
+def test_near_duplicates_of_many_variants_match_all_pairs(texts, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    rng, base = random.Random(5), prose(11, 150).split()
+    rows = []
+    for i in range(150):  # from slightly to heavily edited, and some variants of a heavily edited one
+        text = [*(rows[-1][1].split() if i % 10 == 9 else base)]
+        for at in rng.sample(range(150), 1 if i % 10 == 9 else rng.randint(0, 7)):
+            text[at] = f"new{rng.randint(0, 10**9)}"
+        rows.append((i, " ".join(text), "a"))
+    cut = [{tuple(t.split()[i : i + 5]) for i in range(146)} for _, t, _ in rows]
+    of = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if len(cut[a] & cut[b]) >= 0.8 * len(cut[a] | cut[b]):
+                old, new = max(of[a], of[b]), min(of[a], of[b])
+                of = [new if x == old else x for x in of]
+    assert len(set(of)) > 10
+    assert [r.class_id for r in near_duplicates.near_duplicates(texts(*rows)).orderBy("doc_id").collect()] == of
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (95, 100)], "a long, b long")
     found = {r.id: r["class"] for r in near_duplicates.components(links).collect()}
