@@ -93,13 +93,13 @@ def product_comment_pattern_search(
 ) -> DataFrame:
     """Comments on tickets of listed products that match the pattern chosen for the product.
 
-    The pattern table comes from the caller and is broadcast; a NULL pattern
+    The pattern table comes from the caller; a NULL pattern
     matches any non-NULL comment text.
     """
     patterns = DEFAULT_PRODUCT_PATTERNS if patterns is None else patterns
     t = Tables(spark, source_dir)
     pat = spark.createDataFrame(list(patterns.items()), "prodcode string, _pattern string")
-    links = t.ticket_products.select("ticketnum", "prodcode").join(F.broadcast(pat), "prodcode")
+    links = t.ticket_products.select("ticketnum", "prodcode").join(pat, "prodcode")
     rows = links.join(t.ticket_assignments.select("ticketnum", "ticketrepnum"), "ticketnum").join(
         t.ticket_comments.select("ticketrepnum", "commenttext"), "ticketrepnum"
     )
