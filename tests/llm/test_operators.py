@@ -177,3 +177,14 @@ def test_main_text_by_host_consensus(spark):
     rows = [page(i, f"<h1>Head &amp; {i}</h1><p>{prose(i, 40)}<p>Last <b>bo</b>ld") for i in range(5)] + [(9, None, None), (10, "odd url", ""), (11, "https://b.example.org", "<p>plain &lt;text&gt;")]
     found = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {**{i: f"Head & {i} {prose(i, 40)} Last bold" for i in range(5)}, 9: "", 10: "", 11: "plain <text>"}
+
+
+def test_main_text_keeps_what_stands_above_the_body(spark):
+    def page(i, top, n):
+        return (i, f"https://blog.example.org/{i}", f'<body><nav>Menu</nav><div class="post">{top}<div class="entry"><p>{prose(i, n)}</p></div></div><div class="sidebar">More</div>')
+
+    top = "<h1>Head</h1><p>The lead</p>"
+    rows = [page(1, top, 400), page(2, top, 300), page(3, top, 5), *(page(i, "", 50) for i in range(4, 9))]
+    for some in (rows[:3], rows):  # most pages with a headline, and most without one
+        found = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(some, "page_id long, url string, html string")).collect()}
+        assert found == {i: ("Head The lead " if i < 4 else "") + prose(i, {1: 400, 2: 300, 3: 5}.get(i, 50)) for i in found} and len(found) == len(some)

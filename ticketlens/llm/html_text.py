@@ -132,7 +132,7 @@ def parse(page: str) -> tuple[list[tuple[str, bool]], list[_Node]]:
 
 
 def best_container(blocks: list[tuple[str, bool]], nodes: list[_Node]) -> _Node:
-    """The container with most prose: the smallest one that holds nine tenths of the page's content words.
+    """The smallest container that holds all of the page's content words, so a headline above the body counts.
 
     An ``article`` or ``main`` element wins if it holds at least a quarter.
     """
@@ -142,16 +142,22 @@ def best_container(blocks: list[tuple[str, bool]], nodes: list[_Node]) -> _Node:
     held = lambda n: sums[n.last] - sums[n.first]
     open_ = [n for n in nodes if not n.aside and held(n)]
     named = [n for n in open_ if n.tag in ("article", "main") and 4 * held(n) >= sums[-1]]
-    large = [n for n in open_ if 10 * held(n) >= 9 * sums[-1]]
-    return max(named, key=lambda n: (n.tag == "article", held(n)), default=None) or min(large, key=lambda n: (n.last - n.first, -len(n.path)), default=nodes[0])
+    whole = [n for n in open_ if held(n) == sums[-1]]
+    return max(named, key=lambda n: (n.tag == "article", held(n)), default=None) or min(whole, key=lambda n: (n.last - n.first, -len(n.path)), default=nodes[0])
 
 
 def extract(page: str | None, path: str | None) -> str:
-    """Text of the containers at ``path``, or else of the page's best one; its blocks joined by a space."""
+    """Text of the containers at ``path``, or else of the page's best one; its blocks joined by a space.
+
+    Only an ``article`` or ``main`` element tells that what lies outside is no content. Any other path is
+    widened to all of the page's content, as a page may have a headline or lead where most have none.
+    """
     if not page:
         return ""
     blocks, nodes = parse(page)
-    spans = [(n.first, n.last) for n in nodes if n.path == path and not n.aside] if path is not None else []
+    ruled = [n for n in nodes if n.path == path and not n.aside] if path is not None else []
+    named = all(n.tag in ("article", "main") for n in ruled)
+    spans = [(n.first, n.last) for n in (ruled if named else nodes[:1])]
     if not any(not aside for a, b in spans for _, aside in blocks[a:b]):
         best = best_container(blocks, nodes)
         spans = [(best.first, best.last)]
