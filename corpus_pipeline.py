@@ -25,9 +25,14 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are too short, too repetitive or mostly boilerplate of their source."""
-    rejected = quality_rules(docs.select("doc_id", "text", "source")).where(~F.col("kept")).select("doc_id")
-    return without(docs, stored(rejected, "rejected"))
+    """Leave out documents that are too short, too repetitive or mostly boilerplate of their source.
+
+    The others lose their boilerplate lines; ``n_chars`` is brought up to date.
+    """
+    kept = quality_rules(docs, texts=True).where("kept")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ticketlens.llm import decontamination, html_text, language, licenses, mixing, near_duplicates, pitman_yor, quality, rangecoder, token_counts, tokens
 
 ODD = [(900, None, None), (901, "", "a"), (902, " \n\t ", "a"), (None, "no id here", "b"), (903, "é" * 3000 + " x" * 3000, None)]
@@ -134,6 +135,16 @@ def test_quality_measures_and_boilerplate(texts):
     assert found[900].n_words == found[902].n_words == 0 and found[900].base_failed
 
 
+def test_boilerplate_lines_leave_the_texts_that_go_on(spark, texts):
+    line = "Subscribe to our letter 2024 now please thank you"
+    docs = texts(*((i, f"{prose(i, 40)}\n{line}\n\n{prose(i + 500, 40)}", "a") for i in range(60)), (100, prose(1, 70), "b"), *ODD)
+    docs = docs.withColumn("n_chars", F.length("text"))
+    found = corpus_pipeline.good_quality(spark, docs, "")
+    assert found.columns == docs.columns
+    want = {**{i: f"{prose(i, 40)}\n\n{prose(i + 500, 40)}" for i in range(60)}, 100: prose(1, 70)}
+    assert {r.doc_id: (r.text, r.n_chars) for r in found.collect()} == {i: (t, len(t)) for i, t in want.items()}
+
+
 def test_license_rules(texts):
     docs = texts((1, "x Released under the MIT License. CC-BY cc by", "a"), (2, "GNU General Public License, version 3!", "a"), (3, "ich gehe mit dir", "a"), *ODD)
     df = licenses.license_detections(docs)

@@ -65,14 +65,16 @@ def quality_rules(
     line_documents: int = 20,
     line_share: float = 0.02,
     min_left: float = 0.3,
+    texts: bool = False,
 ) -> DataFrame:
-    """Measures and verdict of every row, with all its columns.
+    """Measures and verdict of every row, with all its columns but the text.
 
     A document fails the base rule with fewer than ``min_words`` words or more than
     ``max_repeat_share`` of them in repeated windows. A line is boilerplate of its host if more than
     ``line_documents`` of the host's documents and more than ``line_share`` of them hold it. A
     document is ``depleted`` if less than ``min_left`` of its words stand in other lines. Documents
-    without a host form one host. Rows with equal ids are separate documents.
+    without a host form one host. Rows with equal ids are separate documents. With ``texts``, the text
+    stays among the columns, without its boilerplate lines.
 
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_boilerplate_words,
     base_failed, kept``.
@@ -81,7 +83,7 @@ def quality_rules(
     measured = stored(
         text_measures(docs.withColumns(own), text).withColumn(
             "_keys", F.transform(F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.struct(line_key(x).alias("k"), F.size(spaced_words(x)).alias("n")))
-        ).drop(text),
+        ).drop(*([] if texts else [text])),
         "measured",
     )
     rows = measured.select("_row", "_host", F.explode(F.array_distinct("_keys.k")).alias("_k"))
@@ -92,13 +94,16 @@ def quality_rules(
     )
     removed = (
         measured.select("_row", "_host", F.inline("_keys")).withColumnRenamed("k", "_k").join(common, ["_host", "_k"], "left_semi")
-        .groupBy("_row").agg(F.sum("n").cast("long").alias("_removed"))
+        .groupBy("_row").agg(F.sum("n").cast("long").alias("_removed"), *([F.collect_set("_k").alias("_common")] if texts else []))
     )
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     gone = F.coalesce(F.col("_removed"), F.lit(0).cast("long"))
+    ruled = measured.drop("_keys").join(removed, "_row", "left")
+    if texts:
+        own_lines = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_common", line_key(x)))
+        ruled = ruled.withColumn(text, F.when(F.col("_common").isNull(), F.col(text)).otherwise(F.array_join(own_lines, "\n"))).drop("_common")
     return (
-        measured.drop("_keys").join(removed, "_row", "left")
-        .withColumns({"n_boilerplate_words": gone, "base_failed": failed})
+        ruled.withColumns({"n_boilerplate_words": gone, "base_failed": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - gone >= min_left * F.col("n_words")))
         .drop("_row", "_host", "_removed")
     )
