@@ -135,6 +135,13 @@ def test_quality_measures_and_boilerplate(texts):
     assert found[900].n_words == found[902].n_words == 0 and found[900].base_failed
 
 
+def test_long_lines_are_boilerplate_in_large_sources_too(texts):
+    line, short = "This page was made with the free site builder", "Read more"
+    docs = texts(*((i, f"{prose(i, 60)}\n{short}\n{line}" if i < 120 else prose(i, 60), "a") for i in range(7000)))
+    found = quality.quality_rules(docs).where("n_boilerplate_words > 0").select("doc_id", "n_boilerplate_words").collect()
+    assert sorted(map(tuple, found)) == [(i, 9) for i in range(120)]
+
+
 def test_boilerplate_lines_leave_the_texts_that_go_on(spark, texts):
     line = "Subscribe to our letter 2024 now please thank you"
     docs = texts(*((i, f"{prose(i, 40)}\n{line}\n\n{prose(i + 500, 40)}", "a") for i in range(60)), (100, prose(1, 70), "b"), *ODD)

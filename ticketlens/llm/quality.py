@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ticketlens.llm.common import read, spaced_words, stored
 
 SYMBOLS = "[#*$%&|<>]"
+#: A line of so many words hardly occurs in different documents by chance.
+LONG_LINE = 5
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -64,6 +66,7 @@ def quality_rules(
     max_repeat_share: float = 0.5,
     line_documents: int = 20,
     line_share: float = 0.02,
+    long_line_documents: int = 100,
     min_left: float = 0.3,
     texts: bool = False,
 ) -> DataFrame:
@@ -71,8 +74,9 @@ def quality_rules(
 
     A document fails the base rule with fewer than ``min_words`` words or more than
     ``max_repeat_share`` of them in repeated windows. A line is boilerplate of its host if more than
-    ``line_documents`` of the host's documents and more than ``line_share`` of them hold it. A
-    document is ``depleted`` if less than ``min_left`` of its words stand in other lines. Documents
+    ``line_documents`` of the host's documents and more than ``line_share`` of them hold it. Short lines
+    coincide by chance, the more often the larger the host; those of ``LONG_LINE`` words or more don't,
+    and are boilerplate in more than ``long_line_documents`` documents, however large the host is. A document is ``depleted`` if less than ``min_left`` of its words stand in other lines. Documents
     without a host form one host. Rows with equal ids are separate documents. With ``texts``, the text
     stays among the columns, without its boilerplate lines.
 
@@ -86,11 +90,12 @@ def quality_rules(
         ).drop(*([] if texts else [text])),
         "measured",
     )
-    rows = measured.select("_row", "_host", F.explode(F.array_distinct("_keys.k")).alias("_k"))
+    rows = measured.select("_row", "_host", F.inline(F.array_distinct("_keys"))).withColumnRenamed("k", "_k")
     size = measured.groupBy("_host").agg(F.count("*").alias("_docs"))
+    many = (F.col("_in") > line_share * F.col("_docs")) | ((F.col("n") >= LONG_LINE) & (F.col("_in") > long_line_documents))
     common = (
-        rows.groupBy("_host", "_k").agg(F.count("*").alias("_in")).where(F.col("_in") > line_documents)
-        .join(size, "_host").where(F.col("_in") > line_share * F.col("_docs")).select("_host", "_k")
+        rows.groupBy("_host", "_k", "n").agg(F.count("*").alias("_in")).where(F.col("_in") > line_documents)
+        .join(size, "_host").where(many).select("_host", "_k")
     )
     removed = (
         measured.select("_row", "_host", F.inline("_keys")).withColumnRenamed("k", "_k").join(common, ["_host", "_k"], "left_semi")
