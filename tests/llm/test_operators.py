@@ -49,6 +49,18 @@ def test_near_duplicates_follow_shared_shingles(texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def classes_by_all_pairs(rows):
+    """For each text, the first one that it is linked to, directly or by others."""
+    cut = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for _, t, _ in rows]
+    of = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if len(cut[a] & cut[b]) >= 0.8 * len(cut[a] | cut[b]):
+                old, new = max(of[a], of[b]), min(of[a], of[b])
+                of = [new if x == old else x for x in of]
+    return of
+
+
 @pytest.mark.parametrize("crowd", [0, 32])
 def test_near_duplicates_of_many_variants_match_all_pairs(texts, monkeypatch, crowd):
     monkeypatch.setattr(near_duplicates, "CROWD", crowd)
@@ -59,17 +71,23 @@ def test_near_duplicates_of_many_variants_match_all_pairs(texts, monkeypatch, cr
         for at in rng.sample(range(150), 1 if i % 10 == 9 else rng.randint(0, 7)):
             text[at] = f"new{rng.randint(0, 10**9)}"
         rows.append((i, " ".join(text), "a"))
-    cut = [{tuple(t.split()[i : i + 5]) for i in range(146)} for _, t, _ in rows]
-    of = list(range(150))
-    for a in range(150):
-        for b in range(a):
-            if len(cut[a] & cut[b]) >= 0.8 * len(cut[a] | cut[b]):
-                old, new = max(of[a], of[b]), min(of[a], of[b])
-                of = [new if x == old else x for x in of]
+    of = classes_by_all_pairs(rows)
     assert len(set(of)) > 10
     assert [r.class_id for r in near_duplicates.near_duplicates(texts(*rows)).orderBy("doc_id").collect()] == of
 
 
+def test_near_duplicates_of_short_texts_match_all_pairs(texts):
+    made = []
+    for n in range(8, 21):
+        for seed in range(6):
+            text = prose(100 * n + seed, n)
+            made += [text, f"{text} more" if seed % 2 else f"{text.rsplit(' ', 1)[0]} changed"]
+    rows = [(i, text, "a") for i, text in enumerate(made)]
+    of = classes_by_all_pairs(rows)
+    assert 70 < len(set(of)) < 130
+    assert [r.class_id for r in near_duplicates.near_duplicates(texts(*rows)).orderBy("doc_id").collect()] == of
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (95, 100)], "a long, b long")
     found = {r.id: r["class"] for r in near_duplicates.components(links).collect()}

@@ -10,6 +10,7 @@ with each other; that joins most groups to one class. Texts of groups that still
 classes are compared where they share one of their rarest shingles, as all like texts do, or, if very
 many share it, where they differ from one original in the same places. So no link between different
 texts is lost, and neither a passage that very many texts hold nor a large class brings all pairs.
+Short texts have too few shingles for sketches to agree, so all of them are compared in this way.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.common import LETTERS, hashed_words, mix, read, slices, stored
 
-#: Words in a shingle, shingles in a sketch, and sketches: texts at 0.8 miss each other about once in 1,500 times.
+#: Words in a shingle, shingles in a sketch, and sketches: long texts at 0.8 miss each other about once in 1,500 times.
 SHINGLE, SAMPLE, SKETCHES = 5, 8, 40
+#: Texts of up to so many shingles also meet by their rarest shingles, whether they share a sketch or not.
+SHORT = 60
 #: Texts of each group of candidates that all others of the group are compared with.
 LEADERS = 4
 #: More texts than this that share a rare shingle are compared by their differences from one of them.
@@ -265,12 +268,14 @@ def near_duplicates(
     groups = stored(groups.withColumn("place", F.row_number().over(order)), "groups")
     lead = groups.where(F.col("place") <= LEADERS).select("key", F.col("rep").alias("b"))
     pairs = groups.join(lead, "key").where("rep != b").select(F.least("rep", "b").alias("a"), F.greatest("rep", "b").alias("b"))
-    sequences = _sequences(docs, groups.select(F.col("rep").alias("doc_id")).distinct(), size)
+    short = reps.where(F.col("n_words") < size + SHORT).select("rep")
+    sequences = _sequences(docs, groups.select(F.col("rep").alias("doc_id")).unionAll(short).distinct(), size)
     links = _alike(pairs.distinct(), sequences, least)
     classes = stored(components(links), "classes")
     member = groups.join(classes.withColumnRenamed("id", "rep"), "rep", "left").withColumn("class", F.coalesce("class", "rep"))
     mixed = member.where(F.col("n") > LEADERS + 1).groupBy("key").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
-    rest = stored(member.join(mixed, "key", "left_semi").select("rep", "class").distinct(), "rest")
+    short = short.join(classes.withColumnRenamed("id", "rep"), "rep", "left").select("rep", F.coalesce("class", "rep").alias("class"))
+    rest = stored(member.join(mixed, "key", "left_semi").select("rep", "class").unionAll(short).distinct(), "rest")
     if not rest.isEmpty():
         ends = links.select(F.col("a").alias("id")).unionAll(links.select(F.col("b").alias("id"))).groupBy("id").count()
         hubs = ends.join(classes, "id").groupBy(F.col("class").alias("largest")).agg(F.max(F.struct("count", "id"))["id"].alias("pivot"))
