@@ -135,6 +135,14 @@ def test_mix_meets_its_targets(texts):
     assert mixed.columns == docs.columns and mixed.agg(F.sum(mixing.word_count("text"))).first()[0] == sum(r.taken for r in rows)
 
 
+def test_mix_cuts_only_documents_at_the_ends_of_a_run(texts):
+    docs = texts(*((i, prose(i, 400), "abcdef"[i % 6]) for i in range(240)))
+    of = {r.doc_id: r.text for r in docs.collect()}
+    mixed = mixing.mix_sources(docs).collect()
+    assert all(r.text in of[r.doc_id] for r in mixed)
+    assert len(mixed) > 240 and sum(r.text != of[r.doc_id] for r in mixed) <= 2 * 6
+
+
 def test_language_model_knows_its_texts(texts):
     docs = texts(*((i, prose(i % 20, 60), "a") for i in range(100)), *ODD)
     rows = pitman_yor.text_scores(docs, F.col("doc_id") % 5 == 0).collect()

@@ -4,8 +4,9 @@ Seats of a parliament and blocks of a training mix pose the same question: whole
 proportion to given weights. Every source is dealt into shards of similar size by a hash of the
 document, and every shard is cut into blocks of equally many words. The Sainte-Lague method - the
 next seat goes to whoever has the highest quotient of votes over 2 x seats + 1 - gives each
-source its number of blocks, and each of its shards a share of them. Inside a shard a seeded
-permutation picks which blocks are taken; when all are, a second round begins.
+source its number of blocks, and each of its shards a share of them. A shard's documents are in a
+seeded random order, and one run of neighbouring blocks is taken from a seeded start on, past the end
+to the beginning; when all are, a second round begins. So only documents at the ends of a run are cut.
 
 Texts are read once, to count words. All else works on a slim table of sizes; no group is larger
 than a shard, however large its source.
@@ -23,8 +24,6 @@ from pyspark.sql.types import ArrayType, StringType
 from ticketlens.llm.common import read, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Step of the permutation of a shard's blocks: a prime above their number, so that it reaches all.
-STEP = 15_485_863
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total: float, most: float) -> DataFrame:
@@ -101,7 +100,7 @@ def mix_shares(
     order = Window.partitionBy("_shard").orderBy(place, "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     df = dealt.withColumn("_before", F.coalesce(F.sum("size").over(order), F.lit(0))).join(quotas, "_shard", "left")
     q, n, before, size = F.col("_quota"), F.col("_blocks"), F.col("_before"), F.col("size")
-    drawn = lambda b: F.pmod(b * STEP + F.col("_first"), n) < q % n
+    drawn = lambda b: F.pmod(b + F.col("_first"), n) < q % n
     span = lambda b: F.struct(
         F.greatest(b * block_words - before, F.lit(0)).alias("a"),
         F.least((b + 1) * block_words - before, size).alias("b"),
@@ -121,7 +120,7 @@ def word_count(text: str) -> Column:
 
 @F.pandas_udf(ArrayType(StringType()))
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """For each round of the mix, the text's words that it takes, with the white space between them."""
+    """For each round of the mix, the runs of the text's words that it takes, with the white space between them."""
 
     def rounds(text, spans):
         ends, out = [m.span() for m in re.finditer(WORD, text or "")], []
@@ -133,14 +132,14 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
                 elif s["times"] >= k:
                     runs.append([s["a"], s["b"]])
             whole = runs == [[0, len(ends)]]
-            out.append(text if whole else "\n".join(text[ends[a][0] : ends[b - 1][1]] for a, b in runs))
+            out += [text] if whole else [text[ends[a][0] : ends[b - 1][1]] for a, b in runs]
         return out
 
     return pd.Series([rounds(t, s) for t, s in zip(texts, spans)])
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed texts, in the columns of ``docs``: a row for each round that takes words of a document.
+    """The mixed texts, in the columns of ``docs``: a row for each run of words that a round takes of a document.
 
     ``docs`` has ``doc_id, source, text``; a column ``n_chars`` is brought up to date. Documents of
     which the mix takes nothing have no row. Options are those of mix_shares.
