@@ -186,6 +186,16 @@ def test_license_rules(texts):
     assert [d.first for d in df.where("doc_id = 1").first().found if d.base] == [6, 8]
 
 
+def test_licenses_by_short_forms_and_identifiers(texts):
+    want = {
+        "Licensed under the GPLv3": "gpl-3.0", "see GPLv2": "gpl-2.0", "licensed under the GPL": "gpl", "under LGPLv3": "lgpl-3.0", "released under the ISC license": "isc",
+        **{f"SPDX-License-Identifier: {x}": x.lower() for x in ("LGPL-2.1", "AGPL-3.0", "MPL-2.0", "EPL-2.0", "ISC", "BSD-3-Clause", "GPL-2.0", "Apache-2.0", "MIT")},
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa", "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+    }
+    found = licenses.license_detections(texts(*((i, text, "a") for i, text in enumerate(want)))).orderBy("doc_id").collect()
+    assert [{d.label for d in r.kept} for r in found] == [{label} for label in want.values()]
+
+
 def test_languages_by_letters(spark, texts):
     make = lambda letters, seed: " ".join("".join(random.Random(seed * 99 + i).choices(letters, k=5)) for i in range(60))
     docs = texts(*((i, make("abcde" if i % 2 else "vwxyz", i), "odd" if i % 2 else "even") for i in range(40)))

@@ -1,7 +1,7 @@
 """Scan texts for licences with ordered signature rules.
 
-A rule is a pattern over a text's normalised words, with a keyword that must occur for the pattern
-to be tried at all, and a priority. Where detections overlap, one that lies inside another of equal
+A rule is a pattern over a text's normalised words, with a keyword - the beginning of a word or words that
+every match holds - that must occur for the pattern to be tried at all, and a priority. Where detections overlap, one that lies inside another of equal
 or higher priority is suppressed: "released under the GNU General Public License version 3" is one
 grant of that licence, and no mention of an earlier version.
 
@@ -18,32 +18,54 @@ from ticketlens.llm.common import read
 #: Phrases whose every place counts, whatever else is found there, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: SPDX identifiers in normalised words, and their labels. Creative Commons versions are left out.
+SPDX = {
+    name.replace("-", " ").replace(".", " ").lower(): name.lower()
+    for name in (
+        "MIT MIT-0 Apache-1.0 Apache-1.1 Apache-2.0 0BSD BSD-1-Clause BSD-2-Clause BSD-3-Clause BSD-4-Clause ISC Zlib MPL-1.0 MPL-1.1 MPL-2.0"
+        " EPL-1.0 EPL-2.0 CPL-1.0 CDDL-1.0 CDDL-1.1 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 AGPL-1.0 AGPL-3.0 GFDL-1.1 GFDL-1.2 GFDL-1.3"
+        " CC0-1.0 CC-BY CC-BY-SA CC-BY-NC CC-BY-ND CC-BY-NC-SA CC-BY-NC-ND ODbL-1.0 Artistic-1.0 Artistic-2.0 OFL-1.0 OFL-1.1 WTFPL Unlicense"
+        " EUPL-1.1 EUPL-1.2 OSL-3.0 AFL-3.0 MS-PL MS-RL NCSA PostgreSQL PSF-2.0 Python-2.0 UPL-1.0 BUSL-1.1 SSPL-1.0 Elastic-2.0"
+    ).split()
+} | {"bsl 1 0": "boost-1.0"}
+
 #: Licence names in normalised words: label, keyword, pattern. "x 2 0" is "X 2.0".
 NAMES = [
-    ("mit", "mit", "mit(?: license)?"),
+    ("mit", "mit ", "mit(?: license)?"),
     ("apache-1.1", "apache", "apache(?: software)? license(?: version)? 1(?: 1)?"),
     ("apache-2.0", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache", "apache", "apache(?: software)? license"),
     ("bsd-2-clause", "bsd", "(?:2 clause|simplified|freebsd) bsd(?: license)?|bsd 2 clause(?: license)?"),
     ("bsd-3-clause", "bsd", "(?:3 clause|new|modified|revised) bsd(?: license)?|bsd 3 clause(?: license)?"),
     ("bsd", "bsd", "bsd(?: style)?(?: license)?"),
-    ("isc", "isc", "isc license"),
+    ("isc", "isc ", "isc(?: license)?"),
     ("zlib", "zlib", "zlib(?: libpng)?(?: license)?"),
     ("boost-1.0", "boost", "boost software license(?: version)?(?: 1 0)?"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version)? 1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version)?(?: 2 0)?"),
+    ("mpl-1.1", "mpl", "mpl(?: version)? ?v?1 1"),
+    ("mpl-2.0", "mpl", "mpl(?: version)? ?v?2(?: 0)?"),
+    ("epl-1.0", "epl", "epl(?: license)?(?: version)? ?v?1(?: 0)?"),
+    ("epl-2.0", "epl", "epl(?: license)?(?: version)? ?v?2(?: 0)?"),
     ("epl-1.0", "eclipse", "eclipse public license(?: version| v)? 1(?: 0)?"),
     ("epl-2.0", "eclipse", "eclipse public license(?: version| v)?(?: 2(?: 0)?)?"),
-    ("cddl-1.0", "distribution", "common development and distribution license(?: version)?(?: 1 0)?"),
+    ("cddl-1.0", "cddl", "cddl(?: version)?(?: ?v?1 0)?"),
+    ("cddl-1.0", "common development", "common development and distribution license(?: version)?(?: 1 0)?"),
     ("lgpl-2.1", "gnu", "gnu (?:lesser|library) general public license(?: version| v)? 2(?: 1)?"),
     ("lgpl-3.0", "gnu", "gnu lesser general public license(?: version| v)? 3(?: 0)?"),
-    ("lgpl", "gnu", "gnu (?:lesser|library) general public license|gnu lgpl"),
+    ("lgpl", "gnu", "gnu (?:lesser|library) general public license"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl(?: version)? ?v?2(?: 1)?"),
+    ("lgpl-3.0", "lgpl", "(?:gnu )?lgpl(?: version)? ?v?3(?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("agpl-3.0", "agpl", "(?:gnu )?agpl(?: version)?(?: ?v?3(?: 0)?)?"),
     ("agpl-3.0", "affero", "(?:gnu )?affero general public license(?: version| v)?(?: 3(?: 0)?)?"),
     ("gpl-2.0", "general public", "(?:gnu )?general public license(?: version| v)? 2(?: 0)?"),
     ("gpl-3.0", "general public", "(?:gnu )?general public license(?: version| v)? 3(?: 0)?"),
     ("gpl-2.0", "gpl", "(?:gnu )?gpl(?: version)? ?v?2(?: 0)?"),
     ("gpl-3.0", "gpl", "(?:gnu )?gpl(?: version)? ?v?3(?: 0)?"),
-    ("gfdl-1.3", "documentation", "gnu free documentation license(?: version)?(?: 1 \\\\d)?"),
+    ("gpl", "general public", "(?:gnu )?general public license"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gfdl-1.3", "gnu free documentation", "gnu free documentation license(?: version)?(?: 1 \\\\d)?"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
     ("cc-by-nc-nd", "cc by nc nd", "cc by nc nd(?: \\\\d \\\\d)?"),
     ("cc-by-nc-sa", "cc by nc sa", "cc by nc sa(?: \\\\d \\\\d)?"),
@@ -63,9 +85,8 @@ NAMES = [
     ("public-domain", "public domain", "public domain"),
     ("proprietary", "proprietary", "proprietary(?: and confidential)?"),
 ]
-#: Ways to name a licence, from the surest on: priority, words before the name.
+#: Ways to name a licence, from the surest on: priority, words before the name. Surest of all are SPDX tags.
 WAYS = [
-    (1, "spdx license identifier "),
     (2, "(?:dual )?licensed under (?:the )?(?:terms of the )?"),
     (2, "released (?:under|into) (?:the )?(?:terms of the )?"),
     (2, "distributed under (?:the )?(?:terms of the )?"),
@@ -76,6 +97,7 @@ WAYS = [
 ]
 #: How sure a priority is.
 SURE = {1: 1.0, 2: 0.9, 3: 0.6}
+TAG = "spdx license identifier "
 _BREAK, _END = "\x01", "\x02"
 
 
@@ -83,15 +105,12 @@ def _rules() -> Column:
     quote = lambda s: "'" + s.replace("'", "''") + "'"
     # a bare name says little without the word "license", where it can have it: "mit" is German, too
     bare = lambda name: name.replace("(?: license)?", " license")
-    rows = [
-        f"named_struct('keyword', {quote(' ' + keyword + ' ' if not lead else ' ' + keyword)}, 'pattern', {quote(f' {lead}(?:{name if lead else bare(name)})(?= )')}, 'label', {quote(label)}, 'priority', {priority}, 'base', false)"
-        for priority, lead in WAYS
-        for label, keyword, name in NAMES
-    ]
-    rows += [
-        f"named_struct('keyword', {quote(f' {p} ')}, 'pattern', {quote(f' {p}(?= )')}, 'label', {quote(label)}, 'priority', 3, 'base', true)"
-        for p, label in PHRASES.items()
-    ]
+    rule = lambda keyword, pattern, label, priority, base="false": (
+        f"named_struct('keyword', {quote(f' {keyword}')}, 'pattern', {quote(f' {pattern}(?= )')}, 'label', {quote(label)}, 'priority', {priority}, 'base', {base})"
+    )
+    rows = [rule(f"{TAG}{name}", f"{TAG}{name}", label, 1) for name, label in SPDX.items()]
+    rows += [rule(keyword, f"{lead}(?:{name if lead else bare(name)})", label, priority) for priority, lead in WAYS for label, keyword, name in NAMES]
+    rows += [rule(f"{p} ", p, label, 3, "true") for p, label in PHRASES.items()]
     return F.expr(f"array({', '.join(rows)})")
 
 
@@ -122,10 +141,10 @@ def license_detections(docs: DataFrame, text: str = "text") -> DataFrame:
     texts have no words. Words are compared without case.
     """
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), F.lit(" "))
-    keys = sorted({k.split()[0] for _, k, _ in NAMES} | {p.split()[0] for p in PHRASES})
+    keys = sorted({k for _, k, _ in NAMES} | {f"{p} " for p in PHRASES} | {TAG})
     df = docs.withColumn("_words", words)
     w = F.col("_words")
-    some = w.rlike(f" (?:{'|'.join(keys)}) ")
+    some = w.rlike(f" (?:{'|'.join(keys)})")
     rules = F.filter(_rules(), lambda r: w.contains(r["keyword"]))
     found = F.flatten(F.transform(rules, lambda r: _places(w, r)))
     df = df.withColumn("found", F.when(some, found))
