@@ -152,6 +152,22 @@ def test_language_model_knows_its_texts(texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("discount", [0.5, 0.8])
+def test_tables_are_the_mean_over_all_seatings(discount):
+    weights, sizes = np.array([0.01, 0.3, 5, 60, 3000]), [1, 2, 7, 100, 101, 600]
+    ways, want = np.array([0.0]), {}  # logarithm of the seatings of n customers by number of tables
+    for n in range(1, 601):
+        with np.errstate(divide="ignore"):
+            joins = np.log(np.maximum(n - 1 - discount * np.arange(n), 0) * (np.arange(n) > 0))
+        ways = np.logaddexp(np.append(ways + joins, -np.inf), np.append(-np.inf, ways))
+        if n in sizes:
+            p = ways + np.log(weights)[:, None] * np.arange(n + 1)
+            p = np.exp(p - p.max(1, keepdims=True))
+            want[n] = (p * np.arange(n + 1)).sum(1) / p.sum(1)
+    for n in sizes:
+        assert pitman_yor.seat(np.full(5, n), weights, discount) == pytest.approx(want[n], rel=0.01)
+
+
 def test_quality_measures_and_boilerplate(texts):
     line = "Subscribe to our letter 2024 now please thank you"
     docs = texts(*((i, f"{prose(i, 70)}\n{line}", "a") for i in range(60)), (100, f"{line}\n" * 3 + prose(1, 5), "a"), (101, "\n".join([prose(2, 30)] * 3), "b"), *ODD)
