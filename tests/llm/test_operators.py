@@ -152,6 +152,12 @@ def test_language_model_knows_its_texts(texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_does_not_depend_on_segments(texts):
+    docs = texts(*((i, f"{prose(i % 9, 30)} of the {'of the ' * (i % 40)}", "a") for i in range(200)))
+    one, many = ({r.doc_id: r.score for r in pitman_yor.text_scores(docs.repartition(n, "doc_id"), F.lit(False)).collect()} for n in (1, 6))
+    assert one == pytest.approx(many, rel=1e-5)
+
+
 @pytest.mark.parametrize("discount", [0.5, 0.8])
 def test_tables_are_the_mean_over_all_seatings(discount):
     weights, sizes = np.array([0.01, 0.3, 5, 60, 3000]), [1, 2, 7, 100, 101, 600]
