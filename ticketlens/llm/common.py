@@ -49,9 +49,10 @@ def spaced_words(text: Column) -> Column:
 
 
 def folding(is_word) -> np.ndarray:
-    """Byte table: A-Z to lower case, bytes outside words to 0."""
+    """Byte table: A-Z to lower case, bytes outside words to 0, and NUL in words to a byte that UTF-8 never has."""
     low = np.arange(256, dtype=np.uint8)
     low[65:91] += 32
+    low[0] = 255
     return np.where([is_word(c) for c in range(256)], low, 0).astype(np.uint8)
 
 
@@ -88,7 +89,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hashed_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of a column of texts, and the number of words of each text.
+    """64-bit hashes of all words of a column of texts, and the number of words of each text; see located_words."""
+    _, offsets, words, first, _ = located_words(texts, table)
+    return words, np.diff(np.searchsorted(first, offsets))
+
+
+def located_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The bytes of a column of texts, where each text starts and the last ends, 64-bit hashes of all words, and their bounds.
 
     Words are runs of bytes that ``table`` maps to a value other than 0, compared after that
     mapping. Equal words have equal hashes in every process. Works through the column's bytes in
@@ -98,11 +105,12 @@ def hashed_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nda
     spaced = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), none), none, gap)
     n = len(spaced)
     if n == 0:
-        return np.empty(0, np.uint64), np.zeros(0, np.int64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint8), np.zeros(1, np.int64), none.view(np.uint64), none, none
     offsets = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset : spaced.offset + n + 1]
     data = np.frombuffer(spaced.buffers()[2], np.uint8)
     values = _byte_values()
-    at, end, hashes, starts = int(offsets[0]), int(offsets[-1]), [], []
+    at, end, hashes, starts, ends = int(offsets[0]), int(offsets[-1]), [], [], []
     while at < end:
         size = _CHUNK
         while True:
@@ -120,9 +128,9 @@ def hashed_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.nda
         np.cumsum(values[low] * up[: len(low)], out=sums[1:])
         hashes.append(mix((sums[last] - sums[first]) * down[np.minimum(first, len(down) - 1)] + (last - first).astype(np.uint64)))
         starts.append(first + at)
+        ends.append(last + at)
         at += len(low)
-    words, where = np.concatenate(hashes), np.concatenate(starts)
-    return words, np.diff(np.searchsorted(where, offsets))
+    return data, offsets, *map(np.concatenate, (hashes, starts, ends))
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int) -> list[pa.RecordBatch]:
