@@ -30,7 +30,7 @@ def plain_collapse(words, runs):
 
 def made_up_texts():
     draw = random.Random(7)
-    for n in [0, 1, 23, 24, 25, 48, 100, 300] * 12:
+    for n in [0, 1, 23, 24, 25, 48, 100, 300] * 40:
         kinds = draw.choice([1, 2, 3, 60])
         words = [f"w{draw.randrange(kinds)}" for _ in range(n)]
         for _ in range(draw.randrange(3) if n > 30 else 0):
