@@ -1,7 +1,9 @@
 """Reference SQL for DuckDB, gathered from the job modules by query name."""
 
 from . import streaming
-from .plans import audits, calendar, complaints, directories, followups, pairs, protection, reports, searches, timeline
+from .plans import (
+    audits, calendar, comments, complaints, directories, followups, matching, pairs, protection, reports, searches, timeline, usage, warehouse,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "rep_reassignment_chains": followups.REP_REASSIGNMENT_CHAINS_SQL,
@@ -87,4 +89,16 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_ticket_timeline": streaming.STREAMING_TICKET_TIMELINE_SQL,
     "streaming_hourly_comment_counts": streaming.STREAMING_HOURLY_COMMENT_COUNTS_SQL,
     "rep_first_response_by_priority": reports.REP_FIRST_RESPONSE_BY_PRIORITY_SQL,
+    "product_ticket_dates_and_times": reports.PRODUCT_TICKET_DATES_AND_TIMES_SQL,
+    "complete_complaint_addresses": complaints.COMPLETE_COMPLAINT_ADDRESSES_SQL,
+    "apply_complaint_corrections": complaints.APPLY_COMPLAINT_CORRECTIONS_SQL,
+    "complaint_volume_cube": complaints.COMPLAINT_VOLUME_CUBE_SQL,
+    "unused_subtrees": directories.UNUSED_SUBTREES_SQL,
+    "build_ticket_fact": warehouse.BUILD_TICKET_FACT_SQL,
+    "rep_holding_at_comment": comments.REP_HOLDING_AT_COMMENT_SQL,
+    "comment_storms": comments.COMMENT_STORMS_SQL,
+    "similar_past_tickets": matching.SIMILAR_PAST_TICKETS_SQL,
+    "unmatched_product_names": matching.UNMATCHED_PRODUCT_NAMES_SQL,
+    "product_customer_overlap": usage.PRODUCT_CUSTOMER_OVERLAP_SQL,
+    "recall_status_periods": followups.RECALL_STATUS_PERIODS_SQL,
 }

@@ -7,17 +7,24 @@ under the table root (see ``ticketlens.sources.storage``) and return the
 written table.
 """
 
-from . import audits, calendar, comment_store, complaints, directories, pairs, protection, reports, searches, timeline
+from . import (
+    audits, calendar, comment_store, comments, complaints, directories, followups, matching, pairs, protection, reports, searches, timeline, usage, warehouse,
+)
 
 __all__ = [
     "audits",
     "calendar",
     "comment_store",
+    "comments",
     "complaints",
     "directories",
+    "followups",
+    "matching",
     "pairs",
     "protection",
     "reports",
     "searches",
     "timeline",
+    "usage",
+    "warehouse",
 ]

@@ -22,8 +22,10 @@ from ..functions.text import (
     normalize_clock,
     nullify,
 )
+from ..operators.components import connected_components
+from ..operators.maintenance import update_from_join
 from ..operators.ranking import prefix_bucket, row_numbers
-from ..sources.storage import output_path, rebuild_table
+from ..sources.storage import cut_lineage, output_path, rebuild_table
 from ..sources.tables import COMPLAINT_COLUMNS, Tables
 
 # Columns whose sentinel values ('None', '', blanks) mean "missing".
@@ -153,6 +155,86 @@ def assign_complaint_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return numbered.select(F.col("row_id").cast("long").alias("row_id"), "ticket_id", "ticket_created")
 
 
+def complete_addresses(cleaned: DataFrame) -> DataFrame:
+    """Sanitised complaints with missing states, zips and cities filled in where the data leave no doubt.
+
+    A missing state or zip comes from the row's own location. A missing city comes from the rows with
+    the same state and zip, if all cities there agree. Values already present never change.
+    """
+    located = F.col("location").rlike(STATE_ZIP_COORDS_PATTERN)
+    placed = cleaned.withColumns({
+        "state": F.coalesce("state", F.when(located, F.left("location", F.lit(2)))),
+        "zip": F.coalesce("zip", F.when(located, F.substring("location", 4, 5))),
+    })
+    cities = placed.where("state IS NOT NULL AND zip IS NOT NULL AND city IS NOT NULL")
+    cities = cities.groupBy("state", "zip").agg(F.min("city").alias("_city"), F.max("city").alias("_last"))
+    # Only rows that lack a city meet the lookup, so neither full rows nor NULL keys pile up in one task.
+    lacking = F.col("city").isNull() & F.col("state").isNotNull() & F.col("zip").isNotNull()
+    filled = placed.where(lacking).join(cities.where("_city = _last"), ["state", "zip"], "left").withColumn("city", F.col("_city"))
+    return placed.where(~lacking).select(*COMPLAINT_COLUMNS).unionByName(filled.select(*COMPLAINT_COLUMNS))
+
+
+def complete_complaint_addresses(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sanitised complaints with their addresses completed, see complete_addresses."""
+    completed = complete_addresses(sanitize(Tables(spark, source_dir).complaints_import))
+    return rebuild_table(completed, output_path(spark, "complaints_completed", out_dir, source=source_dir))
+
+
+def complaint_number_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phone numbers that complaints tie together, directly or through others, to reveal campaigns behind changing numbers.
+
+    A complaint links its caller ID with the business number it advertises. Each number comes with the least
+    number of its group, the size of the group and the complaints that name any of its numbers.
+    """
+    c = Tables(spark, source_dir).complaints_import
+    rows = c.select("ticket_id", nullify("caller_id_number").alias("a"), nullify("advertiser_business_number").alias("b")).distinct()
+    groups = connected_components(rows.select("a", "b"))
+    numbers = rows.select(F.explode(F.array("a", "b")).alias("number")).where("number IS NOT NULL").distinct()
+    numbers = numbers.join(groups, F.col("number") == F.col("node"), "left")
+    numbers = cut_lineage(numbers.select("number", F.coalesce("component", "number").alias("group_number")))
+    named = rows.select("ticket_id", F.coalesce("a", "b").alias("number")).join(numbers, "number")  # both numbers are of one group
+    complaints = named.select("group_number", "ticket_id").distinct().groupBy("group_number").agg(F.count("ticket_id").alias("n_complaints"))
+    sizes = numbers.groupBy("group_number").agg(F.count("*").alias("n_numbers"))
+    return numbers.join(sizes, "group_number").join(complaints, "group_number").select("number", "group_number", "n_numbers", "n_complaints")
+
+
+# How the issue of a corrected delivery ends.
+CORRECTION_MARK = " (corrected)"
+
+
+def apply_complaint_corrections(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the import with corrected issues copied into the complaints they correct.
+
+    Complaints without a correction keep their issue, as do those whose corrections disagree; these
+    corrections are set aside in a quarantine table. A correction without an original stands for itself.
+    """
+    rows = Tables(spark, source_dir).complaints_import.distinct()
+    corrects = F.coalesce(F.endswith("issue", F.lit(CORRECTION_MARK)), F.lit(False))
+    originals, corrections = rows.where(~corrects), rows.where(corrects)
+    issues = corrections.groupBy("ticket_id").agg(F.min("issue").alias("issue"), F.max("issue").alias("_last"))
+    agreed = issues.where("issue = _last").select("ticket_id", "issue")
+    corrected = update_from_join(originals, agreed, ["ticket_id"], {"issue": "issue"})
+    alone = corrections.join(originals.select("ticket_id"), "ticket_id", "left_anti").select(*COMPLAINT_COLUMNS)
+    disputed = corrections.join(issues.where("issue <> _last").select("ticket_id"), "ticket_id", "left_semi").select(*COMPLAINT_COLUMNS)
+    rebuild_table(disputed, output_path(spark, "complaint_corrections_disputed", out_dir, source=source_dir))
+    return rebuild_table(corrected.unionByName(alone).distinct(), output_path(spark, "complaints_corrected", out_dir, source=source_dir))
+
+
+def complaint_volume_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct complaints per month of creation, state and issue, with all subtotals.
+
+    ``all_months``, ``all_states`` and ``all_issues`` tell a row that sums over a column from one where the value is missing.
+    """
+    c = sanitize(Tables(spark, source_dir).complaints_import)
+    day = F.when(F.col("date_created").rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.col("date_created").try_cast("date"))
+    c = c.select("ticket_id", F.trunc(day, "month").alias("month"), "state", "issue").distinct()
+    totals = c.cube("month", "state", "issue").agg(
+        *[(F.grouping(col) == 1).alias(name) for col, name in (("month", "all_months"), ("state", "all_states"), ("issue", "all_issues"))],
+        F.count_distinct("ticket_id").alias("n_complaints"),
+    )
+    return totals
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views by name.
 
 
@@ -218,3 +300,25 @@ SELECT d.*, CASE WHEN n.n = 1 THEN 'ok' ELSE 'conflict' END AS status FROM d JOI
 
 ASSIGN_COMPLAINT_IDS_SQL = """
 SELECT row_number() OVER (ORDER BY ticket_created, ticket_id) AS row_id, ticket_id, ticket_created FROM complaints_import"""
+
+COMPLETE_COMPLAINT_ADDRESSES_SQL = f"""
+WITH s AS ({SANITIZE_COMPLAINTS_IMPORT_SQL}),
+p AS (SELECT * REPLACE (coalesce(state, CASE WHEN ok THEN location[1:2] END) AS state, coalesce(zip, CASE WHEN ok THEN location[4:8] END) AS zip)
+      FROM (SELECT *, coalesce(regexp_matches(location, '{STATE_ZIP_COORDS_PATTERN}'), false) AS ok FROM s)),
+c AS (SELECT state, zip, min(city) AS only_city FROM p WHERE city IS NOT NULL GROUP BY state, zip HAVING count(DISTINCT city) = 1)
+SELECT {", ".join("coalesce(p.city, c.only_city) AS city" if c == "city" else "p." + c for c in COMPLAINT_COLUMNS)}
+FROM p LEFT JOIN c ON p.state = c.state AND p.zip = c.zip"""
+
+APPLY_COMPLAINT_CORRECTIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM complaints_import), c AS (SELECT * FROM d WHERE ends_with(issue, '{CORRECTION_MARK}')),
+o AS (SELECT * FROM d WHERE NOT ends_with(issue, '{CORRECTION_MARK}')),
+a AS (SELECT ticket_id, min(issue) AS new_issue FROM c GROUP BY ticket_id HAVING count(DISTINCT issue) = 1)
+SELECT o.* REPLACE (coalesce(new_issue, issue) AS issue) FROM o LEFT JOIN a USING (ticket_id)
+UNION SELECT * FROM c WHERE ticket_id NOT IN (SELECT ticket_id FROM o)"""
+
+COMPLAINT_VOLUME_CUBE_SQL = f"""
+WITH s AS ({SANITIZE_COMPLAINTS_IMPORT_SQL}),
+m AS (SELECT ticket_id, state, issue, date_trunc('month', CASE WHEN regexp_matches(date_created, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+        THEN TRY_CAST(date_created AS DATE) END)::DATE AS month FROM s)
+SELECT month, state, issue, grouping(month) = 1 AS all_months, grouping(state) = 1 AS all_states, grouping(issue) = 1 AS all_issues,
+  count(DISTINCT ticket_id) AS n_complaints FROM m GROUP BY CUBE (month, state, issue)"""

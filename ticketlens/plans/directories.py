@@ -9,12 +9,12 @@ directories. The jobs compare the two lists with joins on exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import DRIVE_ROOT_PATTERN, dir_of
 from ..operators.hierarchy import Expansion, expand_paths, full_paths
-from ..sources.storage import output_path, rebuild_table
+from ..sources.storage import cut_lineage, output_path, rebuild_table
 from ..sources.tables import SCHEMAS, Tables
 from ..sources.files import load_csv
 
@@ -121,6 +121,33 @@ def known_dirs_right_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return paths.join(known_dir_list(t.product_import), "dir_path", "right").select("dir_path", "node_id")
 
 
+def with_ancestors(path: Column) -> Column:
+    """A path and every path it lies beneath, shortest first."""
+    parts = F.split(path, "/")
+    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+
+
+def unused_subtrees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The highest directories beneath which no source or patch file of the import sits, with the nodes beneath them.
+
+    A file's directory marks itself and all directories above it as used. What is left is closed
+    downward, so a directory is among the highest if none above it is left too.
+    """
+    t = Tables(spark, source_dir)
+    exp = expand_tree(t.file_nodes)
+    used = known_dir_list(t.product_import).select(F.explode(with_ancestors(F.col("dir_path"))).alias("dir_path"))
+    roots = exp.full.where("depth = 1").select(F.col("path").alias("dir_path"))
+    unused = cut_lineage(rooted_dir_list(exp).join(used.unionByName(roots).distinct(), "dir_path", "left_anti"))
+
+    above = unused.select("dir_path", F.explode(with_ancestors(F.col("dir_path"))).alias("above")).where("above != dir_path")
+    inner = above.join(unused.select(F.col("dir_path").alias("above")), "above", "left_semi").select("dir_path").distinct()
+    highest = unused.join(inner, "dir_path", "left_anti")
+
+    beneath = exp.full.where("depth > 1").groupBy(dir_of("path").alias("path")).agg(F.count("*").alias("n"))
+    beneath = beneath.select(F.explode(with_ancestors(F.col("path"))).alias("dir_path"), "n")
+    return highest.join(beneath, "dir_path").groupBy("dir_path").agg(F.sum("n").alias("n_nodes"))
+
+
 def load_file_tree(
     spark: SparkSession, csv_path: str, out_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
@@ -184,3 +211,11 @@ KNOWN_DIRS_RIGHT_JOIN_SQL = (
     _CLIMB_SQL + ",\n" + _KNOWN_SQL
     + "\nSELECT k.dir_path, f.node_id FROM full_paths f RIGHT JOIN known k ON f.path = k.dir_path"
 )
+UNUSED_SUBTREES_SQL = (
+    _CLIMB_SQL + ",\n" + _ROOTED_SQL + ",\n" + _KNOWN_SQL
+    + """,
+unused AS (SELECT dir_path FROM rooted r WHERE dir_path NOT IN (SELECT path FROM full_paths WHERE level = 1)
+  AND NOT EXISTS (SELECT 1 FROM known k WHERE k.dir_path = r.dir_path OR starts_with(k.dir_path, r.dir_path || '/'))),
+highest AS (SELECT dir_path FROM unused u WHERE NOT EXISTS (SELECT 1 FROM unused v WHERE starts_with(u.dir_path, v.dir_path || '/')))
+SELECT dir_path, count(*) AS n_nodes FROM highest JOIN full_paths ON starts_with(path, dir_path || '/') GROUP BY dir_path"""
+)

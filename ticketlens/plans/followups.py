@@ -124,6 +124,22 @@ def manufacturer_recall_progress(spark: SparkSession, source_dir: str) -> DataFr
     return total.withColumn("completion_rate", F.when(F.col("net_affected") != 0, done))
 
 
+def recall_status_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each recall campaign held each grade, to look up its status on any day.
+
+    Successive reports of one grade form a period, which ends when the next one begins; the last is
+    still running. Grades are compared in upper case; a missing one is a grade of its own.
+    """
+    r = Tables(spark, source_dir).recall_campaigns.select("campaign", "report_date", F.upper(F.trim("cat_code")).alias("grade"))
+    r = r.dropDuplicates(["campaign", "report_date"])
+    in_order = Window.partitionBy("campaign").orderBy("report_date")
+    begins = (F.row_number().over(in_order) == 1) | ~F.col("grade").eqNullSafe(F.lag("grade").over(in_order))
+    numbered = r.withColumn("begins", begins).withColumn("period", F.count_if("begins").over(in_order))
+    periods = numbered.groupBy("campaign", "period", "grade").agg(F.min("report_date").alias("valid_from"), F.count("*").alias("n_reports"))
+    until = F.lead("valid_from").over(Window.partitionBy("campaign").orderBy("period"))
+    return periods.select("campaign", "grade", "valid_from", until.alias("valid_to"), "n_reports")
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views by name.
 
 REP_REASSIGNMENT_CHAINS_SQL = """
@@ -151,3 +167,10 @@ s AS (SELECT d.manufacturer, d.report_date, campaign, arg_max(net_affected, r.re
       FROM d JOIN r ON r.manufacturer = d.manufacturer AND r.report_date <= d.report_date GROUP BY ALL)
 SELECT manufacturer, report_date, count(*) AS n_campaigns, CAST(sum(a) AS BIGINT) AS net_affected, CAST(sum(m) AS BIGINT) AS net_remaining,
        CASE WHEN sum(a) <> 0 THEN 100.0::DOUBLE * (sum(a) - sum(m)) / sum(a) END AS completion_rate FROM s GROUP BY ALL"""
+
+RECALL_STATUS_PERIODS_SQL = """
+WITH r AS (SELECT DISTINCT campaign, report_date, upper(trim(cat_code)) AS grade FROM recall_campaigns),
+p AS (SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY report_date)
+              - row_number() OVER (PARTITION BY campaign, grade ORDER BY report_date) AS island FROM r),
+g AS (SELECT campaign, grade, min(report_date) AS valid_from, count(*) AS n_reports FROM p GROUP BY campaign, grade, island)
+SELECT campaign, grade, valid_from, lead(valid_from) OVER (PARTITION BY campaign ORDER BY valid_from) AS valid_to, n_reports FROM g"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.crypto import decrypt, encrypt, random_salt, salted_hash, token, uuid_binary, uuid_text
 from ..functions.text import short_rep_id
 from ..operators.maintenance import evolve_schema
-from ..sources.storage import clone_table, cut_lineage, has_files, output_path, rebuild_table
+from ..sources.storage import append_rows, clone_table, cut_lineage, has_files, output_path, rebuild_table
 from ..sources.tables import Tables
 
 # Short ids that do not follow the first-plus-last-four rule.
@@ -66,6 +66,29 @@ def decrypt_customer_contacts_from(encrypted: DataFrame, scheme: str = "gcm") ->
     )
 
 
+def rotate_contact_keys_of(encrypted: DataFrame, path: str, digits: int = 10) -> DataFrame:
+    """Give every customer of an encrypted table a new confirmation number, with the email encrypted under it.
+
+    An email that its old number does not open keeps both. New numbers and ciphertext are written together,
+    beside the old ones; only when every email is found to say the same under both does the new table
+    replace the one at ``path``. No plain contacts are written.
+    """
+    key, email = F.col("confirmationnum"), F.col("contactemail")
+    drawn = cut_lineage(encrypted.withColumn("_new", random_number(digits)))
+    text = decrypt(email, key)
+    stays = email.isNotNull() & text.isNull()
+    staged = drawn.select(
+        "*",
+        F.when(stays, key).otherwise(F.col("_new")).alias("_key"),
+        F.when(stays, email).otherwise(encrypt(text, F.col("_new"))).alias("_email"),
+    )
+    staged = rebuild_table(staged, f"{path}_staged")
+    if not staged.where(~decrypt(F.col("_email"), F.col("_key")).eqNullSafe(text) | (F.col("_email").isNull() != email.isNull())).isEmpty():
+        raise ValueError("an email differs under its new number; the old table was kept")
+    new = {"confirmationnum": F.col("_key").alias("confirmationnum"), "contactemail": F.col("_email").alias("contactemail")}
+    return rebuild_table(staged.select(*[new.get(c, F.col(c)) for c in encrypted.columns]), path)
+
+
 def encrypt_contacts_legacy_compatible(spark: SparkSession, source_dir: str) -> DataFrame:
     """Emails encrypted byte-compatibly with ciphertext stored by older systems (AES-128-ECB, XOR-folded key)."""
     c = Tables(spark, source_dir).customers
@@ -146,15 +169,17 @@ def verify_rep_secret(spark: SparkSession, source_dir: str, candidate: str = DEF
 def fill_once(df: DataFrame, key: str, column: str, value: Column, path: str) -> DataFrame:
     """Write ``df`` to ``path`` with ``value`` where ``column`` is NULL, and return the written table.
 
-    A value that an earlier run wrote there for the same key is kept, so random values stay as they
-    were first drawn. The new rows are checkpointed before they replace the old table.
+    Each value is drawn once per ``key`` and stays as it was first drawn. Draws are kept in a table beside
+    ``path`` that only grows, so a run that fails loses none of them.
     """
-    own = F.col(column)
-    if has_files(df.sparkSession, path):
-        before = df.sparkSession.read.parquet(path).groupBy(key).agg(F.max(column).alias("_before"))
-        filled = df.join(before, key, "left").withColumn(column, F.coalesce(own, F.col("_before"), value))
-        return rebuild_table(cut_lineage(filled.select(*df.columns)), path)
-    return rebuild_table(df.withColumn(column, F.coalesce(own, value)), path)
+    spark, store = df.sparkSession, f"{path}_drawn"
+    lacking = df.where(F.col(column).isNull() & F.col(key).isNotNull()).select(key).distinct()
+    if has_files(spark, store):
+        lacking = lacking.join(spark.read.parquet(store), key, "left_anti")
+    append_rows(lacking.withColumn(column, value), store)
+    drawn = spark.read.parquet(store).select(key, F.col(column).alias("_drawn"))
+    filled = df.join(drawn, key, "left").withColumn(column, F.coalesce(column, "_drawn"))
+    return rebuild_table(filled.select(*df.columns), path)
 
 
 def salt_support_reps(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -168,6 +193,11 @@ def salt_support_reps(spark: SparkSession, source_dir: str, out_dir: str | None
     return fill_once(reps, "repid", "pskslt", random_salt(), path).select("repid", "pskslt")
 
 
+def random_number(digits: int) -> Column:
+    """A random whole number below ``10**digits`` in decimal, drawn for each row."""
+    return F.floor(F.rand() * F.lit(float(10**digits))).cast("decimal(38,0)").cast("string")
+
+
 def assign_confirmation_numbers(
     spark: SparkSession, source_dir: str, kind: str = "number", digits: int = 10, out_dir: str | None = None
 ) -> DataFrame:
@@ -178,8 +208,7 @@ def assign_confirmation_numbers(
     """
     if kind not in ("number", "key"):
         raise ValueError(f"unknown kind {kind!r}")
-    drawn = F.floor(F.rand() * F.lit(float(10**digits))).cast("decimal(38,0)").cast("string")
-    value = drawn if kind == "number" else F.hex(F.col("custnum").cast("long"))
+    value = random_number(digits) if kind == "number" else F.hex(F.col("custnum").cast("long"))
     path = output_path(spark, f"customers_numbered_{kind}_{digits}", out_dir, source=source_dir)
     return fill_once(Tables(spark, source_dir).customers, "custnum", "confirmationnum", value, path)
 

@@ -105,11 +105,13 @@ def milestone_events(
     )
 
 
-def timeline_from_events(events: DataFrame) -> DataFrame:
+def timeline_from_events(events: DataFrame, style: str = "days") -> DataFrame:
     """Deduplicate raw events, rank them per ticket and add elapsed times in seconds and as text.
 
-    Deduplication and ranking share one partitioning by (ticket, day bucket).
+    Deduplication and ranking share one partitioning by (ticket, day bucket). ``style`` is that of the
+    texts: ``days`` counts whole days apart, ``hours`` gives total hours.
     """
+    spelled = {"days": format_days, "hours": format_hours}[style]
     ranked = ranked_rows(events, ["ticketnum"], "ts", time_bucket("ts", EVENT_BUCKET_SECONDS), distinct=True)
     elapsed = seconds_between(F.col("_prev"), F.col("ts"))
     total = F.when(F.col("event") == "opened", F.lit(None).cast("long")).otherwise(
@@ -125,46 +127,39 @@ def timeline_from_events(events: DataFrame) -> DataFrame:
         total.alias("elapsed_total_s"),
     ).select(
         *TIMELINE_COLUMNS[:6],
-        format_days("elapsed_s").alias("elapsed"),
+        spelled("elapsed_s").alias("elapsed"),
         "elapsed_total_s",
-        format_days("elapsed_total_s").alias("elapsed_total"),
+        spelled("elapsed_total_s").alias("elapsed_total"),
     )
 
 
-def activity_timeline(tickets: DataFrame, assignments: DataFrame, comments: DataFrame) -> DataFrame:
-    """The timeline of every ticket that has a commented assignment."""
-    return timeline_from_events(milestone_events(tickets, assignments, comments))
+def activity_timeline(tickets: DataFrame, assignments: DataFrame, comments: DataFrame, style: str = "days") -> DataFrame:
+    """The timeline of every ticket that has a commented assignment; ``style`` as in timeline_from_events."""
+    return timeline_from_events(milestone_events(tickets, assignments, comments), style)
 
 
-def ticket_activity_timeline(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def ticket_activity_timeline(spark: SparkSession, source_dir: str, out_dir: str | None = None, style: str = "days") -> DataFrame:
     """Every ticket's activity timeline, written as a table (replaced on rerun) and returned."""
     t = Tables(spark, source_dir)
-    result = activity_timeline(t.tickets, t.ticket_assignments, t.ticket_comments)
+    result = activity_timeline(t.tickets, t.ticket_assignments, t.ticket_comments, style)
     return rebuild_table(result, output_path(spark, "ticket_activity_timeline", out_dir, source=source_dir))
 
 
-# A single-ticket lookup pushes up to this many assignment ids into the comment scan.
-MAX_PUSHED_ASSIGNMENTS = 1000
-
-
-def ticket_timeline_for_ticket(spark: SparkSession, source_dir: str, ticketnum: int = 2) -> DataFrame:
-    """One ticket's timeline, sorted by rank then label.
+def ticket_timeline_for_ticket(spark: SparkSession, source_dir: str, ticketnum: int = 2, style: str = "days") -> DataFrame:
+    """One ticket's timeline, sorted by rank then label; ``style`` as in timeline_from_events.
 
     The ticket number filters the tickets and assignments scans (pushed into
-    Parquet). The ticket's assignment ids - a short list, fetched with a cap -
-    become an ``IN`` filter on the comment scan, so Parquet statistics can skip
-    row groups; past the cap the comments are reached by a semi join instead.
-    Comments are only reached through the ticket's own assignments, so no
-    other ticket's rows influence the answer.
+    Parquet). The least and greatest of the ticket's assignment ids bound the
+    comment scan, so Parquet statistics can skip row groups, however many
+    assignments the ticket has. Comments are only reached through the ticket's
+    own assignments, so no other ticket's rows influence the answer.
     """
     t = Tables(spark, source_dir)
     tickets = t.tickets.where(F.col("ticketnum") == F.lit(ticketnum))
     assignments = t.ticket_assignments.where(F.col("ticketnum") == F.lit(ticketnum))
-    ids = [r[0] for r in assignments.select("ticketrepnum").limit(MAX_PUSHED_ASSIGNMENTS + 1).collect()]
-    comments = t.ticket_comments
-    if len(ids) <= MAX_PUSHED_ASSIGNMENTS:
-        comments = comments.where(F.col("ticketrepnum").isin(ids))
-    return activity_timeline(tickets, assignments, comments).orderBy("rnk", "label")
+    least, greatest = assignments.agg(F.min("ticketrepnum"), F.max("ticketrepnum")).first()
+    comments = t.ticket_comments.where(F.col("ticketrepnum").between(F.lit(least), F.lit(greatest)))
+    return activity_timeline(tickets, assignments, comments, style).orderBy("rnk", "label")
 
 
 def ticket_milestone_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 _MISSING = "\u0000"
 
 
+# How an exported report writes NULL. A text that looks like it gets one more backslash in front.
+NULL_MARK = r"\N"
+
+
 def load_csv(
     spark: SparkSession,
     path: str,
@@ -74,6 +78,7 @@ def stamped_name(prefix: str, run_time: _dt.datetime) -> str:
 def export_csv(df: DataFrame, folder: str, prefix: str, run_time: _dt.datetime) -> str:
     """Export a report: one header line, ';' separators, every field quoted, CRLF, UTF-8.
 
+    NULL is written as ``NULL_MARK``, so that it differs from an empty text.
     The header is the first part file, so the parts joined in order are one report.
     The output lands in ``folder/<prefix>_yyyy_MM_dd_HH_mm_ss``. An earlier
     export with the same stamp is never overwritten: the write fails instead.
@@ -81,8 +86,10 @@ def export_csv(df: DataFrame, folder: str, prefix: str, run_time: _dt.datetime)
     """
     target = os.path.join(folder, stamped_name(prefix, run_time))
     header = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(c).alias(c) for c in df.columns])
+    texts = {c: F.col(c).cast("string") for c in df.columns}
+    marked = {c: F.when(t.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), t)).otherwise(F.coalesce(t, F.lit(NULL_MARK))) for c, t in texts.items()}
     (
-        header.unionAll(df.select(*[F.col(c).cast("string") for c in df.columns]))
+        header.unionAll(df.select(*[t.alias(c) for c, t in marked.items()]))
         .write.mode("errorifexists")
         .option("header", False)
         .option("ignoreLeadingWhiteSpace", False)
@@ -99,7 +106,7 @@ def export_csv(df: DataFrame, folder: str, prefix: str, run_time: _dt.datetime)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported report back under its schema, without its header line."""
+    """Read an exported report back under its schema, without its header line; line breaks in texts come back as LF."""
     texts = (
         spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
         .option("header", False)
@@ -107,10 +114,12 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", _MISSING)
         .option("mode", "FAILFAST")
         .csv(path)
     )
     is_header = F.lit(True)
     for f in schema:
         is_header = is_header & F.col(f.name).eqNullSafe(F.lit(f.name))
-    return texts.where(~is_header).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+    own = {f.name: F.when(F.col(f.name).rlike(r"^\\{2,}N\z"), F.expr(f"substr(`{f.name}`, 2)")).otherwise(F.nullif(F.col(f.name), F.lit(NULL_MARK))) for f in schema}
+    return texts.where(~is_header).select(*[own[f.name].cast(f.dataType).alias(f.name) for f in schema])
