@@ -1,12 +1,10 @@
 """A clean comment table kept by merging incoming batches on the comment number.
 
-The table is stored as Parquet partitioned by a hash bucket of the key. A
-merge touches only the buckets the batch's keys fall in: those partitions are
-read, rows whose key the batch brings are dropped, the batch rows are added,
-and the merged buckets replace the old ones (dynamic partition overwrite).
-The merged rows are checkpointed before the overwrite, so the write never
-reads the files it replaces. Merging the same batch twice leaves the table
-as it was.
+A merge only appends its batch, as a version of its own, so it costs what the batch costs, whatever the
+size of the table. Reading takes each key's row from the newest version that has it. Once the appended
+versions outweigh the rows they were appended to, these newest rows are written as the start of
+a new generation; a table that doubles before each such step is rewritten rarely. Merging a batch again
+leaves the table's rows as they were. Earlier generations stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -14,40 +12,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import cut_lineage, has_files
+from ..sources.storage import list_folders, size_of
 
-KEY_BUCKETS = 64
 COMMENT_COLUMNS = ["commentnum", "ticketrepnum", "commenttext", "commentdatetime"]
 
 
-def merge_by_key(
-    spark: SparkSession, target_path: str, batch: DataFrame, key: str, buckets: int = KEY_BUCKETS
-) -> None:
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of all finished parts ``name=N`` of a table, ascending."""
+    parts = [p for p in list_folders(spark, path) if p.startswith(f"{name}=")]
+    return sorted(int(p.split("=")[1]) for p in parts)
+
+
+def _versions(spark: SparkSession, path: str) -> tuple[str, list[int]]:
+    """The newest generation whose first version is complete, and its versions."""
+    for generation in reversed(_numbers(spark, path, "generation")):
+        folder = f"{path}/generation={generation}"
+        versions = [v for v in _numbers(spark, folder, "version") if "_SUCCESS" in list_folders(spark, f"{folder}/version={v}", files=True)]
+        if versions[:1] == [0]:
+            return folder, versions
+    return f"{path}/generation=0", []
+
+
+def _append(rows: DataFrame, folder: str, version: int) -> None:
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{folder}/version={version}")
+
+
+def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, key: str) -> None:
     """Upsert ``batch`` into the table at ``target_path`` by ``key`` (new keys inserted, known keys replaced)."""
-    cols = batch.columns
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    # Copies of a key collapse map-side first; rows are then clustered by bucket for the partitioned
-    # write. Rebalancing splits large buckets over several tasks, so their number follows the rows.
-    incoming = batch.dropDuplicates([key]).withColumn("_bucket", bucket).hint("rebalance", "_bucket")
-    if not has_files(spark, target_path):
-        incoming.write.mode("overwrite").partitionBy("_bucket").parquet(target_path)
-        return
-    touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-    current = spark.read.parquet(target_path).where(F.col("_bucket").isin(touched))
-    kept = current.join(incoming.select(key), key, "left_anti")
-    merged = kept.select(*cols, "_bucket").unionByName(incoming.select(*cols, "_bucket"))
-    # The merged rows are stored before the write replaces the partitions they were read from.
-    merged = cut_lineage(merged.hint("rebalance", "_bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(target_path)
-    )
-
-
-def read_store(spark: SparkSession, target_path: str, cols: list[str] = COMMENT_COLUMNS) -> DataFrame:
-    return spark.read.parquet(target_path).select(*cols)
+    folder, versions = _versions(spark, target_path)
+    _append(batch.dropDuplicates([key]), folder, versions[-1] + 1 if versions else 0)
+    if versions and sum(size_of(spark, f"{folder}/version={v}") for v in versions[1:]) > size_of(spark, f"{folder}/version=0"):
+        generation = int(folder.rsplit("=", 1)[1]) + 1
+        _append(read_store(spark, target_path, batch.columns, key), f"{target_path}/generation={generation}", 0)
+
+
+def read_store(spark: SparkSession, target_path: str, cols: list[str] = COMMENT_COLUMNS, key: str = "commentnum") -> DataFrame:
+    """The table's rows, each from the newest version that has its key."""
+    folder, versions = _versions(spark, target_path)
+    rows = spark.read.option("basePath", folder).parquet(*[f"{folder}/version={v}" for v in versions])
+    if len(versions) == 1:
+        return rows.select(*cols)
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max("version").alias("_newest"))
+    return rows.join(newest, F.col(key).eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_newest"))).select(*cols)
 
 
 def upsert_comment_batches(spark: SparkSession, batches: list[DataFrame], target_path: str) -> DataFrame:

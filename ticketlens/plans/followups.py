@@ -98,7 +98,8 @@ def product_repeat_contacts(spark: SparkSession, source_dir: str, days: int = 7)
     closed = events.withColumn("next", F.last("opening", ignorenulls=True).over(latest_first)).where("opens = 0")
     own = F.col("next.first.ticketnum") == F.col("ticketnum")
     follow = F.when(own, F.col("next.second.ts")).otherwise(F.col("next.first.ts"))
-    soon = F.coalesce(follow <= F.col("ts") + F.make_dt_interval(F.lit(days)), F.lit(False))
+    # tickets without a customer have none in common
+    soon = F.coalesce(F.col("custnum").isNotNull() & (follow <= F.col("ts") + F.make_dt_interval(F.lit(days))), F.lit(False))
     return closed.groupBy("prodcode").agg(F.count("*").alias("n_closed"), F.count_if(soon).alias("n_repeat")).withColumn(
         "repeat_share", F.col("n_repeat") / F.col("n_closed")
     )

@@ -66,12 +66,27 @@ def table_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists and holds anything besides the leftovers of a write that did not finish."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, folder = _file_system(spark, path)
     return fs.exists(folder) and any(f.getPath().getName() != "_temporary" for f in fs.listStatus(folder))
 
 
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def list_folders(spark: SparkSession, path: str, files: bool = False) -> list[str]:
+    """Names of the folders in a folder, or with ``files`` of its files; none if it doesn't exist."""
+    fs, folder = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(folder) if f.isFile() == files] if fs.exists(folder) else []
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes in a folder."""
+    fs, folder = _file_system(spark, path)
+    return fs.getContentSummary(folder).getLength()
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None, source: str | None = None) -> str:
     """Location of table ``name`` under the table root.
 

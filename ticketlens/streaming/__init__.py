@@ -4,9 +4,10 @@ Every job reads its table as a file stream, keeps its progress in a
 checkpoint folder under the table root, and writes to a sink that survives a
 stop at any point:
 
-* append-only results (sanitised complaints, SLA alerts) use Spark's file
-  sink, whose commit log makes each micro-batch land exactly once;
-* results that change (hourly counts, timelines) are written by
+* append-only results (sanitised complaints, SLA alerts, the comments of
+  timelines) use Spark's file sink, whose commit log makes each micro-batch
+  land exactly once;
+* results that change (hourly counts) are written by
   ``foreachBatch`` into a folder per batch id, overwritten on replay, and read
   back keeping the newest batch's version of each key.
 
@@ -83,7 +84,10 @@ def sanitize_complaint_stream(
 ) -> DataFrame:
     """Sanitise complaints from a stream of import files; exact re-deliveries count once."""
     data, ckpt = _folders(spark, "complaints_sanitized_stream", folder, files, out_dir)
-    rows = stream_table(spark, folder, "complaints_import", files).dropDuplicates(COMPLAINT_COLUMNS)
+    rows = stream_table(spark, folder, "complaints_import", files)
+    # The state keeps an id and a digest of each row instead of the row; NULL fields are left out of the JSON.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*COMPLAINT_COLUMNS)), 256))
+    rows = rows.withColumn("_digest", digest).dropDuplicates(["ticket_id", "_digest"])
     _run(sanitize(rows).writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append").option("path", data))
     return spark.read.schema(SCHEMAS["complaints_import"]).parquet(data).select(*COMPLAINT_COLUMNS)
 
@@ -143,68 +147,19 @@ def streaming_hourly_comment_counts(spark: SparkSession, source_dir: str, out_di
     return hourly_comment_count_stream(spark, source_dir, "ticket_comments.parquet", out_dir)
 
 
-# Hash buckets of the comment store kept by the timeline stream.
-TIMELINE_STORE_BUCKETS = 64
-
-
 def timeline_stream(
-    spark: SparkSession,
-    folder: str,
-    tickets: DataFrame,
-    assignments: DataFrame,
-    files: str = "*.parquet",
-    out_dir: str | None = None,
-    buckets: int = TIMELINE_STORE_BUCKETS,
+    spark: SparkSession, folder: str, tickets: DataFrame, assignments: DataFrame, files: str = "*.parquet", out_dir: str | None = None
 ) -> DataFrame:
     """Keep ticket timelines current while comments stream in.
 
-    Each micro-batch stores its new comments - with their ticket number, in a
-    folder per batch partitioned by a hash bucket of the ticket - finds the
-    tickets they touch and recomputes only those tickets' timelines, reading
-    only the touched buckets of the store. The timeline table keeps each
-    ticket's newest version.
+    Each micro-batch appends its new comments to a table and touches nothing else, so a ticket with a
+    very long history costs no more than others. Events are ranked when the returned timeline is read.
     """
-    base = stream_home(spark, "ticket_timeline_stream", folder, files, out_dir)
-    store = os.path.join(base, "comments")
-    data = os.path.join(base, "timeline")
-    ckpt = os.path.join(base, "_checkpoint")
+    data, ckpt = _folders(spark, "ticket_timeline_comments", folder, files, out_dir)
     comments = stream_table(spark, folder, "ticket_comments", files).dropDuplicates(["commentnum"])
-    a = assignments.select("ticketrepnum", "ticketnum", "repid", "assigntime")
-    bucket = F.pmod(F.xxhash64(F.col("ticketnum")), F.lit(buckets))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        placed = batch.join(a.select("ticketrepnum", "ticketnum"), "ticketrepnum").withColumn("_tb", bucket)
-        placed.write.mode("overwrite").partitionBy("_tb").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        written = spark.read.parquet(os.path.join(store, f"batch_id={batch_id}"))
-        touched_buckets = [r["_tb"] for r in written.select("_tb").distinct().collect()]
-        if not touched_buckets:
-            return
-        touched = written.select("ticketnum").distinct()
-        stored = (
-            spark.read.parquet(store)
-            .where(F.col("_tb").isin(touched_buckets))
-            .join(touched, "ticketnum", "left_semi")
-            .select(*SCHEMAS["ticket_comments"].fieldNames())
-        )
-        t = tickets.join(touched, "ticketnum", "left_semi")
-        ta = a.join(touched, "ticketnum", "left_semi")
-        timeline = activity_timeline(t, ta, stored)
-        timeline.write.mode("overwrite").parquet(os.path.join(data, f"batch_id={batch_id}"))
-
-    _run(comments.writeStream.foreachBatch(write_batch).option("checkpointLocation", ckpt))
-    if not _has_files(spark, data):
-        return activity_timeline(tickets.limit(0), a.limit(0), spark.createDataFrame([], SCHEMAS["ticket_comments"]))
-    tl = spark.read.parquet(data)
-    newest = tl.groupBy("ticketnum").agg(F.max("batch_id").alias("_newest"))
-    return tl.join(newest, "ticketnum").where(F.col("batch_id") == F.col("_newest")).select(
-        "ticketnum", "rnk", "event", "label", "ts", "elapsed_s", "elapsed", "elapsed_total_s", "elapsed_total"
-    )
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    _run(comments.writeStream.format("parquet").option("checkpointLocation", ckpt).outputMode("append").option("path", data))
+    stored = spark.read.schema(SCHEMAS["ticket_comments"]).parquet(data) if has_files(spark, data) else spark.createDataFrame([], SCHEMAS["ticket_comments"])
+    return activity_timeline(tickets, assignments, stored)
 
 
 def streaming_ticket_timeline(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
