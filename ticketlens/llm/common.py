@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 
 import numpy as np
@@ -133,6 +134,14 @@ def located_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, ...]:
     return data, offsets, *map(np.concatenate, (hashes, starts, ends))
 
 
+def release_memory() -> None:
+    """Hand memory that this process no longer uses back to the system; workers stay idle between stages and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int) -> list[pa.RecordBatch]:
     """Cut a batch into runs of rows that hold about ``most`` bytes of ``column`` at the most."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm import rangecoder
-from ticketlens.llm.common import read, scratch_path
+from ticketlens.llm.common import read, release_memory, scratch_path
 
 #: Ids after which a shard is closed; at most one document more.
-SHARD_IDS = 1 << 23
+SHARD_IDS = 1 << 22
 SHARD = "part int, shard int, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 #: A word with the space before it; other white space, of which a last space belongs to the next word.
@@ -93,6 +93,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
                     names, ids, size, n = [], [], 0, n + 1
         if ids:
             yield shard()
+        encoder, names, ids = None, [], []
+        release_memory()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(shards, SHARD).write.parquet(path)
@@ -114,6 +116,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 crc = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends)]
                 cols = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["first"] + starts), pa.array(row["lengths"], pa.int64()), pa.array(crc, pa.int64())]
                 yield pa.RecordBatch.from_arrays(cols, ["doc_id", "start", "n_tokens", "ids_crc32"])
+                ids = None
+                release_memory()
 
     table = spark.read.schema(SHARD).parquet(path)
     ids = F.aggregate("lengths", F.lit(0).cast("long"), lambda t, x: t + x)
