@@ -17,7 +17,7 @@ from ticketlens.sources.storage import checkpoint_dir, fresh_name
 SPACES = r"[\x20\x09-\x0D]+"
 
 #: Bytes of text worked on at once; bounds the memory of the hashing arrays.
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -131,7 +131,9 @@ def located_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, ...]:
         starts.append(first + at)
         ends.append(last + at)
         at += len(low)
-    return data, offsets, *map(np.concatenate, (hashes, starts, ends))
+    found = tuple(map(np.concatenate, (hashes, starts, ends)))
+    release_memory()
+    return data, offsets, *found
 
 
 def release_memory() -> None:

@@ -146,8 +146,13 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "unmixed")
     sizes = stored(rows.select("_row", "doc_id", "source", word_count("text").alias("size")), "sizes")
-    shares = mix_shares(sizes, **options).where(F.col("taken") > 0).select("_row", "spans")
-    mixed = rows.join(shares, "_row").withColumn("text", F.explode(_cut("text", "spans")))
+    times = F.col("spans")[0]["times"]
+    whole = (F.col("taken") == times * F.col("size")) & F.forall("spans", lambda s: s["times"] == times)
+    shares = mix_shares(sizes, **options).where(F.col("taken") > 0).select("_row", "spans", times.cast("int").alias("_times"), whole.alias("_whole"))
+    # Most texts are taken whole; only the others go to Python to be cut.
+    cut = _cut(F.when(~F.col("_whole"), F.col("text")), F.when(~F.col("_whole"), F.col("spans")).otherwise(F.array()))
+    texts = F.when(F.col("_whole"), F.array_repeat("text", F.col("_times"))).otherwise(cut)
+    mixed = rows.join(shares, "_row").withColumn("text", F.explode(texts))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)
