@@ -138,13 +138,19 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([rounds(t, s) for t, s in zip(texts, spans)])
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, key: str | None = None, **options) -> DataFrame:
     """The mixed texts, in the columns of ``docs``: a row for each run of words that a round takes of a document.
 
     ``docs`` has ``doc_id, source, text``; a column ``n_chars`` is brought up to date. Documents of
     which the mix takes nothing have no row. Options are those of mix_shares.
+
+    ``key`` names a column that tells all rows apart and is the same each time ``docs`` is read; without
+    one, a copy of ``docs`` is written with such keys.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "unmixed")
+    if key is None:
+        rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "unmixed")
+    else:
+        rows = docs.withColumn("_row", F.col(key))
     sizes = stored(rows.select("_row", "doc_id", "source", word_count("text").alias("size")), "sizes")
     times = F.col("spans")[0]["times"]
     whole = (F.col("taken") == times * F.col("size")) & F.forall("spans", lambda s: s["times"] == times)
