@@ -69,7 +69,8 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The texts of the training mix: sources repeated or cut to their target weights."""
-    return together(mix_sources(apart(docs, "doc_id", "source", "text")), docs, "doc_id", "source", "text")
+    rows = apart(docs, "doc_id", "source", "text").withColumn("key", F.monotonically_increasing_id())
+    return together(mix_sources(rows, "key"), docs, "doc_id", "source", "text")
 
 
 def token_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
