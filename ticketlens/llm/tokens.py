@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm import rangecoder
-from ticketlens.llm.common import read, release_memory, scratch_path
+from ticketlens.llm.common import read, release_memory, scratch_path, stored
 
 #: Ids after which a shard is closed; at most one document more.
 SHARD_IDS = 1 << 22
@@ -123,7 +123,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ids = F.aggregate("lengths", F.lit(0).cast("long"), lambda t, x: t + x)
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each shard
     first = table.select("part", "shard", ids.alias("_n")).select("part", "shard", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("first"))
-    return table.join(first, ["part", "shard"]).mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    # Written, so that the planner knows how small it is and needn't move the shards to join it.
+    return table.join(stored(first, "starts"), ["part", "shard"]).mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def tokenized(docs: DataFrame, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
