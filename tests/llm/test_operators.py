@@ -264,3 +264,26 @@ def test_main_text_keeps_what_stands_above_the_body(spark):
     for some in (rows[:3], rows):  # most pages with a headline, and most without one
         found = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(some, "page_id long, url string, html string")).collect()}
         assert found == {i: ("Head The lead " if i < 4 else "") + prose(i, {1: 400, 2: 300, 3: 5}.get(i, 50)) for i in found} and len(found) == len(some)
+
+
+@pytest.mark.parametrize("layout", ["layout-sidebar-left", "content side-by-side", "post comment-open", "legal-news story"])
+def test_words_of_noise_in_a_class_do_not_remove_the_article(layout):
+    page = html_text.Page(f'<nav>Menu</nav><div class="{layout}"><p>{prose(1, 50)}</p></div><div class="comments"><p>{prose(2, 90)}</p></div><div class="ad">Buy</div>')
+    assert page.text(None) == prose(1, 50)
+
+
+def test_main_text_without_header_box_and_teaser_column(spark):
+    body = '<div class="hdr">My site</div><div class="col1"><h1>Head</h1><p>{}</p></div><div class="col2"><p>Other news</p></div>'
+    rows = [(i, f"https://c.example.org/{i}", f"<body>{body.format(prose(i, 60))}</body>") for i in range(4)]
+    rows.append((4, "https://c.example.org/4", f'<body><form id="all">{body.format(prose(4, 60))}</form></body>'))
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Head {prose(i, 60)}" for i in range(5)}
+
+
+@pytest.mark.parametrize("part", ["<a title=\"x'>", "<div class=a>", "<span class=a><li></li>", "<", "<a ", "<div class=a><p>x", "<header><h1>x</h1>", "</b><i class=x>"])
+def test_broken_pages_take_time_by_their_length(part):
+    import time
+
+    start = time.process_time()
+    html_text.Page(part * (1_000_000 // len(part))).text(None)
+    assert time.process_time() - start < 30
