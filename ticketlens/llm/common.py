@@ -37,10 +37,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and go on from the written table.
 
     Cuts the lineage, survives lost executors, and gives the planner the table's true size in
-    bytes, from which it chooses broadcasts by itself.
+    bytes, from which it chooses broadcasts by itself. Scratch tables hold whole texts, so they are
+    compressed well.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
