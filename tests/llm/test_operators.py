@@ -287,3 +287,17 @@ def test_broken_pages_take_time_by_their_length(part):
     start = time.process_time()
     html_text.Page(part * (1_000_000 // len(part))).text(None)
     assert time.process_time() - start < 30
+
+
+def test_large_ids_beside_missing_ones(spark, texts):
+    docs = texts((2**60 + 1, f"{prose(1, 20)} a\x00b", "a"), (None, "more words", "a")).coalesce(1)
+    items = spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.benchmark_matches(docs, items).collect()} == {2**60 + 1, None}
+    scores = {r.doc_id: r.n_tokens for r in pitman_yor.text_scores(docs, F.lit(False)).collect()}
+    assert scores == {2**60 + 1: 22, None: 3}
+
+
+def test_a_text_of_one_letter_has_a_language(spark, texts):
+    names, table = language.train(texts((1, "a b a b", "x"), (2, "y z y z", "w")), lang="source")
+    for docs in (texts((1, "a", "")), texts((0, "12", ""), (1, "a", ""), (2, "zz", "")).coalesce(1)):
+        assert {r.doc_id: r.lang_pred for r in language.predict(docs, names, table).collect()}[1] == "x"

@@ -26,7 +26,8 @@ from ticketlens.llm.common import LETTERS, hashed_words, read, slices, stored
 #: Words of a window; bytes of text in a segment; distinct benchmark terms that are sent to all tasks.
 WINDOW, SEGMENT, TERMS = 13, 24 << 20, 2_000_000
 
-_INDEX = "segment long, term long, n long, places binary, doc_ids array<bigint>, n_words array<bigint>"
+#: Ids are text, as lists of integers with a NULL turn into floats in pandas.
+_INDEX = "segment long, term long, n long, places binary, doc_ids array<string>, n_words array<bigint>"
 
 
 def phrase_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -82,7 +83,7 @@ def build_index(docs: DataFrame, terms: np.ndarray | None, gap: int) -> DataFram
                     column(0, known[which[cuts]].view(np.int64).tolist(), pa.int64()),
                     column(len(n), (ends - cuts).tolist(), pa.int64()),
                     column(None, (place[a:b].astype("<i4").tobytes() if b - a and place[b - 1] < 1 << 31 else place[a:b].tobytes() for a, b in zip(cuts, ends)), pa.binary()),
-                    column(batch.column(0).to_pylist(), [None] * k, pa.list_(pa.int64())),
+                    column(batch.column(0).cast(pa.string()).to_pylist(), [None] * k, pa.list_(pa.string())),
                     column(n.tolist(), [None] * k, pa.list_(pa.int64())),
                 ],
                 ["segment", "term", "n", "places", "doc_ids", "n_words"],
@@ -130,7 +131,7 @@ def _search(slop: int, gap: int):
         hit = np.concatenate(([0], np.cumsum(np.cumsum(cover[:-1]) > 0)))
         return pd.DataFrame(
             {
-                "doc_id": pd.array([None if x is None or x != x else int(x) for x in head["doc_ids"]], "Int64"),
+                "doc_id": pd.array([None if x is None else int(x) for x in head["doc_ids"]], "Int64"),
                 "n_words": n,
                 "n_hit": hit[first[1:]] - hit[first[:-1]],
                 "items": [sorted(s) for s in exact],

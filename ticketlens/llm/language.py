@@ -33,12 +33,13 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     none, gap = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     spaced = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), none), none, gap)
     offsets = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset : spaced.offset + len(spaced) + 1]
-    b = _ALPHA[np.frombuffer(spaced.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]].astype(np.uint32)
+    # a gap comes before the first text, too, as each letter is looked at between two others
+    b = np.append(np.uint32(0), _ALPHA[np.frombuffer(spaced.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]].astype(np.uint32))
     if len(b) < 3:
         return (np.empty(0, np.int64),) * 3
     at = np.flatnonzero(b[1:-1] != 0)  # around each letter: the one before and the one after, or a gap
     h = ((b[at] << 16 | b[at + 1] << 8 | b[at + 2]) * np.uint32(2654435761)) >> np.uint32(16)
-    text = np.searchsorted(offsets - offsets[0], at + 1, "right") - 1
+    text = np.searchsorted(offsets - offsets[0], at, "right") - 1
     return h.astype(np.int64), text, b[at] == 0
 
 
