@@ -10,8 +10,8 @@ The model is sequential, so speed comes from coding many blocks side by side: ea
 advances all of them by one id.
 
 Format, in unsigned 32-bit little-endian integers: the number of distinct ids; these ids; their
-shares of 2^24; then each block as id count, payload bytes, CRC-32 of its ids as 16-bit
-little-endian integers, and the payload.
+shares of 2^19; then each block as id count, payload bytes, CRC-32 of the payload and
+then its ids as 16-bit little-endian integers, and the payload.
 """
 
 from __future__ import annotations
@@ -21,37 +21,48 @@ import zlib
 
 import numpy as np
 
-#: Ids in a block, and blocks coded side by side (about 40 KB each).
-BLOCK, LANES = 1 << 12, 2048
+#: Ids in a block, and blocks coded side by side (about 15 KB each).
+BLOCK, LANES = 1 << 10, 4096
 #: A step's probabilities are shares of 2^24; the coder's state has 56 bits and puts out 24 at once.
 _SHARES, _OUT, _STATE, _LEAST = 24, np.uint64(24), np.uint64(56), np.uint64(1 << 32)
 _TOTAL, _KEEP = 1 << _SHARES, np.uint64((1 << 56) - 1)
-#: Guesses together get 15/16 at most; an id that occurs gets 16 shares, so that 1/16 leaves it one.
-_MOST, _FLOOR = _TOTAL * 15 // 16, 16
-_SLOTS = 1 << 11
+#: Guesses together get 15/16 at most.
+_MOST = _TOTAL * 15 // 16
+#: Frequencies of order 0 are shares of 2^19, so that a table of all shares finds an id at once.
+_ORDER0 = 19
+_SLOTS = 1 << 10
 _HEAD = struct.Struct("<III")
 
 
 class _Guesses:
-    """For each lane, the id that last followed a context, with its streak of hits, and what streaks are worth."""
+    """For each lane and both orders, the id that last followed a context, with its streak of hits, and what streaks are worth.
+
+    Arrays hold order 2 of all lanes, then order 1.
+    """
 
     def __init__(self, lanes: int):
-        self.slot0, self.trust0 = np.arange(lanes) * _SLOTS, np.arange(lanes) * 4
-        self.table = np.zeros(lanes * _SLOTS, np.int32)  # 4 x id + streak
-        self.trust = np.tile(np.array([2000, 20000, 40000, 55000], np.int64), lanes)
+        self.slot0, self.trust0 = np.arange(2 * lanes) * _SLOTS, np.arange(2 * lanes) * 4
+        self.table = np.zeros(2 * lanes * _SLOTS, np.int32)  # 4 x id + streak
+        self.trust = np.tile(np.array([2000, 20000, 40000, 55000], np.int32), 2 * lanes)
 
     def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self.at = self.slot0 + (context & (_SLOTS - 1))
-        self.found = self.table[self.at]
-        self.which = self.trust0 + (self.found & 3)
-        self.chance = self.trust[self.which]
+        context &= _SLOTS - 1
+        context += self.slot0
+        self.at = context
+        self.found = self.table.take(context)
+        self.streak = self.found & 3
+        self.which = self.trust0 + self.streak
+        self.chance = self.trust.take(self.which)
         return self.found >> 2, self.chance
 
     def learn(self, hit: np.ndarray, ids: np.ndarray) -> None:
-        self.trust[self.which] = self.chance + ((hit * 65535 - self.chance) >> 5)
-        streak = self.found & 3
-        kept = self.found + np.where(hit, streak < 3, -1)
-        self.table[self.at] = np.where(hit | (streak > 0), kept, ids << 2)
+        self.trust[self.which] = self.chance + ((hit * np.int32(65535) - self.chance) >> 5)
+        # a hit lengthens the streak up to 3, a miss shortens it, and without one the new id takes the place
+        self.table[self.at] = np.where(hit | (self.streak > 0), self.found + _STEP.take(self.streak + 4 * hit), ids << 2)
+
+
+#: Change of a streak of 0 to 3 after a miss, then after a hit.
+_STEP = np.array([0, -1, -1, -1, 1, 1, 1, 0], np.int32)
 
 
 class _Writer:
@@ -120,36 +131,41 @@ def _code(lanes: int, length: int, sums: np.ndarray, ids: np.ndarray | None, rea
 
     Ids are places in the table of order 0, whose running sums of shares are ``sums``.
     """
-    order1, order2 = _Guesses(lanes), _Guesses(lanes)
+    guesses = _Guesses(lanes)
     coder = reader or _Writer(lanes, length)
     out = np.zeros((length, lanes), np.uint16)
+    context = np.empty(2 * lanes, np.int64)
+    of_share = np.repeat(np.arange(len(sums) - 1, dtype=np.uint16), np.diff(sums)) if reader else None
     last = before = np.zeros(lanes, np.int64)
     for t in range(length):
-        g2, p2 = order2.look(last * 40503 + before * 10007 + (before >> 5))
-        g1, p1 = order1.look(last + (last >> 12) * 1021)
-        w2 = (p2 * (_MOST - 64) >> 16) + 32
-        both = w2 + ((p1 * (_MOST - w2) >> 16) * (g1 != g2))
-        rest = _TOTAL - both
+        context[:lanes] = last * 40503 + before
+        context[lanes:] = last + (last >> 12) * 1021
+        guess, chance = guesses.look(context.copy())
+        g2, g1 = guess[:lanes], guess[lanes:]
+        # shares of both guesses; a second one gets a part of what the first leaves
+        w2 = chance[:lanes] * np.int32(239) + np.int32(32)
+        both = w2 + ((chance[lanes:] >> 4) * ((_MOST - w2) >> 12) + 1) * (g1 != g2)
+        rest = _TOTAL - both.astype(np.int64)
         if reader:
             value = reader.value()
-            x = np.searchsorted(sums, ((np.maximum(value - both, 0) + 1 << _SHARES) - 1) // rest, "right") - 1
+            x = np.zeros(lanes, np.int64)
+            free = np.flatnonzero(value >= both)
+            share = ((value[free] - both[free] + 1 << _ORDER0) - 1).view(np.uint64) // rest[free].view(np.uint64)
+            x[free] = of_share.take(share.view(np.int64), mode="clip")  # only damaged data lead beyond
             x = np.where(value < w2, g2, np.where(value < both, g1, x))
             out[t] = x
         else:
             x = ids[t].astype(np.int64)
-        hit2, hit1 = g2 == x, g1 == x
-        start = both + (rest * sums[x] >> _SHARES)
-        end = both + (rest * sums[x + 1] >> _SHARES)
-        start, end = np.where(hit1, w2, start), np.where(hit1, both, end)
-        start, end = np.where(hit2, 0, start), np.where(hit2, w2, end)
-        # a guess without any width of its own is coded by its frequency
-        bare = np.flatnonzero(start == end)
-        if len(bare):
-            start[bare] = both[bare] + (rest[bare] * sums[x[bare]] >> _SHARES)
-            end[bare] = both[bare] + (rest[bare] * sums[x[bare] + 1] >> _SHARES)
-        coder.step(start, end - start)
-        order2.learn(hit2, x)
-        order1.learn(hit1, x)
+        short = x.astype(np.int32)
+        hit = guess.reshape(2, lanes) == short
+        start = both + (rest * sums.take(x, mode="clip") >> _ORDER0)
+        width = both + (rest * sums.take(x + 1, mode="clip") >> _ORDER0) - start
+        guessed = np.flatnonzero(hit[0] | hit[1])
+        second = ~hit[0, guessed]
+        start[guessed] = w2[guessed] * second
+        width[guessed] = np.where(second, both[guessed] - w2[guessed], w2[guessed])
+        coder.step(start, width)
+        guesses.learn(hit.ravel(), np.concatenate((short, short)))
         last, before = x, last
     return out if reader else coder.close()
 
@@ -158,6 +174,10 @@ def _running(shares: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(shares, dtype=np.int64)))
 
 
+def _checksum(payload: bytes, ids: np.ndarray) -> int:
+    return zlib.crc32(ids.tobytes(), zlib.crc32(payload))
+
+
 def encode(ids: np.ndarray) -> bytes:
     """Code a sequence of ids below 2^16."""
     ids = np.asarray(ids, np.uint16)
@@ -165,8 +185,8 @@ def encode(ids: np.ndarray) -> bytes:
         return b""
     count = np.bincount(ids)
     used = np.flatnonzero(count)
-    shares = _FLOOR + count[used] * (_TOTAL - _FLOOR * len(used)) // len(ids)
-    shares[np.argmax(shares)] += _TOTAL - shares.sum()
+    shares = 1 + count[used] * ((1 << _ORDER0) - len(used)) // len(ids)
+    shares[np.argmax(shares)] += (1 << _ORDER0) - shares.sum()
     place = np.zeros(len(count), np.uint16)
     place[used] = np.arange(len(used))
     out = [struct.pack("<I", len(used)), used.astype("<u4").tobytes(), shares.astype("<u4").tobytes()]
@@ -179,7 +199,7 @@ def encode(ids: np.ndarray) -> bytes:
         payloads = _code(lanes, length, _running(shares), np.ascontiguousarray(wide.reshape(lanes, length).T), None)
         for k, payload in enumerate(payloads):
             b = some[k * length : (k + 1) * length]
-            out += [_HEAD.pack(len(b), len(payload), zlib.crc32(b.astype("<u2").tobytes())), payload]
+            out += [_HEAD.pack(len(b), len(payload), _checksum(payload, b.astype("<u2"))), payload]
     return b"".join(out)
 
 
@@ -197,9 +217,9 @@ def decode(data: bytes) -> np.ndarray:
     for i in range(0, len(heads), LANES):
         some = heads[i : i + LANES]
         places = _code(len(some), some[0][0], _running(shares), None, _Reader(payloads[i : i + LANES]))
-        for k, ((size, _, crc), column) in enumerate(zip(some, np.ascontiguousarray(places.T))):
+        for k, ((size, _, crc), payload, column) in enumerate(zip(some, payloads[i : i + LANES], np.ascontiguousarray(places.T))):
             b = used[np.minimum(column[:size], n - 1)].astype("<u2")
-            if zlib.crc32(b.tobytes()) != crc:
+            if _checksum(payload, b) != crc:
                 raise ValueError(f"block {i + k} is damaged")
             out.append(b)
     return np.concatenate(out).astype(np.uint16)

@@ -8,9 +8,11 @@ lies.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,32 +41,41 @@ class Encoder:
     with what may be a special token, are encoded whole.
     """
 
-    def __init__(self, tokenizer: str, most: int = 400_000):
+    def __init__(self, tokenizer: str, most: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.of = Tokenizer.from_file(tokenizer)
         if self.of.get_vocab_size() > 1 << 16:
             raise ValueError("ids are stored in 16 bits; this vocabulary has more")
+        # pieces of late, and those before them; a piece that is used again stays
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.most = most
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint16).tobytes() for e in self.of.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("H", e.ids).tobytes() for e in self.of.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, text: str) -> bytes:
         """The ids as 16-bit integers."""
-        if _OTHER_SPACE.search(text):
-            return self._encode([text])[0]
         pieces = _PIECES.findall(text)
-        if new := [p for p in dict.fromkeys(pieces) if p not in self.known]:
+        if new := set(pieces).difference(self.known):
             if len(self.known) > self.most:
-                self.known.clear()
-                new = list(dict.fromkeys(pieces))
+                self.older, self.known, new = self.known, {}, set(pieces)
+            self.known.update({p: self.older[p] for p in new if p in self.older})
+            new = [p for p in new if p not in self.older]
+            if _OTHER_SPACE.search("".join(new)):
+                return self._encode([text])[0]
             self.known.update(zip(new, self._encode(new)))
         return b"".join(map(self.known.__getitem__, pieces))
 
 
+@functools.lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> Encoder:
+    """The process's encoder, which goes on with the pieces that earlier tasks have met."""
+    return Encoder(tokenizer)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> None:
     """Write the ids of all texts (``doc_id, text``) to ``path``, in ascending order of ``doc_id``.
 
@@ -73,7 +84,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, n = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, n = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         last = np.array([end], np.uint16).tobytes()
         names, ids, size = [], [], 0
 
@@ -93,7 +104,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
                     names, ids, size, n = [], [], 0, n + 1
         if ids:
             yield shard()
-        encoder, names, ids = None, [], []
+        names, ids = [], []
         release_memory()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
