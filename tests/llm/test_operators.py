@@ -301,3 +301,17 @@ def test_a_text_of_one_letter_has_a_language(spark, texts):
     names, table = language.train(texts((1, "a b a b", "x"), (2, "y z y z", "w")), lang="source")
     for docs in (texts((1, "a", "")), texts((0, "12", ""), (1, "a", ""), (2, "zz", "")).coalesce(1)):
         assert {r.doc_id: r.lang_pred for r in language.predict(docs, names, table).collect()}[1] == "x"
+
+
+def test_licenses_by_their_notices(texts):
+    want = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": {"mit"},
+        "you may not use this file except in compliance with the License.": {"apache-2.0"},
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": {"bsd"},
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": {"gpl-3.0"},
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1": {"lgpl-2.1"},
+        "takes some artistic license with history": set(), "their proprietary blend": set(), "not released under the MIT license": set(),
+        "not licensed under the GPL but released under the MIT license": {"mit"},
+    }
+    found = licenses.license_detections(texts(*((i, text, "a") for i, text in enumerate(want)))).orderBy("doc_id").collect()
+    assert [{d.label for d in r.kept} for r in found] == list(want.values())

@@ -85,6 +85,35 @@ NAMES = [
     ("public-domain", "public domain", "public domain"),
     ("proprietary", "proprietary", "proprietary(?: and confidential)?"),
 ]
+#: Sentences of the licences' own notices, in normalised words: label, keyword, pattern.
+NOTICES = [
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "permission to use copy modify", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("apache-2.0", "you may not use this file", "you may not use this file except in compliance with the license"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "used to endorse", "names? of its contributors may be used to endorse or promote products"),
+    ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software must display"),
+    ("gpl-2.0", "general public", "gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-3.0", "general public", "gnu general public license as published by the free software foundation (?:either )?version 3"),
+    ("lgpl-2.1", "general public", "gnu (?:lesser|library) general public license as published by the free software foundation (?:either )?version 2(?: 1)?"),
+    ("lgpl-3.0", "general public", "gnu lesser general public license as published by the free software foundation (?:either )?version 3"),
+    ("agpl-3.0", "affero", "gnu affero general public license as published by the free software foundation (?:either )?version 3"),
+    ("mpl-2.0", "this source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("zlib", "altered source versions", "altered source versions must be plainly marked as such"),
+    ("unlicense", "free and unencumbered", "free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "waived all copyright", "waived all copyright and related or neighboring rights"),
+    ("proprietary", "proprietary and confidential", "proprietary and confidential"),
+    ("proprietary", "unauthorized copying", "unauthorized copying of this file via any medium is strictly prohibited"),
+    ("artistic-2.0", "artistic license 2", "artistic license 2 0"),
+]
+#: Labels whose names are ordinary words, which alone tell of no licence.
+ORDINARY = {"proprietary", "artistic-2.0"}
+#: What denies a licence; such a detection has no label and suppresses the names inside it.
+DENIALS = [
+    (f"not {verb} under", f"not {verb} under (?:the )?(?:terms of the )?(?:\\\\S+ ){{0,6}}?(?:licen[cs]e|a?l?gpl|mpl|epl)(?: v?\\\\d(?: \\\\d)?)?")
+    for verb in ("licensed", "released", "distributed", "available", "published", "provided", "shared")
+]
 #: Ways to name a licence, from the surest on: priority, words before the name. Surest of all are SPDX tags.
 WAYS = [
     (2, "(?:dual )?licensed under (?:the )?(?:terms of the )?"),
@@ -109,7 +138,9 @@ def _rules() -> Column:
         f"named_struct('keyword', {quote(f' {keyword}')}, 'pattern', {quote(f' {pattern}(?= )')}, 'label', {quote(label)}, 'priority', {priority}, 'base', {base})"
     )
     rows = [rule(f"{TAG}{name}", f"{TAG}{name}", label, 1) for name, label in SPDX.items()]
-    rows += [rule(keyword, f"{lead}(?:{name if lead else bare(name)})", label, priority) for priority, lead in WAYS for label, keyword, name in NAMES]
+    rows += [rule(keyword, f"{lead}(?:{name if lead else bare(name)})", label, priority) for priority, lead in WAYS for label, keyword, name in NAMES if lead or label not in ORDINARY]
+    rows += [rule(keyword, pattern, label, 1) for label, keyword, pattern in NOTICES]
+    rows += [rule(keyword, pattern, "", 1) for keyword, pattern in DENIALS]
     rows += [rule(f"{p} ", p, label, 3, "true") for p, label in PHRASES.items()]
     return F.expr(f"array({', '.join(rows)})")
 
@@ -141,7 +172,7 @@ def license_detections(docs: DataFrame, text: str = "text") -> DataFrame:
     texts have no words. Words are compared without case.
     """
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), F.lit(" "))
-    keys = sorted({k for _, k, _ in NAMES} | {f"{p} " for p in PHRASES} | {TAG})
+    keys = sorted({k for _, k, _ in NAMES + NOTICES} | {f"{p} " for p in PHRASES} | {TAG})
     df = docs.withColumn("_words", words)
     w = F.col("_words")
     some = w.rlike(f" (?:{'|'.join(keys)})")
@@ -168,7 +199,8 @@ def license_detections(docs: DataFrame, text: str = "text") -> DataFrame:
     start = F.struct(*(none.alias(f"r{k}") for k in SURE), F.array().cast(df.schema["found"].dataType).alias("out"))
     kept = F.aggregate(ordered, start, sweep, lambda s: s["out"])
     n = F.when(w == "  ", 0).otherwise(_spaces(w) - 1).cast("long")
-    return df.withColumns({"n_words": n, "kept": F.when(F.size("found") > 0, kept).otherwise(F.col("found"))}).drop("_words")
+    named = lambda a: F.filter(a, lambda d: d["label"] != "")
+    return df.withColumns({"n_words": n, "found": named("found"), "kept": F.when(F.size("found") > 0, named(kept)).otherwise(F.col("found"))}).drop("_words")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
