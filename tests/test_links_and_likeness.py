@@ -1,9 +1,10 @@
 """Groups of linked numbers, states over time, alike texts and stored keys, against plain computations."""
 
 import datetime as dt
+import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,34 @@ def test_nearest_names_match_all_distances(spark):
     assert matching.nearest_names(table([]), table(catalog)).count() == 0
 
 
+def most_rows(node):
+    """The most rows that any part of an executed plan has put out."""
+    own = node.metrics().get("numOutputRows")
+    below = [node.children().apply(i) for i in range(node.children().size())]
+    below += [getattr(node, part)() for kind, part in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan")) if kind in node.getClass().getSimpleName()]
+    return max([own.get().value() if own.isDefined() else 0, *map(most_rows, below)])
+
+
+def test_tickets_that_share_some_phrases_make_no_pairs(spark, out_dir):
+    # made-up tickets of few words, so that most of them have a phrase in common
+    draw, day = random.Random(8), dt.datetime(2024, 1, 1)
+    rows = [(i, " ".join(draw.choices("abcdefghijkl", k=12)), "fix", None if i % 2 else day + dt.timedelta(hours=i // 4)) for i in range(800)]
+    table = spark.createDataFrame(rows, "ticketnum long, description string, resolution string, closedatetime timestamp_ntz")
+    table.write.parquet(os.path.join(out_dir, "tickets.parquet"))
+    found = matching.similar_past_tickets(spark, out_dir)
+    got = {(r.ticketnum, r.rnk): (r.past_ticketnum, r.similarity) for r in found.collect()}
+
+    phrases = {i: set(zip(text.split(), text.split()[1:])) for i, text, _, _ in rows}
+    n = Counter(p for some in phrases.values() for p in some)
+    weigh = lambda some: math.fsum(math.log(len(rows) / n[p]) for p in some)
+    want = {}
+    for i in range(1, 800, 2):
+        alike = [(round(weigh(phrases[i] & phrases[j]) / weigh(phrases[i] | phrases[j]), 6), rows[j][3], j) for j in range(0, 800, 2)]
+        want |= {(i, rank): (j, s) for rank, (s, _, j) in enumerate(sorted(alike, reverse=True)[:5], 1) if s >= 0.2}
+    assert got == want and len(want) > 400
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 20 * len(rows)
+
+
 def test_overlap_of_a_period_comes_from_its_months(spark, data_root):
     src = os.path.join(data_root, "sf0.01")
     summary = usage.monthly_customers(usage.Tables(spark, src))
