@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ticketlens.plans.comment_store import COMMENT_COLUMNS, upsert_comment_batches
+from ticketlens.plans.comment_store import COMMENT_COLUMNS, merge_by_key, read_store, upsert_comment_batches
 from ticketlens.plans.complaints import sanitize
 from ticketlens.plans.reports import HISTORY_REPORT_SCHEMA, sla_breach_rows
 from ticketlens.plans.timeline import activity_timeline
@@ -104,6 +104,15 @@ def test_comment_merges_are_idempotent(spark, sf):
     assert _rows(got) == _rows(c.dropDuplicates(["commentnum"]).select(*COMMENT_COLUMNS))
 
 
+def test_a_merge_moves_no_rows(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    batch = spark.range(0, 90, 1, 3).select((F.col("id") % 60).alias("k"), F.lit("x").alias("v"))
+    merge_by_key(spark, target, batch, "k")
+    written = os.listdir(os.path.join(target, "generation=0", "version=0"))
+    assert len([f for f in written if f.startswith("part-")]) == 3  # one for each part of the batch
+    assert sorted(r.k for r in read_store(spark, target, ["k", "v"], "k").collect()) == list(range(60))
+
+
 def test_csv_load_round_trip_and_bad_lines(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     rows = [("1", "C:", ""), ("2", "name, with comma", "1"), ("3", 'say "hi"', "1"), ("4", "Ünïcode", "2"), ("5", " padded ", "2"), ("6", "", None)]

@@ -1,7 +1,7 @@
 """A clean comment table kept by merging incoming batches on the comment number.
 
-A merge only appends its batch, as a version of its own, so it costs what the batch costs, whatever the
-size of the table. Reading takes each key's row from the newest version that has it. Once the appended
+A merge only appends its batch as it came, as a version of its own, so no row moves and it costs what the
+batch costs, whatever the size of the table. Reading takes one row of each key, from the newest version that has it. Once the appended
 versions outweigh the rows they were appended to, these newest rows are written as the start of
 a new generation; a table that doubles before each such step is rewritten rarely. Merging a batch again
 leaves the table's rows as they were. Earlier generations stay until their owner removes them.
@@ -40,20 +40,18 @@ def _append(rows: DataFrame, folder: str, version: int) -> None:
 def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, key: str) -> None:
     """Upsert ``batch`` into the table at ``target_path`` by ``key`` (new keys inserted, known keys replaced)."""
     folder, versions = _versions(spark, target_path)
-    _append(batch.dropDuplicates([key]), folder, versions[-1] + 1 if versions else 0)
+    _append(batch, folder, versions[-1] + 1 if versions else 0)
     if versions and sum(size_of(spark, f"{folder}/version={v}") for v in versions[1:]) > size_of(spark, f"{folder}/version=0"):
         generation = int(folder.rsplit("=", 1)[1]) + 1
         _append(read_store(spark, target_path, batch.columns, key), f"{target_path}/generation={generation}", 0)
 
 
 def read_store(spark: SparkSession, target_path: str, cols: list[str] = COMMENT_COLUMNS, key: str = "commentnum") -> DataFrame:
-    """The table's rows, each from the newest version that has its key."""
+    """The table's rows, one for each key, from the newest version that has it."""
     folder, versions = _versions(spark, target_path)
     rows = spark.read.option("basePath", folder).parquet(*[f"{folder}/version={v}" for v in versions])
-    if len(versions) == 1:
-        return rows.select(*cols)
-    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max("version").alias("_newest"))
-    return rows.join(newest, F.col(key).eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_newest"))).select(*cols)
+    newest = rows.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct("version", *cols)).alias("_row"))
+    return newest.select(*[F.col(f"_row.{c}") for c in cols])
 
 
 def upsert_comment_batches(spark: SparkSession, batches: list[DataFrame], target_path: str) -> DataFrame:
