@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ticketlens.functions.durations import format_hours
-from ticketlens.plans.timeline import activity_timeline
+from ticketlens.operators import spread
+from ticketlens.plans.timeline import activity_timeline, milestone_events
 from ticketlens.sources.tables import SCHEMAS
 
 
@@ -160,3 +161,21 @@ def test_duration_formats_match_a_plain_implementation(spark):
     df = spark.createDataFrame([(v,) for v in values], "s long")
     got = df.select("s", format_days("s").alias("d"), format_hours("s").alias("h")).collect()
     assert all(r.d == _days_text(r.s) and r.h == _hours_text(r.s) for r in got)
+
+
+def test_a_frequent_assignment_goes_to_several_tasks(spark, monkeypatch):
+    # made-up tickets: nearly all comments belong to one assignment
+    monkeypatch.setattr(spread, "PIECE", 50)
+    for key, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.coalescePartitions.enabled", "false")):
+        spark.conf.set(key, value)
+    try:
+        day = F.lit("2024-01-01").cast("timestamp_ntz")
+        tickets = spark.range(3).select(F.col("id").alias("ticketnum"), day.alias("opendatetime"), day.alias("closedatetime"))
+        assignments = spark.range(3).select(F.col("id").alias("ticketrepnum"), F.col("id").alias("ticketnum"), day.alias("assigntime"))
+        comments = spark.range(1000).select((F.col("id") % 500 == 0).cast("long").alias("ticketrepnum"), F.col("id").cast("string").alias("commenttext"), day.alias("commentdatetime"))
+        found = milestone_events(tickets, assignments, comments).where("event = 'comment'").select("ticketnum", "label", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.ticketnum, r.label) for r in found) == sorted((int(i % 500 == 0), f"<rep>: {i}") for i in range(1000))
+    assert len({r.task for r in found if r.ticketnum == 0}) > 3

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.durations import days_style_sql, format_days, format_hours, hours_style_sql, seconds_between
 from ..operators.ranking import ranked_rows, time_bucket
+from ..operators.spread import spread_join
 from ..sources.storage import output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -72,9 +73,10 @@ def milestone_events(
     c = comments.select("ticketrepnum", "commenttext", "commentdatetime")
     tag = F.concat(F.lit("Ticket["), F.col("ticketnum").cast("string"), F.lit("] "))
 
+    # assignments learn their ticket's opening first, so that comments move once
     # distinct first: an assignment with very many comments then is one row a task
+    a = a.join(t.select("ticketnum", "opendatetime"), "ticketnum")
     commented = a.join(c.select("ticketrepnum").distinct(), "ticketrepnum", "left_semi")
-    opened_at = t.select("ticketnum", "opendatetime")
     live = t.join(commented.select("ticketnum"), "ticketnum", "left_semi")
 
     def shape(df: DataFrame, kind: str, label: Column, ts: str) -> DataFrame:
@@ -84,7 +86,7 @@ def milestone_events(
         shape(live, "opened", F.concat(tag, F.lit("Opened By: "), F.col("_opener")), "opendatetime")
         .unionByName(
             shape(
-                commented.join(opened_at, "ticketnum"),
+                commented,
                 "assigned",
                 F.concat(tag, F.lit("Assigned To: "), F.col("_rep")),
                 "assigntime",
@@ -92,7 +94,7 @@ def milestone_events(
         )
         .unionByName(
             shape(
-                c.join(a, "ticketrepnum").join(opened_at, "ticketnum"),
+                spread_join(c, a, "ticketrepnum"),
                 "comment",
                 F.concat(F.col("_rep"), F.lit(": "), F.col("commenttext")),
                 "commentdatetime",
