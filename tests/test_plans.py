@@ -64,3 +64,17 @@ def test_hot_tickets_are_ranked_in_pieces(spark, data_root):
     assert row_windows and all("_b#" in line.split("windowspecdefinition(")[1] for line in row_windows)
     row_exchanges = [line for line in tl.split("\n") if "REPARTITION_BY_COL" in line]
     assert row_exchanges and all("_b#" in line for line in row_exchanges)
+
+
+TEXT_JOBS = [
+    timeline.ticket_timeline_for_ticket,
+    timeline.ticket_timeline_with_rep_names,
+]
+
+
+@pytest.mark.parametrize("job", TEXT_JOBS, ids=lambda j: j.__name__)
+def test_comments_do_not_move_only_to_find_copies(spark, data_root, job):
+    """Copies are found where comments are joined and ranked, without a shuffle by their texts."""
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1] for line in plan.split("\n") if "hashpartitioning(" in line]
+    assert keys and not [k for k in keys if "label#" in k or "commenttext#" in k]

@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.durations import seconds_between
+from .spread import without_copies
 
 _MIN_LONG = -(2**63)
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -134,21 +135,19 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     bucket, so this suits data where one exact value holds a bounded number of
     rows; ``distinct_ranks`` collapses repeated values first instead.
 
-    With ``distinct`` the rows are deduplicated first, with map-side partial
-    aggregation, so a group of identical copies never reaches one task whole;
+    With ``distinct`` the rows are deduplicated first, where they are ranked;
     the per-bucket table is aggregated from the same repartitioned rows, so
-    both branches read one exchange.
+    both branches read one exchange. Rows that may be delivered very many times
+    are better made distinct before, as ``spread_join`` does.
 
     Adds ``_dense`` (1 + distinct values strictly earlier), ``_rank`` (1 + rows
     strictly earlier), ``_total`` (distinct values in the group) and ``_prev`` /
     ``_next`` (previous / next distinct value, or NULL).
     """
     cols = df.columns
-    if distinct:
-        # Copies collapse in map-side partial aggregation before any row moves
-        # by group, so a row delivered very many times costs one row per task.
-        df = df.dropDuplicates(cols)
-    data = df.withColumn("_b", bucket).repartition(*by, "_b")
+    data = df.withColumn("_b", bucket)
+    # Finding copies needs all columns, so both branches below read the same exchange.
+    data = without_copies(data.select(*by, "_b", order, *(c for c in cols if c not in (*by, order))), [*by, "_b"]) if distinct else data.repartition(*by, "_b")
     o = F.col(order)
     wb = Window.partitionBy(*by, "_b").orderBy(o)
     local = data.withColumn("_ld", F.dense_rank().over(wb)).withColumn("_lr", F.rank().over(wb))

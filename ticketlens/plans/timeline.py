@@ -218,11 +218,8 @@ def format_ticket_durations(spark: SparkSession, source_dir: str) -> DataFrame:
 def _comment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     a = t.ticket_assignments.select("ticketrepnum", "ticketnum")
-    return (
-        t.ticket_comments.where(F.col("commentdatetime").isNotNull())
-        .join(a, "ticketrepnum")
-        .select("commentnum", "ticketnum", "commentdatetime")
-    )
+    c = t.ticket_comments.where(F.col("commentdatetime").isNotNull()).select("commentnum", "ticketrepnum", "commentdatetime")
+    return spread_join(c, a, "ticketrepnum").select("commentnum", "ticketnum", "commentdatetime")
 
 
 def comment_gap_to_previous(spark: SparkSession, source_dir: str) -> DataFrame:
