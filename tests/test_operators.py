@@ -17,6 +17,7 @@ from ticketlens.operators.maintenance import (
     update_from_lookup,
 )
 from ticketlens.operators.ranking import distinct_ranks, prefix_bucket, ranked_rows, row_numbers, time_bucket
+from ticketlens.operators.spread import spread_join
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -190,3 +191,10 @@ def test_not_in_with_a_correlating_inequality(spark):
     seen = spark.createDataFrame([("A", 3), ("B", 4), ("C", 12)], "rid string, level long")
     got = not_in(reps, "id", seen, "rid", residual=F.col("_o_level") < F.col("level"), other_cols=["level"])
     assert sorted(r.id for r in got.collect()) == ["B", "C"]
+
+
+def test_copies_meet_their_lookup_row_once(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a"), (None, "a"), (3, "b")], "k long, v string")
+    lookup = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z")], "k long, w string")
+    found = [tuple(r) for r in spread_join(rows, lookup, "k").select("k", "v", "w").collect()]
+    assert sorted(found, key=str) == [(1, "a", "x"), (1, None, "x"), (2, "a", "y"), (2, "a", "z")]
