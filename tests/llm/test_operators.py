@@ -174,6 +174,73 @@ def test_tables_are_the_mean_over_all_seatings(discount):
         assert pitman_yor.seat(np.full(5, n), weights, discount) == pytest.approx(want[n], rel=0.01)
 
 
+@pytest.mark.parametrize("discount", [0.5, 0.8])
+@pytest.mark.parametrize("n", [2, 9, 100, 400])
+def test_drawn_tables_follow_the_shares_of_all_seatings(discount, n):
+    ways = np.array([1.0])  # seatings by number of tables, over their sum
+    for k in range(n):
+        t = np.arange(k + 1)
+        ways = np.append(ways * np.maximum(k - discount * t, 0) * (t > 0), 0) + np.append(0, ways)
+        ways /= ways.max()
+    seeds = np.arange(200_000, dtype=np.uint64)
+    for weight in (0.05, 2.0, 40.0):
+        with np.errstate(divide="ignore"):
+            p = np.log(ways) + np.log(weight) * np.arange(n + 1)
+        p = np.exp(p - p.max())
+        got = pitman_yor.drawn(np.full(len(seeds), n), np.full(len(seeds), weight), discount, seeds)
+        assert np.abs(np.bincount(got.astype(int), minlength=n + 1) / len(seeds) - p / p.sum()).sum() < 0.04
+
+
+def scores_by_single_moves(texts, sweeps=400):
+    """Scores by a plain Gibbs sampler, in which one customer after the other leaves and sits down again."""
+    rng, d, theta, d0, theta0 = random.Random(5), 0.8, 1.0, 0.5, 10.0
+    pairs = [list(zip([None, *t.split()], [*t.split(), None])) for t in texts]
+    v = len({w for p in pairs for _, w in p}) + 1
+    seats, root, opened, size = {}, {}, {}, {}  # tables of a pair, of a word at the parent, of a context; customers of a context
+
+    def shared(w):
+        tables = root.get(w, [])
+        n, t = sum(map(sum, root.values())), sum(map(len, root.values()))
+        return (sum(tables) - d0 * len(tables) + (theta0 + d0 * t) / v) / (theta0 + n)
+
+    def join(tables, fresh, discount):
+        k = rng.choices(range(len(tables) + 1), [x - discount for x in tables] + [fresh])[0]
+        tables[k:k + 1] = [tables[k] + 1 if k < len(tables) else 1]
+        return tables[k] == 1
+
+    def leave(tables):
+        k = rng.choices(range(len(tables)), tables)[0]
+        tables[k] -= 1
+        return not tables[k] and tables.pop(k) == 0
+
+    def move(u, w, out):
+        if out and leave(seats[u, w]):
+            opened[u] -= 1
+            leave(root[w])
+        if join(seats.setdefault((u, w), []), (theta + d * opened.get(u, 0)) * shared(w), d):
+            opened[u] = opened.get(u, 0) + 1
+            join(root.setdefault(w, []), (theta0 + d0 * sum(map(len, root.values()))) / v, d0)
+
+    total = {p: 0.0 for t in pairs for p in t}
+    for sweep in range(sweeps):
+        for u, w in (p for t in pairs for p in t):
+            size[u] = size.get(u, 0) + (sweep == 0)
+            move(u, w, sweep > 0)
+        if sweep >= sweeps // 4:
+            for u, w in total:
+                t = seats[u, w]
+                total[u, w] += (sum(t) - d * len(t) + (theta + d * opened[u]) * shared(w)) / (theta + size[u]) / (sweeps - sweeps // 4)
+    return [sum(np.log10(total[p]) for p in t) for t in pairs]
+
+
+def test_language_model_agrees_with_single_moves(texts):
+    rng = random.Random(3)
+    some = [" ".join(rng.choices("abcdefghijklmnop", [2**-(k / 2) for k in range(16)], k=12)) for _ in range(40)]
+    got = {r.doc_id: r.score for r in pitman_yor.text_scores(texts(*((i, t, "a") for i, t in enumerate(some))), F.lit(False), sweeps=12).collect()}
+    want = scores_by_single_moves(some)
+    assert [got[i] for i in range(40)] == pytest.approx(want, rel=0.04) and sum(got.values()) == pytest.approx(sum(want), rel=0.005)
+
+
 def test_quality_measures_and_boilerplate(texts):
     line = "Subscribe to our letter 2024 now please thank you"
     docs = texts(*((i, f"{prose(i, 70)}\n{line}", "a") for i in range(60)), (100, f"{line}\n" * 3 + prose(1, 5), "a"), (101, "\n".join([prose(2, 30)] * 3), "b"), *ODD)

@@ -2,13 +2,15 @@
 
 Every word is a restaurant for the words that follow it. Its customers sit at tables; a table
 serves one word, and each new table sends a customer to the parent, which all contexts share. So
-the parent learns in how many contexts a word occurs, and its own base is uniform. Predictions use
-the mean number of tables over all seatings, to which Gibbs sampling of all customers would lead.
+the parent learns in how many contexts a word occurs, and its own base is uniform. Gibbs sampling
+seats the customers of the contexts and of the parent in turns, and predictions are averages over
+the seatings of several sweeps.
 
 The model is as large as the corpus, so no task holds it. Texts are cut into segments of some
-million words. A segment sends its distinct words, by hash, to owners, who add up counts and reply.
-Then its word pairs go to owners in the same way, who also seat the customers. With the replies a segment scores
-its own texts. A frequent word or pair is sent once by each segment, however hot it is.
+million words. A segment sends its distinct words and word pairs, by hash, to owners, who add up
+counts and reply. The first segment with a pair seats its customers. In each sweep it does so by the
+tables of the sweep before, and the words' owners add up the new tables. A seating is drawn with the
+pair's hash as the seed, so every segment knows it from the counts and scores its own texts.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from ticketlens.llm.common import SPACED, hashed_words, mix, read, slices, store
 DISCOUNT, STRENGTH, ROOT_DISCOUNT, ROOT_STRENGTH = 0.8, 1.0, 0.5, 10.0
 #: Customers of a word in one restaurant up to which all their seatings are summed up.
 FEW = 100
+#: Times that all customers are seated, and how many of these seatings come before those averaged over.
+SWEEPS, BURN_IN = 4, 1
 SEGMENT = 16 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -74,24 +78,38 @@ class _Segment:
     def pair_up(self) -> None:
         end = np.flatnonzero(self.words == END)
         before = np.concatenate((end, self.token[:-1]))  # an end comes before each text
-        self.before = before
-        h = mix(self.words[before] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.token])
+        h = _pair_hashes(self.words[before], self.words[self.token])
         self.pairs, first, self.pair = np.unique(h, return_index=True, return_inverse=True)
         self.context, self.word = before[first], self.token[first]
 
 
+def _pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
+
+
+def _planes(x: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second and so on: counts and sorted hashes then compress well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def _values(data: bytes, kind: str, n: int = -1, at: int = 0) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    n = len(data) // size if n < 0 else n
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8, n * size, at).reshape(size, n).T).view(kind).ravel()
+
+
 def _mail(segment: int, keys: np.ndarray, parts: int, *columns: np.ndarray) -> pd.DataFrame:
     """Sorted ``keys`` and what belongs to them, dealt to the owners of their ranges."""
     edges = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-    data = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(cuts, cuts[1:])]
+    data = [b"".join(_planes(c[a:b]) for c in columns) for a, b in zip(cuts, cuts[1:])]
     return pd.DataFrame({"segment": segment, "part": range(parts), "data": data})
 
 
 def _columns(data: bytes, *kinds: str) -> list[np.ndarray]:
     n, at, out = len(data) // sum(np.dtype(k).itemsize for k in kinds), 0, []
     for k in kinds:
-        out.append(np.frombuffer(data, k, n, at))
+        out.append(_values(data, k, n, at))
         at += n * np.dtype(k).itemsize
     return out
 
@@ -101,6 +119,13 @@ def _all(mail: pd.DataFrame, *kinds: str) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*(_columns(d, *kinds) for d in mail["data"]))]
 
 
+def _replies(mail: pd.DataFrame, size: int, *columns: np.ndarray) -> pd.DataFrame:
+    """Letters back to the senders of ``mail``, whose letters have ``size`` bytes for each row of ``columns``."""
+    cuts = np.cumsum([0, *(len(d) // size for d in mail["data"])])
+    data = [b"".join(_planes(c[a:b]) for c in columns) for a, b in zip(cuts, cuts[1:])]
+    return mail[[c for c in mail.columns if c != "data"]].assign(data=data)
+
+
 @functools.cache
 def _few(discount: float) -> np.ndarray:
     """Mean tables of up to FEW customers (columns) for new-table weights of 2 ** (row / 8 - 40)."""
@@ -154,13 +179,92 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float) -> np.ndarra
     return np.minimum(tables, np.maximum(customers, 0))
 
 
-def text_scores(docs: DataFrame, held: Column) -> DataFrame:
+@functools.cache
+def _shares(discount: float) -> np.ndarray:
+    """Shares of the seatings with at most t + 1 tables, by weight of a new table as in _few, customers and t."""
+    ways = np.full((FEW + 1, FEW + 1), -np.inf)  # logarithm of the seatings of n customers at t tables
+    ways[0, 0] = 0
+    t = np.arange(FEW + 1)
+    with np.errstate(divide="ignore"):
+        for n in range(FEW):
+            joins = ways[n] + np.log(np.maximum(n - discount * t, 0) * (t > 0))
+            ways[n + 1] = np.logaddexp(joins, np.append(-np.inf, ways[n, :-1]))
+    p = ways + (np.arange(8 * 80 + 1) / 8 - 40)[:, None, None] * np.log(2) * t
+    p = np.exp(p - p.max(2, keepdims=True)).cumsum(2)
+    return (p / p[:, :, -1:]).astype(np.float32)[:, :, 1:]
+
+
+@functools.cache
+def _spread(discount: float) -> np.ndarray:
+    """Logarithms of mean and variance of the tables after the first, for FEW * 2 ** (row / 2) customers and weights as in _few, every second."""
+    n, fresh = np.meshgrid(FEW * np.exp2(np.arange(81) / 2) + 1, np.exp2(np.arange(4 * 80 + 1) / 4 - 40), indexing="ij")
+    less, mean, more = (seat(n.ravel(), fresh.ravel() * np.exp(h), discount) for h in (-0.05, 0.0, 0.05))
+    both = np.array([mean - 1, (more - less) / 0.1])  # the variance is the slope of the mean over the weight's logarithm
+    return np.log(np.maximum(both, 1e-12)).reshape(2, *n.shape)
+
+
+def drawn(customers: np.ndarray, fresh: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
+    """Numbers of tables in random seatings of a word's customers; ``fresh`` as in ``seat``.
+
+    The same 64-bit seed gives the same seating. Up to FEW customers the number follows the exact
+    shares of all seatings. It is a sum of independent yes-or-no draws, so for more customers it
+    follows the binomial, or if large the normal, distribution of the same mean and variance.
+    """
+    n, level = np.asarray(customers, np.float64), (np.log2(np.clip(fresh, 2.0**-40, 2.0**39.99)) + 40) * 8
+    one, two = ((mix(seeds + np.uint64(k)) >> np.uint64(11)) * 2.0**-53 for k in (1, 2))
+    tables = (n > 0).astype(np.float64)
+    left = np.flatnonzero((n > 1) & (n <= FEW))
+    row, column = (level[left] + two[left]).astype(np.int64), n[left].astype(np.int64)
+    for t in range(FEW - 1):
+        more = one[left] > _shares(discount)[row, column, t]
+        left, row, column = left[more], row[more], column[more]
+        tables[left] += 1
+    many = np.flatnonzero(n > FEW)
+    if len(many):
+        a, b = np.minimum(np.log2(n[many] / FEW) * 2, 79.99), level[many] / 2
+        i, j = a.astype(np.int64), b.astype(np.int64)
+        a, b, at = a - i, b - j, _spread(discount)
+        mean, variance = np.exp((1 - a) * ((1 - b) * at[:, i, j] + b * at[:, i, j + 1]) + a * ((1 - b) * at[:, i + 1, j] + b * at[:, i + 1, j + 1]))
+        normal = np.sqrt(-2 * np.log1p(-one[many])) * np.cos(2 * np.pi * two[many])
+        later = np.rint(mean + np.sqrt(variance) * normal)
+        few = np.flatnonzero(mean < 50)
+        yes = np.clip(1 - variance[few] / mean[few], 1e-9, 0.99)
+        draws, odds, u = mean[few] / yes, yes / (1 - yes), one[many[few]]
+        p = np.exp(draws * np.log1p(-yes))
+        below, later[few] = p.copy(), 0
+        for t in range(150):
+            later[few] += u > below
+            p = p * np.maximum(draws - t, 0) / (t + 1) * odds
+            below += p
+        tables[many] += np.clip(later, 0, n[many] - 1)
+    return tables
+
+
+class _Seating:
+    """Tables of all words after a sweep: those in a word's own restaurant, and the parent's customers and tables of the word."""
+
+    def __init__(self, data: pd.DataFrame, served: float, root: float, vocabulary: int):
+        self.opened, customers, tables = (x.astype(np.float64) for x in _all(data.sort_values("part"), "<u4", "<u4", "<u4"))
+        self.shared = (customers - ROOT_DISCOUNT * tables + (ROOT_STRENGTH + ROOT_DISCOUNT * root) / (vocabulary + 1)) / (ROOT_STRENGTH + served)
+
+    def fresh(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Weights of new tables for ``word`` in the restaurants of ``context``."""
+        return (STRENGTH + DISCOUNT * self.opened[context]) * self.shared[word]
+
+
+def _tables(n: np.ndarray, fresh: np.ndarray, pairs: np.ndarray, sweep: int) -> np.ndarray:
+    """A sweep's tables of word pairs that occur ``n`` times."""
+    return drawn(n, fresh, DISCOUNT, pairs + np.uint64(sweep << 32))
+
+
+def text_scores(docs: DataFrame, held: Column, sweeps: int = SWEEPS) -> DataFrame:
     """Scores of every row of ``docs`` (``doc_id, text``) under a model of the texts where ``held`` is false.
 
     ``doc_id, held_out, n_tokens, n_known`` (tokens that the model has seen), ``train_tokens``,
     ``base_score`` (sum of log10 of each token's smoothed frequency) and ``score`` (log10 of the text's
     probability under the model). Tokens are words between white space, with A-Z in lower case, and
     an end. A NULL text is an end alone. Without any text to learn from all probabilities are 1.
+    All customers are seated ``sweeps`` times; more sweeps, at least two, make the average steadier.
     """
     segments = _segments(docs, F.coalesce(held, F.lit(False)))
     parts = max(4, segments.count())
@@ -170,84 +274,113 @@ def text_scores(docs: DataFrame, held: Column) -> DataFrame:
             s = _Segment(row)
             n = np.bincount(s.token[s.trains], minlength=len(s.words))
             yield _mail(s.id, s.words[s.order], parts, s.words[s.order], n[s.order].astype(np.uint32)).assign(kind=0)
-
-    def ask_pairs(row: pd.DataFrame, mail: pd.DataFrame) -> pd.DataFrame:
-        s, n = _Segment(row.iloc[0]), np.empty(len(row["words"].iloc[0]) // 8)
-        (n[s.order],) = _all(mail.sort_values("part"), "<u8")
-        s.pair_up()
-        both = np.bincount(s.pair[s.trains], minlength=len(s.pairs))
-        # weight of a new table, from the word counts of all segments
-        fresh = (STRENGTH + DISCOUNT * n[s.context] * 0.7) * (n[s.word] + 1) / (train_tokens + vocabulary + 1)
-        level = np.clip(np.log2(fresh) * 256 + 10240, 0, 65535).astype(np.uint16)
-        short = np.ascontiguousarray(s.pairs.view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").ravel()
-        return _mail(s.id, s.pairs, parts, short, both.astype(np.uint32), level).assign(kind=1)
+            s.pair_up()
+            n = np.bincount(s.pair[s.trains], minlength=len(s.pairs))
+            short = np.ascontiguousarray(s.pairs.view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").ravel()
+            yield _mail(s.id, s.pairs, parts, short, n.astype(np.uint32)).assign(kind=1)
 
     def own(mail: pd.DataFrame) -> pd.DataFrame:
-        mail = mail.sort_values("segment")
-        if mail["kind"].iloc[0] == 0:
-            keys, n = _all(mail, "<u8", "<u4")
-            _, at = np.unique(keys, return_inverse=True)
-            total = np.bincount(at, n).astype(np.uint64)
-            replies, seen, tokens = (total[at],), int((total > 0).sum()), int(total.sum())
-        else:
-            short, n, level = _all(mail, "V5", "<u4", "<u2")
-            wide = np.zeros((len(short), 8), np.uint8)
-            wide[:, :5] = short.view(np.uint8).reshape(-1, 5)
-            _, first, at = np.unique(wide.view("<u8").ravel(), return_index=True, return_inverse=True)
-            total = np.bincount(at, n)
-            tables = seat(total, np.exp2((level[first].astype(np.float64) - 10240) / 256), DISCOUNT)
-            once = np.zeros(len(at), np.float32)
-            once[first] = tables  # each pair's tables are added up in one segment only
-            replies, seen, tokens = ((total - DISCOUNT * tables)[at].astype(np.float32), once), 0, 0
-        cuts = np.cumsum([0, *(len(d) // (12 if mail["kind"].iloc[0] == 0 else 11) for d in mail["data"])])
-        data = [b"".join(r[a:b].tobytes() for r in replies) for a, b in zip(cuts, cuts[1:])]
-        out = mail[["segment", "part", "kind"]].assign(data=data, seen=0, tokens=0)
-        out.iloc[0, -2:] = seen, tokens
+        mail, words = mail.sort_values("segment"), mail["kind"].iloc[0] == 0
+        keys, n = _all(mail, "<u8" if words else "V5", "<u4")
+        if not words:
+            wide = np.zeros((len(keys), 8), np.uint8)
+            wide[:, :5] = keys.view(np.uint8).reshape(-1, 5)
+            keys = wide.view("<u8").ravel()
+        _, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        total = np.bincount(at, n)
+        reply = total[at].astype(np.uint64)
+        if not words:  # twice a pair's count, and one more for the first segment with it, which seats its customers
+            reply *= np.uint64(2)
+            reply[first] += np.uint64(1)
+        out = _replies(mail, 12 if words else 9, reply).assign(seen=0, tokens=0)
+        if words:
+            out.iloc[0, -2:] = int((total > 0).sum()), int(total.sum())
         return out
 
     answer = "segment bigint, part int, kind int, data binary, seen bigint, tokens bigint"
     asked = segments.mapInPandas(ask, _MAIL + ", kind int")
-    words = stored(asked.groupBy("part", "kind").applyInPandas(own, answer), "words")
-    vocabulary, train_tokens = (x or 0 for x in words.agg(F.sum("seen"), F.sum("tokens")).first())
-    counts = words.select(F.col("segment").alias("to"), "part", "data")
-    asked = segments.groupBy("segment").cogroup(counts.groupBy("to")).applyInPandas(ask_pairs, _MAIL + ", kind int")
-    replies = words.unionAll(stored(asked.groupBy("part", "kind").applyInPandas(own, answer), "replies"))
+    counts = stored(asked.groupBy("part", "kind").applyInPandas(own, answer), "counts")
+    vocabulary, train_tokens = (x or 0 for x in counts.agg(F.sum("seen"), F.sum("tokens")).first())
 
-    def tables_of(row: pd.DataFrame, mail: pd.DataFrame) -> pd.DataFrame:
+    def gather(row: pd.DataFrame, mail: pd.DataFrame) -> pd.DataFrame:
         s = _Segment(row.iloc[0])
         s.pair_up()
-        _, once = _all(mail.sort_values("part"), "<f4", "<f4")
-        opened, served = (np.bincount(x, once, len(s.words))[s.order].astype(np.float32) for x in (s.context, s.word))
-        return _mail(s.id, s.words[s.order], parts, s.words[s.order], opened, served)
-
-    def parent(mail: pd.DataFrame) -> pd.DataFrame:
-        mail = mail.sort_values("segment")
-        keys, opened, served = _all(mail, "<u8", "<f4", "<f4")
-        _, at = np.unique(keys, return_inverse=True)
-        opened, served = np.bincount(at, opened), np.bincount(at, served)
-        fresh = np.full(len(served), (ROOT_STRENGTH + ROOT_DISCOUNT * vocabulary) / (vocabulary + 1))
-        root = seat(np.rint(served), fresh, ROOT_DISCOUNT)
-        cuts = np.cumsum([0, *(len(d) // 16 for d in mail["data"])])
-        columns = [x[at].astype(np.float32) for x in (opened, np.maximum(served - ROOT_DISCOUNT * root, 0))]
-        out = mail[["segment", "part"]].assign(data=[b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(cuts, cuts[1:])], served=0.0, root=0.0)
-        out.iloc[0, -2:] = served.sum(), root.sum()
-        return out
-
-    pairs = replies.where("kind = 1").select(F.col("segment").alias("to"), "part", "data")
-    sums = segments.groupBy("segment").cogroup(pairs.groupBy("to")).applyInPandas(tables_of, _MAIL)
-    parents = stored(sums.groupBy("part").applyInPandas(parent, _MAIL + ", served double, root double"), "parents")
-    served, root = (x or 0.0 for x in parents.agg(F.sum("served"), F.sum("root")).first())
+        (n,) = _all(mail.sort_values("part"), "<u8")
+        n = np.where(n & np.uint64(1), n >> np.uint64(1), np.uint64(0))
+        place = np.empty(len(s.order), np.uint32)
+        place[s.order] = np.arange(len(s.order))
+        context, word = place[s.context], place[s.word]
+        # a single customer has a table of its own in every seating
+        alone = [np.bincount(x[n == 1], minlength=len(s.words)).astype(np.uint32) for x in (context, word)]
+        some = np.flatnonzero(n > 1)
+        some = some[np.argsort(context[some], kind="stable")]
+        columns = [s.words[s.order], *alone, *(x[some] for x in (context, word, n))]
+        return pd.DataFrame([[s.id, *map(_planes, columns)]])
+
+    pairs = counts.where("kind = 1").select(F.col("segment").alias("to"), "part", "data")
+    kinds = "segment bigint, words binary, opened binary, served binary, context binary, word binary, n binary"
+    customers = stored(segments.groupBy("segment").cogroup(pairs.groupBy("to")).applyInPandas(gather, kinds), "customers")
+
+    def sit(row: pd.Series, before: _Seating | None, sweep: int) -> pd.DataFrame:
+        words = _values(row["words"], "<u8")
+        context, word = (_values(row[c], "<u4") for c in ("context", "word"))
+        tables = np.ones(len(word))  # at first, all customers of a pair share a table
+        if before:
+            tables = _tables(_values(row["n"], "<u8"), before.fresh(context, word), _pair_hashes(words[context], words[word]), sweep)
+        sums = [_values(row[c], "<u4") + np.bincount(x, tables, len(words)) for c, x in (("opened", context), ("served", word))]
+        return _mail(row["segment"], words, parts, words, *(x.astype(np.uint32) for x in sums))
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, row in (r for b in batches for r in b.iterrows()):
+            yield sit(row, None, 0)
+
+    def parent(sweep: int, root: float):
+        fresh = (ROOT_STRENGTH + ROOT_DISCOUNT * root) / (vocabulary + 1)
+
+        def add_up(mail: pd.DataFrame) -> pd.DataFrame:
+            mail = mail.sort_values("segment")
+            keys, opened, served = _all(mail, "<u8", "<u4", "<u4")
+            words, at = np.unique(keys, return_inverse=True)
+            opened, served = np.bincount(at, opened), np.bincount(at, served)
+            tables = drawn(served, np.full(len(served), fresh), ROOT_DISCOUNT, words + np.uint64(sweep << 32))
+            out = _replies(mail, 16, *(x[at].astype(np.uint32) for x in (opened, served, tables))).assign(served=0.0, root=0.0)
+            out.iloc[0, -2:] = served.sum(), tables.sum()
+            return out
+
+        return add_up
+
+    def seated(mail: DataFrame, sweep: int, root: float) -> tuple[DataFrame, tuple[float, float, int]]:
+        schema = "segment bigint, part int, data binary, served double, root double"
+        tables = stored(mail.groupBy("part").applyInPandas(parent(sweep, root), schema), "tables")
+        served, root = (x or 0.0 for x in tables.agg(F.sum("served"), F.sum("root")).first())
+        return tables.select(F.col("segment").alias("to"), "part", F.lit(2 + sweep).alias("kind"), "data"), (served, root, vocabulary)
+
+    def again(sweep: int, sums: tuple[float, float, int]):
+        return lambda row, mail: sit(row.iloc[0], _Seating(mail, *sums), sweep)
+
+    seatings = [seated(customers.mapInPandas(start, _MAIL), 0, vocabulary)]
+    for sweep in range(1, sweeps + 1):
+        tables, sums = seatings[-1]
+        mail = customers.groupBy("segment").cogroup(tables.groupBy("to")).applyInPandas(again(sweep, sums), _MAIL)
+        seatings.append(seated(mail, sweep, sums[1]))
+    totals = [sums for _, sums in seatings]
 
     def score(row: pd.DataFrame, mail: pd.DataFrame) -> pd.DataFrame:
         s, mail = _Segment(row.iloc[0]), mail.sort_values("part")
         s.pair_up()
-        count, opened, above = (np.empty(len(s.words)) for _ in range(3))
-        (count[s.order],) = _all(mail[mail["kind"] == 0], "<u8")
-        opened[s.order], above[s.order] = _all(mail[mail["kind"] == 2], "<f4", "<f4")
-        own, _ = _all(mail[mail["kind"] == 1], "<f4", "<f4")
-        shared = (above + (ROOT_STRENGTH + ROOT_DISCOUNT * root) / (vocabulary + 1)) / (ROOT_STRENGTH + served)
-        u, w = s.before, s.token
-        p = (np.maximum(own[s.pair], 0) + (STRENGTH + DISCOUNT * opened[u]) * shared[w]) / (STRENGTH + count[u])
+        place = np.empty(len(s.order), np.int64)
+        place[s.order] = np.arange(len(s.order))
+        context, word = place[s.context], place[s.word]
+        (count,), (n,) = _all(mail[mail["kind"] == 0], "<u8"), _all(mail[mail["kind"] == 1], "<u8")
+        count, n, p, before = count.astype(np.float64), (n >> np.uint64(1)).astype(np.float64), np.zeros(len(s.pairs)), None
+        for sweep in range(BURN_IN, sweeps + 1):
+            now = _Seating(mail[mail["kind"] == 2 + sweep], *totals[sweep])
+            fresh = now.fresh(context, word)
+            if before is not None:
+                p += n - DISCOUNT * _tables(n, before, s.pairs, sweep) + fresh
+            before = fresh
+        p = np.log10(np.minimum(p / (sweeps - BURN_IN) / (STRENGTH + count[context]), 1.0))
+        count = count[place]
         base = np.log10((count + 1) / (train_tokens + vocabulary + 1))
         first = np.cumsum(s.lengths) - s.lengths
         add = lambda x: np.add.reduceat(x, first)
@@ -256,16 +389,16 @@ def text_scores(docs: DataFrame, held: Column) -> DataFrame:
                 "doc_id": pd.array([None if x is None else int(x) for x in row["doc_ids"].iloc[0]], "Int64"),
                 "held_out": row["held"].iloc[0],
                 "n_tokens": s.lengths,
-                "n_known": add((count[w] > 0).astype(np.int64)),
+                "n_known": add((count > 0)[s.token].astype(np.int64)),
                 "train_tokens": train_tokens,
-                "base_score": add(base[w]),
-                "score": add(np.log10(np.minimum(p, 1.0))),
+                "base_score": add(base[s.token]),
+                "score": add(p[s.pair]),
             }
         )
 
-    answers = replies.select(F.col("segment").alias("to"), "part", "kind", "data").unionByName(
-        parents.select(F.col("segment").alias("to"), "part", F.lit(2).alias("kind"), "data")
-    )
+    answers = counts.select(F.col("segment").alias("to"), "part", "kind", "data")
+    for tables, _ in seatings[BURN_IN:]:
+        answers = answers.unionByName(tables)
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return segments.groupBy("segment").cogroup(answers.groupBy("to")).applyInPandas(score, schema)
 
