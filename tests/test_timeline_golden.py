@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.durations import format_hours
 from ticketlens.operators import spread
+from ticketlens.plans import timeline
 from ticketlens.plans.timeline import activity_timeline, milestone_events
 from ticketlens.sources.tables import SCHEMAS
 
@@ -179,3 +180,37 @@ def test_a_frequent_assignment_goes_to_several_tasks(spark, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted((r.ticketnum, r.label) for r in found) == sorted((int(i % 500 == 0), f"<rep>: {i}") for i in range(1000))
     assert len({r.task for r in found if r.ticketnum == 0}) > 3
+
+
+def _busy_and_quiet(spark):
+    """Made-up tickets with an event every half hour or so; ticket 0 has most comments."""
+    day = F.lit("2024-01-01").cast("timestamp_ntz")
+    tickets = spark.range(4).select(F.col("id").alias("ticketnum"), day.alias("opendatetime"), F.lit(None).cast("timestamp_ntz").alias("closedatetime"))
+    assignments = spark.range(4).select(F.col("id").alias("ticketrepnum"), F.col("id").alias("ticketnum"), day.alias("assigntime"))
+    when = F.expr("TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(0, 0, int(id DIV 2) * 31)")
+    comments = spark.range(1000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 4).otherwise(0).alias("ticketrepnum"), F.col("id").cast("string").alias("commenttext"), when.alias("commentdatetime"))
+    return tickets, assignments, comments
+
+
+def _tasks_of_tickets(spark, frames):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = timeline.activity_timeline(*frames).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = {}
+    for r in rows:
+        tasks.setdefault(r.ticketnum, set()).add(r.task)
+    return rows, tasks
+
+
+def test_only_busy_tickets_are_ranked_in_pieces(spark, monkeypatch):
+    frames = _busy_and_quiet(spark)
+    whole, tasks = _tasks_of_tickets(spark, frames)
+    assert all(len(t) == 1 for t in tasks.values())
+    monkeypatch.setattr(timeline, "PIECE", 500)
+    pieces, tasks = _tasks_of_tickets(spark, frames)
+    assert len(tasks.pop(0)) > 3 and all(len(t) == 1 for t in tasks.values())
+    assert sorted(map(str, (r[:-1] for r in pieces))) == sorted(map(str, (r[:-1] for r in whole)))
+    steps = sorted({(r.rnk, r.ts, r.elapsed_s) for r in whole if r.ticketnum == 0 and r.ts is not None})
+    assert [s[2] for s in steps[1:]] == [(b[1] - a[1]).total_seconds() for a, b in zip(steps, steps[1:])]

@@ -140,6 +140,9 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     both branches read one exchange. Rows that may be delivered very many times
     are better made distinct before, as ``spread_join`` does.
 
+    A group of few rows needs no pieces: with a constant bucket it is one row of
+    the per-bucket table, which otherwise may have nearly as many rows as ``df``.
+
     Adds ``_dense`` (1 + distinct values strictly earlier), ``_rank`` (1 + rows
     strictly earlier), ``_total`` (distinct values in the group) and ``_prev`` /
     ``_next`` (previous / next distinct value, or NULL).
@@ -151,13 +154,14 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     o = F.col(order)
     wb = Window.partitionBy(*by, "_b").orderBy(o)
     local = data.withColumn("_ld", F.dense_rank().over(wb)).withColumn("_lr", F.rank().over(wb))
-    # Neighbouring distinct values come from bounded frames over the dense rank
-    # (each value looks one rank back and one ahead), which stay linear in the
-    # partition size; the rows are already in rank order for this second sort.
+    # Values ascend, so the previous distinct one is the greatest that a later value
+    # has followed so far; this needs no other order of the rows. The next one comes
+    # from a bounded frame over the dense rank, which stays linear in the partition size.
+    before = F.lag(o).over(wb)
+    local = local.withColumn("_lp", F.when(before != o, before))
+    local = local.withColumn("_lp", F.max("_lp").over(wb.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     wd = Window.partitionBy(*by, "_b").orderBy("_ld")
-    local = local.withColumn("_lp", F.max(o).over(wd.rangeBetween(-1, -1))).withColumn(
-        "_ln", F.min(o).over(wd.rangeBetween(1, 1))
-    )
+    local = local.withColumn("_ln", F.min(o).over(wd.rangeBetween(1, 1)))
 
     # Per-bucket statistics: distinct values (NULL counts as one), rows, and the
     # edge values of each bucket.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.durations import days_style_sql, format_days, format_hours, hours_style_sql, seconds_between
 from ..operators.ranking import ranked_rows, time_bucket
-from ..operators.spread import spread_join
+from ..operators.spread import PIECE, spread_join
 from ..sources.storage import output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -48,7 +48,7 @@ def milestone_events(
     assignee: Column | None = None,
     closer: Column | None = None,
 ) -> DataFrame:
-    """Labelled events (ticketnum, event, label, ts, opendatetime) of commented tickets.
+    """Labelled events (ticketnum, event, label, ts, opendatetime, busy) of commented tickets.
 
     Tickets join assignments (ticketnum) and comments (ticketrepnum) inner, so
     only commented assignments and tickets having one take part. Each kind of
@@ -56,7 +56,8 @@ def milestone_events(
     assigned from the commented assignment, comment from the comment - so no
     comment row is multiplied into four events. Events can still repeat
     (equal comments, assignments at one time); callers keep rows equal in
-    (ticketnum, event, label, ts) once.
+    (ticketnum, event, label, ts) once. ``busy`` is true for tickets with more
+    than PIECE comments, and else NULL.
 
     The rep shown in labels defaults to a literal placeholder. ``opener`` and
     ``closer`` may be columns of ``tickets`` and ``assignee`` a column of
@@ -74,9 +75,12 @@ def milestone_events(
     tag = F.concat(F.lit("Ticket["), F.col("ticketnum").cast("string"), F.lit("] "))
 
     # assignments learn their ticket's opening first, so that comments move once
-    # distinct first: an assignment with very many comments then is one row a task
+    # counted first: an assignment with very many comments then is one row a task
     a = a.join(t.select("ticketnum", "opendatetime"), "ticketnum")
-    commented = a.join(c.select("ticketrepnum").distinct(), "ticketrepnum", "left_semi")
+    commented = a.join(c.groupBy("ticketrepnum").agg(F.count("*").alias("_n")), "ticketrepnum")
+    # at most one such ticket for PIECE comments
+    busy = commented.groupBy("ticketnum").agg(F.sum("_n").alias("_n")).where(F.col("_n") > PIECE)
+    busy = F.broadcast(busy.select("ticketnum", F.lit(True).alias("busy")))
     live = t.join(commented.select("ticketnum"), "ticketnum", "left_semi")
 
     def shape(df: DataFrame, kind: str, label: Column, ts: str) -> DataFrame:
@@ -104,17 +108,19 @@ def milestone_events(
             shape(live.withColumnRenamed("closedatetime", "_closed"), "closed",
                   F.concat(tag, F.lit("Closed By: "), F.col("_closer")), "_closed")
         )
+        .join(busy, "ticketnum", "left")
     )
 
 
 def timeline_from_events(events: DataFrame, style: str = "days") -> DataFrame:
     """Deduplicate raw events, rank them per ticket and add elapsed times in seconds and as text.
 
-    Deduplication and ranking share one partitioning by (ticket, day bucket). ``style`` is that of the
-    texts: ``days`` counts whole days apart, ``hours`` gives total hours.
+    Deduplication and ranking share one partitioning by ticket, and for busy tickets by time bucket.
+    ``style`` is that of the texts: ``days`` counts whole days apart, ``hours`` gives total hours.
     """
     spelled = {"days": format_days, "hours": format_hours}[style]
-    ranked = ranked_rows(events, ["ticketnum"], "ts", time_bucket("ts", EVENT_BUCKET_SECONDS), distinct=True)
+    bucket = F.when(F.col("busy"), time_bucket("ts", EVENT_BUCKET_SECONDS)).otherwise(F.lit(0).cast("long"))
+    ranked = ranked_rows(events, ["ticketnum"], "ts", bucket, distinct=True)
     elapsed = seconds_between(F.col("_prev"), F.col("ts"))
     total = F.when(F.col("event") == "opened", F.lit(None).cast("long")).otherwise(
         seconds_between(F.col("opendatetime"), F.col("ts"))
