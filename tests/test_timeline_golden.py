@@ -214,3 +214,10 @@ def test_only_busy_tickets_are_ranked_in_pieces(spark, monkeypatch):
     assert sorted(map(str, (r[:-1] for r in pieces))) == sorted(map(str, (r[:-1] for r in whole)))
     steps = sorted({(r.rnk, r.ts, r.elapsed_s) for r in whole if r.ticketnum == 0 and r.ts is not None})
     assert [s[2] for s in steps[1:]] == [(b[1] - a[1]).total_seconds() for a, b in zip(steps, steps[1:])]
+
+
+def test_tasks_of_a_timeline_grow_in_number_with_the_comments(spark, monkeypatch):
+    monkeypatch.setattr(spread, "PIECE", 20)
+    monkeypatch.setattr(timeline, "PIECE", 20)
+    _, tasks = _tasks_of_tickets(spark, _busy_and_quiet(spark))
+    assert len(set().union(*tasks.values())) > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -124,7 +124,7 @@ def distinct_ranks(df: DataFrame, by: list[str], order: list[str], bucket: Colum
     )
 
 
-def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distinct: bool = False) -> DataFrame:
+def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distinct: bool = False, partitions: int | None = None) -> DataFrame:
     """``df`` with ranks of its ``order`` value within each ``by`` group (ascending, NULLs first).
 
     Rows are hash-partitioned once by ``(by, bucket)`` - ``bucket`` being a
@@ -138,7 +138,8 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     With ``distinct`` the rows are deduplicated first, where they are ranked;
     the per-bucket table is aggregated from the same repartitioned rows, so
     both branches read one exchange. Rows that may be delivered very many times
-    are better made distinct before, as ``spread_join`` does.
+    are better made distinct before, as ``spread_join`` does. ``partitions`` is
+    their number for this step (see ``partitions_for``).
 
     A group of few rows needs no pieces: with a constant bucket it is one row of
     the per-bucket table, which otherwise may have nearly as many rows as ``df``.
@@ -150,7 +151,7 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     cols = df.columns
     data = df.withColumn("_b", bucket)
     # Finding copies needs all columns, so both branches below read the same exchange.
-    data = without_copies(data.select(*by, "_b", order, *(c for c in cols if c not in (*by, order))), [*by, "_b"]) if distinct else data.repartition(*by, "_b")
+    data = without_copies(data.select(*by, "_b", order, *(c for c in cols if c not in (*by, order))), [*by, "_b"], partitions) if distinct else data.repartition(*by, "_b")
     o = F.col(order)
     wb = Window.partitionBy(*by, "_b").orderBy(o)
     local = data.withColumn("_ld", F.dense_rank().over(wb)).withColumn("_lr", F.rank().over(wb))

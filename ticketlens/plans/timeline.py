@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.durations import days_style_sql, format_days, format_hours, hours_style_sql, seconds_between
 from ..operators.ranking import ranked_rows, time_bucket
-from ..operators.spread import PIECE, spread_join
+from ..operators.spread import PIECE, partitions_for, spread_join
 from ..sources.storage import output_path, rebuild_table
 from ..sources.tables import Tables
 
@@ -112,7 +112,7 @@ def milestone_events(
     )
 
 
-def timeline_from_events(events: DataFrame, style: str = "days") -> DataFrame:
+def timeline_from_events(events: DataFrame, style: str = "days", partitions: int | None = None) -> DataFrame:
     """Deduplicate raw events, rank them per ticket and add elapsed times in seconds and as text.
 
     Deduplication and ranking share one partitioning by ticket, and for busy tickets by time bucket.
@@ -120,7 +120,7 @@ def timeline_from_events(events: DataFrame, style: str = "days") -> DataFrame:
     """
     spelled = {"days": format_days, "hours": format_hours}[style]
     bucket = F.when(F.col("busy"), time_bucket("ts", EVENT_BUCKET_SECONDS)).otherwise(F.lit(0).cast("long"))
-    ranked = ranked_rows(events, ["ticketnum"], "ts", bucket, distinct=True)
+    ranked = ranked_rows(events, ["ticketnum"], "ts", bucket, distinct=True, partitions=partitions)
     elapsed = seconds_between(F.col("_prev"), F.col("ts"))
     total = F.when(F.col("event") == "opened", F.lit(None).cast("long")).otherwise(
         seconds_between(F.col("opendatetime"), F.col("ts"))
@@ -143,7 +143,7 @@ def timeline_from_events(events: DataFrame, style: str = "days") -> DataFrame:
 
 def activity_timeline(tickets: DataFrame, assignments: DataFrame, comments: DataFrame, style: str = "days") -> DataFrame:
     """The timeline of every ticket that has a commented assignment; ``style`` as in timeline_from_events."""
-    return timeline_from_events(milestone_events(tickets, assignments, comments), style)
+    return timeline_from_events(milestone_events(tickets, assignments, comments), style, partitions_for(comments))
 
 
 def ticket_activity_timeline(spark: SparkSession, source_dir: str, out_dir: str | None = None, style: str = "days") -> DataFrame:
@@ -209,7 +209,7 @@ def ticket_timeline_with_rep_names(spark: SparkSession, source_dir: str) -> Data
         assignee=F.col("_rep"),
         closer=F.col("_closer"),
     )
-    return timeline_from_events(events)
+    return timeline_from_events(events, partitions=partitions_for(t.ticket_comments))
 
 
 def format_ticket_durations(spark: SparkSession, source_dir: str) -> DataFrame:
