@@ -121,6 +121,20 @@ def test_token_shards_hold_the_tokenizers_ids(texts):
         at += len(ids)
 
 
+def test_new_words_of_many_texts_are_encoded_at_once(monkeypatch):
+    import os
+
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # made-up texts with words at ends of sentences, odd white space and what looks like a special token
+    made = ["One word. Two words, it's 3.5!. x.y", "", "word ... word\n\n Two", " .,", "tab\tword", "a<|endoftext|>b", "caf\u00e9. word"]
+    want, calls = encoder._encode(made), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda some: calls.append(some) or encode(some))
+    assert encoder(made) == want
+    calls.clear()
+    assert encoder([f"new{'abcdefgh'[i % 8] * (i // 8 + 1)}" for i in range(80)]) and sum(map(len, calls)) == 1
+
+
 def test_mix_meets_its_targets(texts):
     docs = texts(*((i, prose(i, 40 + i % 50), "abcd"[min(i % 7, 3)]) for i in range(300)), *ODD)
     sizes = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))

@@ -28,16 +28,20 @@ from ticketlens.llm.common import read, release_memory, scratch_path, stored
 SHARD_IDS = 1 << 22
 SHARD = "part int, shard int, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
-#: A word with the space before it; other white space, of which a last space belongs to the next word.
-_PIECES = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
+#: Characters of texts whose new pieces are encoded together.
+TOGETHER = 1 << 20
+
+#: A word with the space before it; other white space, of which a last space belongs to the next word. Letters are
+#: parted from a full stop or comma after them, so that a word is the same at the end of a sentence.
+_PIECES = re.compile(r" ?[A-Za-z]++(?=[.,])| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]|<\|")
 
 
 class Encoder:
     """Ids of whole texts, by encoding each distinct piece between spaces once.
 
-    Byte-level vocabularies of this kind never join characters over the start of a word, so the ids
-    of the pieces are those of the text. Texts with white space other than spaces and line feeds, or
+    Byte-level vocabularies of this kind never join characters over the start of a word, nor letters
+    with punctuation, so the ids of the pieces are those of the text. Texts with white space other than spaces and line feeds, or
     with what may be a special token, are encoded whole.
     """
 
@@ -48,6 +52,8 @@ class Encoder:
         self.of = Tokenizer.from_file(tokenizer)
         if self.of.get_vocab_size() > 1 << 16:
             raise ValueError("ids are stored in 16 bits; this vocabulary has more")
+        line = self.of.encode("\n", add_special_tokens=False).ids
+        self.line = line[0] if len(line) == 1 else -1
         # pieces of late, and those before them; a piece that is used again stays
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -56,18 +62,29 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("H", e.ids).tobytes() for e in self.of.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as 16-bit integers."""
-        pieces = _PIECES.findall(text)
-        if new := set(pieces).difference(self.known):
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces: words as the lines of one text, which takes far less time than one by one."""
+        words = [p for p in pieces if not p.isspace()]
+        data = self._encode(["\n".join(words)])[0]
+        ends = np.append(np.flatnonzero(np.frombuffer(data, np.uint16) == self.line) * 2, len(data)).tolist()
+        if len(ends) == len(words):
+            self.known.update(zip(words, (data[a:b] for a, b in zip([0, *(e + 2 for e in ends)], ends))))
+            pieces = [p for p in pieces if p.isspace()]
+        self.known.update(zip(pieces, self._encode(pieces)))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 16-bit integers."""
+        pieces = [_PIECES.findall(t) for t in texts]
+        if new := set().union(*pieces).difference(self.known):
+            if _OTHER_SPACE.search("".join(new)) and any(whole := [bool(_OTHER_SPACE.search(t)) for t in texts]):
+                apart = iter(self._encode([t for t, w in zip(texts, whole) if w]))
+                rest = iter(self([t for t, w in zip(texts, whole) if not w]))
+                return [next(apart if w else rest) for w in whole]
             if len(self.known) > self.most:
-                self.older, self.known, new = self.known, {}, set(pieces)
+                self.older, self.known, new = self.known, {}, set().union(*pieces)
             self.known.update({p: self.older[p] for p in new if p in self.older})
-            new = [p for p in new if p not in self.older]
-            if _OTHER_SPACE.search("".join(new)):
-                return self._encode([text])[0]
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+            self._learn([p for p in new if p not in self.older])
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
 @functools.lru_cache(maxsize=1)
@@ -76,6 +93,21 @@ def encoder_of(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
 
 
+def together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Ids and texts of the documents in order, in lists that end once they have TOGETHER characters."""
+    for batch in batches:
+        doc_ids, texts, size = [], [], 0
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            doc_ids.append(doc_id)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= TOGETHER:
+                yield doc_ids, texts
+                doc_ids, texts, size = [], [], 0
+        if texts:
+            yield doc_ids, texts
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> None:
     """Write the ids of all texts (``doc_id, text``) to ``path``, in ascending order of ``doc_id``.
 
@@ -94,10 +126,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
             kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], ["part", "shard", "doc_ids", "lengths", "data"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc_ids, texts in together(batches):
+            for doc_id, found in zip(doc_ids, encoder(texts)):
                 names.append(doc_id)
-                ids.append(encoder(text.as_py() or "") + last)
+                ids.append(found + last)
                 size += len(ids[-1]) // 2
                 if size >= SHARD_IDS:
                     yield shard()
