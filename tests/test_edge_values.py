@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import streaming
 from ticketlens.functions import crypto, text
-from ticketlens.plans import comment_store, pairs, reports, searches
+from ticketlens.plans import comment_store, comments, pairs, reports, searches
 from ticketlens.sources.tables import SCHEMAS
 
 
@@ -77,3 +77,19 @@ def test_backslash_in_a_domain_is_text(spark, out_dir):
     domains = ["a\\b.org", "a\\b.org", "x.org", "_.org", None]
     write(spark, out_dir, "customers", [(i, "Name", None, d and f"me@{d}", None, None) for i, d in enumerate(domains)])
     assert sorted(r.a_custnum for r in pairs.adjacent_domain_pairs(spark, out_dir).collect()) == [0, 2]
+
+
+@pytest.mark.parametrize("busy", [100_000, 3])
+def test_bursts_of_busy_and_quiet_tickets(spark, out_dir, monkeypatch, busy):
+    """Bursts over the hour, ties, unknown reps, comments without a time or an assignment, and repeated comments."""
+    monkeypatch.setattr(comments, "PIECE", busy)
+    at = lambda minutes: None if minutes is None else dt.datetime(2024, 1, 1, 9) + dt.timedelta(minutes=minutes)
+    write(spark, out_dir, "ticket_assignments", [(1, 1, "a", at(0)), (2, 1, None, at(0)), (3, 2, "b", at(0)), (4, None, "c", at(0))])
+    written = [(1, 50), (2, 55), (1, 70), (1, 100), (2, 131), (1, 131), (1, 131), (1, 161), (3, 10), (3, 10), (3, 40), (3, 71), (1, None), (4, 5), (4, 5), (4, 5), (9, 5)]
+    rows = [(i, rep, None, at(minutes)) for i, (rep, minutes) in enumerate(written)]
+    write(spark, out_dir, "ticket_comments", rows + rows[:9])
+    found = lambda **o: sorted(tuple(r) for r in comments.comment_storms(spark, out_dir, **o).collect())
+    first, second, third = (1, at(50), at(100), 3000, 4, 1), (1, at(131), at(161), 1800, 4, 1), (2, at(10), at(40), 1800, 3, 1)
+    assert found() == [first, second, third]
+    assert found(least=1) == [first, second, third, (2, at(71), at(71), 0, 1, 1)]
+    assert found(least=5) == []

@@ -77,6 +77,14 @@ def test_states_carry_over_pieces_of_time(spark):
     assert {r.event: r.state and (r.state.ts, r.state.n, r.state.v) for r in got.collect()} == want
 
 
+def test_events_that_bring_states(spark):
+    """The state that events bring holds from their time on, also over pieces without one."""
+    rows = [("a", i // 2, i // 6, i in (3, 4, 20) or None) for i in range(40)] + [("b", 1, 0, None)]
+    events = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "g string, ts int, piece int, brings boolean, event int")
+    got = {r.event: r.since for r in state_at(events, F.when(F.col("brings"), F.col("ts")), "g", "ts", [], "since", piece="piece").collect()}
+    assert got == {i: max((s[1] for s in rows if s[3] and s[0] == g and s[1] <= ts), default=None) for i, (g, ts, _, _) in enumerate(rows)}
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ticketlens.plans import audits, calendar, complaints, directories, pairs, protection, reports, searches, timeline
+from ticketlens.plans import audits, calendar, comments, complaints, directories, pairs, protection, reports, searches, timeline
 
 JOBS = [
     timeline.ticket_timeline_for_ticket,
@@ -80,3 +80,10 @@ def test_comments_do_not_move_only_to_find_copies(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     keys = [line.split("hashpartitioning(")[1] for line in plan.split("\n") if "hashpartitioning(" in line]
     assert keys and not [k for k in keys if "label#" in k or "commenttext#" in k]
+
+
+def test_bursts_are_found_where_comments_are_ranked(spark, data_root):
+    """A burst opens with one of the comments, so no rows are added for it, and only the ranking deals comments by piece."""
+    plan = comments.comment_storms(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan.split("\n") if "hashpartitioning(" in line]
+    assert keys and "Union" not in plan and not [k for k in keys if "ts#" in k or "commentdatetime#" in k]

comment_storms: move comments to their ticket once

Symptom: comment_storms wrote over four times its input to shuffles.
Evidence: with 1.7 million comments (0.11 GB) it shuffled comments again to count them, to rank them, to join each with its burst and to sum up the bursts; as every hour of a ticket was a piece of its own, the tables of pieces were nearly as long and moved too.
Fix: only tickets with over 100,000 comments are cut into hours; ranking keeps its partitioning, a burst's start is read off the ranked comments instead of joined to them, and bursts that are whole and too small are dropped before the last shuffle; partitions grow with the comments.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 808 -> 611 s, shuffle 4.80 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 570 -> 243 MB; at 6 GB of input CPU 3436 -> 1880 s, shuffle 29.48 -> 7.24 GB, spill 0.34 -> 0.25 GB, read 1.52 -> 1.94 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 1720 -> 1283 MB; with hot keys, at 1 GB of input CPU 838 -> 579 s, shuffle 3.83 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 639 -> 269 MB.

@@ -7,31 +7,37 @@ piece, so a group with very many events is spread over as many tasks as it has p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ranking import time_bucket
 
 
-def state_at(events: DataFrame, states: DataFrame, by: str, ts: str, order: list[str], name: str = "state", seconds: int = 3600) -> DataFrame:
+def state_at(
+    events: DataFrame, states: DataFrame | Column, by: str, ts: str, order: list[str], name: str = "state", seconds: int = 3600, piece: str | None = None
+) -> DataFrame:
     """``events`` with the last row of ``states`` of the same ``by`` whose ``ts`` is not after the event's.
 
     States of one time follow in ``order``, columns of ``states``. The state comes as a struct of its
     columns, NULL before the first one. Events and states without a time or a ``by`` must be left out before.
+
+    Where events themselves bring the states, ``states`` is a column of ``events``: the state that a row
+    brings, or NULL. It comes as it is, and no rows are added. Pieces are ``seconds`` long, or those of the
+    column ``piece`` of ``events``, which never falls as ``ts`` rises; events partitioned by both then stay in place.
     """
-    state = F.struct(*states.columns)
-    kind = f"struct<{','.join(f'`{f.name}`:{f.dataType.simpleString()}' for f in states.schema)}>"
     at = F.struct(F.col(ts), *order)
-    changes = states.select(F.col(by).alias("_by"), F.col(ts).alias("_ts"), at.alias("_at"), state.alias("_state"), F.lit(None).alias("_event"))
-    rows = events.select(
-        F.col(by).alias("_by"), F.col(ts).alias("_ts"), F.lit(None).alias("_at"), F.lit(None).cast(kind).alias("_state"), F.struct(*events.columns).alias("_event")
-    )
-    both = changes.unionByName(rows).withColumn("_piece", time_bucket("_ts", seconds))
-
-    so_far = Window.partitionBy("_by", "_piece").orderBy("_ts", F.col("_event").isNotNull(), "_at")
-    held = both.withColumn("_held", F.last("_state", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = both.groupBy("_by", "_piece").agg(F.max_by("_state", "_at").alias("_last"))
-    earlier = Window.partitionBy("_by").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.select("_by", "_piece", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
-    found = held.where(F.col("_event").isNotNull()).join(pieces, ["_by", "_piece"])
-    return found.select("_event.*", F.coalesce("_held", "_before").alias(name))
+    if isinstance(states, Column):
+        both = events.withColumns({"_state": states, "_event": F.lit(True)}).withColumn("_at", F.when(F.col("_state").isNotNull(), at))
+    else:
+        changes = states.select(by, ts, F.struct(*states.columns).alias("_state"), at.alias("_at"), F.lit(False).alias("_event"))
+        both = events.withColumn("_event", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    if piece is None:
+        both, piece = both.withColumn("_piece", time_bucket(ts, seconds)), "_piece"
+
+    so_far = Window.partitionBy(by, piece).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    held = both.withColumn("_held", F.max_by("_state", "_at").over(so_far))
+    pieces = both.groupBy(by, piece).agg(F.max_by("_state", "_at").alias("_last"))
+    earlier = Window.partitionBy(by).orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(by, piece, F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    found = held.where("_event").join(pieces, [by, piece])
+    return found.select(*events.columns, F.coalesce("_held", "_before").alias(name))

@@ -124,7 +124,7 @@ def distinct_ranks(df: DataFrame, by: list[str], order: list[str], bucket: Colum
     )
 
 
-def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distinct: bool = False, partitions: int | None = None) -> DataFrame:
+def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column | str, distinct: bool = False, partitions: int | None = None) -> DataFrame:
     """``df`` with ranks of its ``order`` value within each ``by`` group (ascending, NULLs first).
 
     Rows are hash-partitioned once by ``(by, bucket)`` - ``bucket`` being a
@@ -143,17 +143,23 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
 
     A group of few rows needs no pieces: with a constant bucket it is one row of
     the per-bucket table, which otherwise may have nearly as many rows as ``df``.
+    Where ``bucket`` names a column of ``df``, the result is still partitioned by
+    ``(by, bucket)``, so that later steps over both need no shuffle.
 
     Adds ``_dense`` (1 + distinct values strictly earlier), ``_rank`` (1 + rows
     strictly earlier), ``_total`` (distinct values in the group) and ``_prev`` /
     ``_next`` (previous / next distinct value, or NULL).
     """
     cols = df.columns
-    data = df.withColumn("_b", bucket)
+    piece = [*by, bucket if isinstance(bucket, str) else "_b"]
+    data = df if isinstance(bucket, str) else df.withColumn("_b", bucket)
     # Finding copies needs all columns, so both branches below read the same exchange.
-    data = without_copies(data.select(*by, "_b", order, *(c for c in cols if c not in (*by, order))), [*by, "_b"], partitions) if distinct else data.repartition(*by, "_b")
+    if distinct:
+        data = without_copies(data.select(*piece, order, *(c for c in cols if c not in (*piece, order))), piece, partitions)
+    else:
+        data = data.repartition(partitions, *piece) if partitions else data.repartition(*piece)
     o = F.col(order)
-    wb = Window.partitionBy(*by, "_b").orderBy(o)
+    wb = Window.partitionBy(*piece).orderBy(o)
     local = data.withColumn("_ld", F.dense_rank().over(wb)).withColumn("_lr", F.rank().over(wb))
     # Values ascend, so the previous distinct one is the greatest that a later value
     # has followed so far; this needs no other order of the rows. The next one comes
@@ -161,23 +167,22 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
     before = F.lag(o).over(wb)
     local = local.withColumn("_lp", F.when(before != o, before))
     local = local.withColumn("_lp", F.max("_lp").over(wb.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-    wd = Window.partitionBy(*by, "_b").orderBy("_ld")
+    wd = Window.partitionBy(*piece).orderBy("_ld")
     local = local.withColumn("_ln", F.min(o).over(wd.rangeBetween(1, 1)))
 
     # Per-bucket statistics: distinct values (NULL counts as one), rows, and the
     # edge values of each bucket.
-    per_value = data.groupBy(*by, "_b", order).agg(F.count(F.lit(1)).alias("_c"))
-    stats = per_value.groupBy(*by, "_b").agg(
+    per_value = data.groupBy(*piece, order).agg(F.count(F.lit(1)).alias("_c"))
+    stats = per_value.groupBy(*piece).agg(
         F.count(F.lit(1)).alias("_d"),
         F.sum("_c").alias("_rows"),
         F.min(o).alias("_first"),
         F.max(o).alias("_last"),
     )
-    ws = _window(by).orderBy("_b")
+    ws = _window(by).orderBy(piece[-1])
     earlier = ws.rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(
-        *by,
-        "_b",
+        *piece,
         "_d",
         F.coalesce(F.sum("_d").over(earlier), F.lit(0)).alias("_d_off"),
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_r_off"),
@@ -185,7 +190,7 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column, distin
         F.lead("_first").over(ws).alias("_next_edge"),
         F.sum("_d").over(_window(by)).alias("_total"),
     )
-    joined = local.join(stats, [*by, "_b"])
+    joined = local.join(stats, piece)
     return joined.select(
         *cols,
         (F.col("_ld") + F.col("_d_off")).cast("long").alias("_dense"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.durations import seconds_between
 from ..operators.asof import state_at
 from ..operators.ranking import ranked_rows, time_bucket
+from ..operators.spread import PIECE, partitions_for
 from ..sources.tables import Tables
 
 # Width of the time pieces in which a ticket's comments are ordered.
@@ -37,18 +38,30 @@ def rep_holding_at_comment(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def busy_tickets(t: Tables) -> DataFrame:
+    """Tickets with more than PIECE comments, ``busy`` being true; at most one for PIECE comments, so their list is small."""
+    counts = t.ticket_comments.groupBy("ticketrepnum").agg(F.count("*").alias("_n"))
+    per_ticket = t.ticket_assignments.join(counts, "ticketrepnum").groupBy("ticketnum").agg(F.sum("_n").alias("_n"))
+    return per_ticket.where(F.col("_n") > PIECE).select("ticketnum", F.lit(True).alias("busy"))
+
+
 def comment_storms(spark: SparkSession, source_dir: str, pause_s: int = 1800, least: int = 3) -> DataFrame:
     """Bursts of ``least`` comments or more on a ticket, with no pause above ``pause_s``, to find incidents that heated up.
 
-    Comments of one time and rep are counted first. A time opens a burst if the ticket's time before it
-    is too far back; every other time belongs to the last burst opened before it.
+    A time opens a burst if the ticket's time before it is too far back; every other time belongs to the
+    last burst opened before it. Comments move to their ticket once. Only busy tickets are cut into pieces
+    of time; the bursts of all others are whole where they are found, so those too small go no further.
     """
-    counted = dated_comments(Tables(spark, source_dir)).where("ticketnum IS NOT NULL")
-    counted = counted.groupBy("ticketnum", F.col("commentdatetime").alias("ts"), "repid").agg(F.count("*").alias("n"))
-    ranked = ranked_rows(counted, ["ticketnum"], "ts", time_bucket("ts", HOUR))
+    t = Tables(spark, source_dir)
+    dated = dated_comments(t).where("ticketnum IS NOT NULL").select("ticketnum", F.col("commentdatetime").alias("ts"), "repid")
+    dated = dated.join(F.broadcast(busy_tickets(t)), "ticketnum", "left")
+    dated = dated.withColumn("piece", F.when(F.col("busy"), time_bucket("ts", HOUR)).otherwise(F.lit(0).cast("long")))
+    ranked = ranked_rows(dated, ["ticketnum"], "ts", "piece", partitions=partitions_for(t.ticket_comments))
     opens = F.col("_prev").isNull() | (seconds_between("_prev", "ts") > pause_s)
-    bursts = state_at(counted, ranked.where(opens).select("ticketnum", "ts").distinct(), "ticketnum", "ts", [], "burst", HOUR)
-    per_rep = bursts.groupBy("ticketnum", F.col("burst.ts").alias("started"), "repid").agg(F.max("ts").alias("ended"), F.sum("n").alias("n"))
+    bursts = state_at(ranked, F.when(opens, F.col("ts")), "ticketnum", "ts", [], "started", piece="piece")
+    here = F.count("*").over(Window.partitionBy("ticketnum", "piece", "started"))
+    bursts = bursts.withColumn("_here", here).where(F.col("busy") | (F.col("_here") >= least))
+    per_rep = bursts.groupBy("ticketnum", "started", "repid").agg(F.max("ts").alias("ended"), F.count("*").alias("n"))
     whole = per_rep.groupBy("ticketnum", "started").agg(
         F.max("ended").alias("ended"), F.sum("n").alias("n_comments"), F.count("repid").alias("n_reps")
     )
