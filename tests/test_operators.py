@@ -54,6 +54,18 @@ def test_ranked_rows_equal_plain_window(spark, width):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, _brute(df).collect()), key=str)
 
 
+def test_rows_without_a_group_are_not_ranked(spark):
+    df = spark.createDataFrame([(1, 5), (None, 5), (1, None), (None, None)], "g int, v int")
+    got = ranked_rows(df, ["g"], "v", F.lit(0)).select("g", "v", "_dense", "_total").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 5, 2, 2), (1, None, 1, 2)]
+
+
+def test_ranks_that_nobody_reads_are_not_joined(spark):
+    ranked = ranked_rows(_events(spark), ["g"], "ts", time_bucket("ts", 3600), distinct=True)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan(ranked) and "Join" not in plan(ranked.select("id", "g", "ts"))
+
+
 def test_distinct_ranks_equal_plain_window(spark):
     df = _events(spark)
     got = distinct_ranks(df, ["g"], ["ts"], time_bucket("ts", 3600)).select(

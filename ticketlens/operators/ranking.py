product_comment_timeline_report: do not read all events again for unread ranks

Symptom: product_comment_timeline_report read far more from shuffles than it wrote.
Evidence: every event was joined to the table that turns places in a piece of time into ranks, and building that table read all events a second time, though the report shows no ranks.
Fix: ranking joins that table by a left join, after leaving out rows without a group as before; Spark then drops the join where none of its columns is read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 618 s, shuffle 4.99 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2595 -> 2077 s, shuffle 31.68 -> 17.56 GB, spill 0.04 -> 0.04 GB, read 7.35 -> 7.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 669 -> 546 s, shuffle 4.99 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -148,11 +148,14 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column | str,
 
     Adds ``_dense`` (1 + distinct values strictly earlier), ``_rank`` (1 + rows
     strictly earlier), ``_total`` (distinct values in the group) and ``_prev`` /
-    ``_next`` (previous / next distinct value, or NULL).
+    ``_next`` (previous / next distinct value, or NULL). Rows with a NULL in ``by``
+    are left out.
     """
     cols = df.columns
     piece = [*by, bucket if isinstance(bucket, str) else "_b"]
     data = df if isinstance(bucket, str) else df.withColumn("_b", bucket)
+    for c in by:
+        data = data.where(F.col(c).isNotNull())
     # Finding copies needs all columns, so both branches below read the same exchange.
     if distinct:
         data = without_copies(data.select(*piece, order, *(c for c in cols if c not in (*piece, order))), piece, partitions)
@@ -190,7 +193,8 @@ def ranked_rows(df: DataFrame, by: list[str], order: str, bucket: Column | str,
         F.lead("_first").over(ws).alias("_next_edge"),
         F.sum("_d").over(_window(by)).alias("_total"),
     )
-    joined = local.join(stats, piece)
+    # Every row has its piece there; a left join is left out where no ranks are asked for.
+    joined = local.join(stats, piece, "left")
     return joined.select(
         *cols,
         (F.col("_ld") + F.col("_d_off")).cast("long").alias("_dense"),
