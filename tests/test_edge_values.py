@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import streaming
 from ticketlens.functions import crypto, text
-from ticketlens.plans import comment_store, comments, pairs, reports, searches
+from ticketlens.plans import comment_store, comments, pairs, reports, searches, timeline
 from ticketlens.sources.tables import SCHEMAS
 
 
@@ -93,3 +93,25 @@ def test_bursts_of_busy_and_quiet_tickets(spark, out_dir, monkeypatch, busy):
     assert found() == [first, second, third]
     assert found(least=1) == [first, second, third, (2, at(71), at(71), 0, 1, 1)]
     assert found(least=5) == []
+
+
+def test_short_text_tells_texts_apart(spark):
+    long = ["x" * 44, "x" * 43 + "y", "é" * 22, "x" * 10_000]
+    digests = [column(spark, v, text.short_text) for v in long]
+    assert {len(d) for d in digests} == {44} and len({*digests}) == 4
+    assert [column(spark, v, text.short_text) for v in ("x" * 43, "", None)] == ["x" * 43, "", None]
+    assert column(spark, digests[0], text.short_text) not in digests
+
+
+def test_product_report_counts_different_comments(spark, out_dir):
+    """Copies count once, over all assignments of a ticket; long texts that end differently and comments without a text or time count too."""
+    at = lambda hour: None if hour is None else dt.datetime(2024, 1, 1, hour)
+    write(spark, out_dir, "products", [("P", "Product")])
+    write(spark, out_dir, "ticket_products", [(1, "P"), (1, "P"), (2, "P"), (2, "Q"), (3, "P")])
+    write(spark, out_dir, "tickets", [(i, 1, "C", "HIGH", None, None, at(1), at(9)) for i in (1, 2, 3)])
+    write(spark, out_dir, "ticket_assignments", [(1, 1, "a", at(2)), (2, 1, "b", at(3)), (3, 2, "a", at(2)), (4, None, "a", at(2))])
+    long = "the printer on the second floor is out of paper again "
+    written = [(1, long + "1", 5), (1, long + "2", 5), (1, long + "2", 5), (2, long + "2", 5), (2, long + "2", 6), (1, None, 4), (1, None, 4), (2, "short", None), (3, "short", None), (4, long, 5)]
+    write(spark, out_dir, "ticket_comments", [(i, rep, said, at(hour)) for i, (rep, said, hour) in enumerate(written)])
+    found = sorted(tuple(r) for r in timeline.product_comment_timeline_report(spark, out_dir).collect())
+    assert found == [("P", 1, 9, 10800, 28800), ("P", 2, 4, None, 28800)]

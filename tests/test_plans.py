@@ -87,3 +87,9 @@ def test_bursts_are_found_where_comments_are_ranked(spark, data_root):
     plan = comments.comment_storms(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     keys = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan.split("\n") if "hashpartitioning(" in line]
     assert keys and "Union" not in plan and not [k for k in keys if "ts#" in k or "commentdatetime#" in k]
+
+
+def test_product_report_moves_no_long_texts(spark, data_root):
+    """Its comments are told apart by digests, made before they move."""
+    plan = timeline.product_comment_timeline_report(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "sha2(" in plan

product_comment_timeline_report: move digests instead of long comments

Symptom: product_comment_timeline_report wrote over three times its input to shuffles.
Evidence: comments moved with their texts to their assignments (188 MB) and again to their tickets (218 MB), though the report only counts different comments and shows no text.
Fix: a text of 44 bytes or more is replaced by its SHA-256 digest before it moves; equal texts stay equal and different ones different, so the same comments count as copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 618 s, shuffle 4.99 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2595 -> 2077 s, shuffle 31.68 -> 17.56 GB, spill 0.04 -> 0.04 GB, read 7.35 -> 7.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 669 -> 546 s, shuffle 4.99 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -86,3 +86,12 @@ def short_rep_id(repid: Column | str) -> Column:
     """First character followed by the last four characters of a rep id."""
     r = _c(repid)
     return F.concat(F.left(r, F.lit(1)), F.right(r, F.lit(4)))
+
+
+def short_text(value: Column | str) -> Column:
+    """Text that is equal where ``value`` is equal, for comparing only: of 44 bytes or more, its SHA-256 in base 64.
+
+    A digest has 44 characters and the texts kept as they are have fewer, so the two never meet.
+    """
+    v = _c(value)
+    return F.when(F.octet_length(v) >= 44, F.base64(F.unhex(F.sha2(v, 256)))).otherwise(v)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.durations import days_style_sql, format_days, format_hours, hours_style_sql, seconds_between
+from ..functions.text import short_text
 from ..operators.ranking import ranked_rows, time_bucket
 from ..operators.spread import PIECE, partitions_for, spread_join
 from ..sources.storage import output_path, rebuild_table
@@ -47,6 +48,7 @@ def milestone_events(
     opener: Column | None = None,
     assignee: Column | None = None,
     closer: Column | None = None,
+    texts: bool = True,
 ) -> DataFrame:
     """Labelled events (ticketnum, event, label, ts, opendatetime, busy) of commented tickets.
 
@@ -62,6 +64,9 @@ def milestone_events(
     The rep shown in labels defaults to a literal placeholder. ``opener`` and
     ``closer`` may be columns of ``tickets`` and ``assignee`` a column of
     ``assignments`` (a comment's rep is its assignment's rep).
+
+    Without ``texts``, the labels of comments have short_text in their place: for
+    results that count events and show no labels.
     """
     rep = F.lit(PLACEHOLDER_REP)
     t_cols = ["ticketnum", "opendatetime", "closedatetime"]
@@ -71,7 +76,8 @@ def milestone_events(
         (rep if closer is None else closer).alias("_closer"),
     )
     a = assignments.select("ticketrepnum", "ticketnum", "assigntime", (rep if assignee is None else assignee).alias("_rep"))
-    c = comments.select("ticketrepnum", "commenttext", "commentdatetime")
+    text = F.col("commenttext") if texts else short_text("commenttext")
+    c = comments.select("ticketrepnum", text.alias("commenttext"), "commentdatetime")
     tag = F.concat(F.lit("Ticket["), F.col("ticketnum").cast("string"), F.lit("] "))
 
     # assignments learn their ticket's opening first, so that comments move once
@@ -141,9 +147,9 @@ def timeline_from_events(events: DataFrame, style: str = "days", partitions: int
     )
 
 
-def activity_timeline(tickets: DataFrame, assignments: DataFrame, comments: DataFrame, style: str = "days") -> DataFrame:
-    """The timeline of every ticket that has a commented assignment; ``style`` as in timeline_from_events."""
-    return timeline_from_events(milestone_events(tickets, assignments, comments), style, partitions_for(comments))
+def activity_timeline(tickets: DataFrame, assignments: DataFrame, comments: DataFrame, style: str = "days", texts: bool = True) -> DataFrame:
+    """The timeline of every ticket that has a commented assignment; ``style`` as in timeline_from_events, ``texts`` as in milestone_events."""
+    return timeline_from_events(milestone_events(tickets, assignments, comments, texts=texts), style, partitions_for(comments))
 
 
 def ticket_activity_timeline(spark: SparkSession, source_dir: str, out_dir: str | None = None, style: str = "days") -> DataFrame:
@@ -275,10 +281,11 @@ def product_comment_timeline_report(spark: SparkSession, source_dir: str) -> Dat
     """Per known product and linked ticket: timeline events, time to first comment, time open.
 
     The timeline is summarised per ticket first, so the product links join a
-    one-row-per-ticket table rather than every event.
+    one-row-per-ticket table rather than every event. No labels are shown, so
+    long comments need not move with their texts.
     """
     t = Tables(spark, source_dir)
-    tl = activity_timeline(t.tickets, t.ticket_assignments, t.ticket_comments)
+    tl = activity_timeline(t.tickets, t.ticket_assignments, t.ticket_comments, texts=False)
     per_ticket = tl.groupBy("ticketnum").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.min(F.when(F.col("event") == "comment", F.col("elapsed_total_s"))).alias("first_comment_s"),
